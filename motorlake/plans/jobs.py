@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlake.plans import reports
+from motorlake.operators import checks, profiling
+from motorlake.plans import reports, sql_runner
+from motorlake.schemas import CAR_DATA, CONSUMER_DATA, NUMERIC_COLUMNS
 from motorlake.sources.tables import read_cars, read_sales
 
 
@@ -61,3 +63,63 @@ def sales_year_engine_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_year_engine_series(
         read_sales(spark, tables_dir), read_cars(spark, tables_dir)
     )
+
+
+def _project_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {CAR_DATA: read_cars(spark, tables_dir), CONSUMER_DATA: read_sales(spark, tables_dir)}
+
+
+def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id values of either table that are NULL or used more than once."""
+    return checks.primary_key_violations(_project_tables(spark, tables_dir))
+
+
+def repeated_load_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows repeating an earlier row in every column but Id, with the group's first Id."""
+    return checks.repeated_rows_of(_project_tables(spark, tables_dir))
+
+
+def sales_without_catalogue_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per make and model that no catalogue row matches."""
+    return checks.unmatched_sales(read_sales(spark, tables_dir), read_cars(spark, tables_dir))
+
+
+def join_fanout_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue rows, sales rows and joined pairs per make and model in both tables."""
+    return checks.join_fanout(read_sales(spark, tables_dir), read_cars(spark, tables_dir))
+
+
+def profile_table_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and per-column type and non-NULL count of both tables."""
+    return profiling.profile_tables(_project_tables(spark, tables_dir))
+
+
+def _numeric_tables(spark: SparkSession, tables_dir: str) -> dict:
+    t = _project_tables(spark, tables_dir)
+    return {name: (t[name], cols) for name, cols in NUMERIC_COLUMNS.items()}
+
+
+def describe_numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact numeric description of every numeric non-key column of both tables."""
+    return profiling.describe_tables(_numeric_tables(spark, tables_dir))
+
+
+def describe_numeric_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric description with sketch-based quartiles for very large columns."""
+    return profiling.describe_tables(_numeric_tables(spark, tables_dir), approx=True)
+
+
+# The catalogue's average price per sales country and engine type, as written
+# for PostgreSQL with double-quoted column names.
+AVG_PRICE_QUOTED_STATEMENT = (
+    'SELECT consumer_data."Country", car_data."Engine_Type", AVG(car_data."Price") '
+    'FROM car_data INNER JOIN consumer_data ON car_data."Make" = consumer_data."Make" '
+    'AND car_data."Model" = consumer_data."Model" '
+    'GROUP BY car_data."Engine_Type", consumer_data."Country"'
+)
+
+
+def run_reference_sql(spark: SparkSession, tables_dir: str,
+                      statement: str = AVG_PRICE_QUOTED_STATEMENT) -> DataFrame:
+    """Run a double-quoted-identifier SQL statement over both tables."""
+    return sql_runner.run_quoted_sql(spark, statement, _project_tables(spark, tables_dir))

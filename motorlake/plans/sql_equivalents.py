@@ -96,3 +96,84 @@ FROM yearly
 GROUP BY "Year"
 ORDER BY "Year" NULLS LAST
 """
+
+PRIMARY_KEY_VIOLATIONS_SQL = """
+SELECT 'car_data' AS table_name, "Id", COUNT(*) AS occurrences
+FROM car_data GROUP BY "Id" HAVING "Id" IS NULL OR COUNT(*) > 1
+UNION ALL
+SELECT 'consumer_data' AS table_name, "Id", COUNT(*) AS occurrences
+FROM consumer_data GROUP BY "Id" HAVING "Id" IS NULL OR COUNT(*) > 1
+"""
+
+REPEATED_LOAD_ROWS_SQL = """
+WITH c AS (
+  SELECT "Id", MIN("Id") OVER (PARTITION BY "Make", "Model", "Year", "Price", "Engine_Type")
+           AS first_id
+  FROM car_data
+), s AS (
+  SELECT "Id", MIN("Id") OVER (PARTITION BY "Country", "Make", "Model", "Year", "Review_Score",
+                                            "Sales_Volume") AS first_id
+  FROM consumer_data
+)
+SELECT 'car_data' AS table_name, "Id", first_id FROM c WHERE "Id" <> first_id
+UNION ALL
+SELECT 'consumer_data' AS table_name, "Id", first_id FROM s WHERE "Id" <> first_id
+"""
+
+SALES_WITHOUT_CATALOGUE_MATCH_SQL = """
+SELECT s."Make", s."Model", COUNT(*) AS sales_rows,
+       CAST(SUM(s."Sales_Volume") AS BIGINT) AS total_volume
+FROM consumer_data AS s
+WHERE NOT EXISTS (SELECT 1 FROM car_data AS c WHERE c."Make" = s."Make" AND c."Model" = s."Model")
+GROUP BY s."Make", s."Model"
+"""
+
+JOIN_FANOUT_BY_MODEL_SQL = """
+WITH c AS (
+  SELECT "Make", "Model", COUNT(*) AS n FROM car_data
+  WHERE "Make" IS NOT NULL AND "Model" IS NOT NULL GROUP BY "Make", "Model"
+), s AS (
+  SELECT "Make", "Model", COUNT(*) AS n FROM consumer_data
+  WHERE "Make" IS NOT NULL AND "Model" IS NOT NULL GROUP BY "Make", "Model"
+)
+SELECT c."Make", c."Model", c.n AS catalogue_rows, s.n AS sales_rows, c.n * s.n AS joined_rows
+FROM c JOIN s ON c."Make" = s."Make" AND c."Model" = s."Model"
+"""
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, CAST({i} AS INTEGER) AS position, "
+        f"'{name}' AS column_name, '{type_name}' AS data_type, COUNT(*) AS rows, "
+        f'COUNT("{name}") AS non_null FROM {table}'
+        for i, (name, type_name) in enumerate(columns, start=1)
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_TABLE_COLUMNS_SQL = (
+    _profile_sql("car_data", [("Id", "BIGINT"), ("Make", "STRING"), ("Model", "STRING"),
+                              ("Year", "INT"), ("Price", "INT"), ("Engine_Type", "STRING")])
+    + "\nUNION ALL\n"
+    + _profile_sql("consumer_data", [("Id", "BIGINT"), ("Country", "STRING"), ("Make", "STRING"),
+                                     ("Model", "STRING"), ("Year", "INT"),
+                                     ("Review_Score", "DOUBLE"), ("Sales_Volume", "INT")])
+)
+
+
+def _describe_sql(table: str, column: str) -> str:
+    v = f'CAST("{column}" AS DOUBLE)'
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT({v}) AS count, "
+        f"AVG({v}) AS mean, STDDEV_SAMP({v}) AS std, MIN({v}) AS min, "
+        f"QUANTILE_CONT({v}, 0.25) AS p25, QUANTILE_CONT({v}, 0.5) AS p50, "
+        f"QUANTILE_CONT({v}, 0.75) AS p75, MAX({v}) AS max FROM {table}"
+    )
+
+
+DESCRIBE_NUMERIC_COLUMNS_SQL = "\nUNION ALL\n".join(
+    _describe_sql(t, c)
+    for t, cols in [("car_data", ["Year", "Price"]),
+                    ("consumer_data", ["Year", "Review_Score", "Sales_Volume"])]
+    for c in cols
+)
