@@ -231,3 +231,21 @@ def upload_of(files: DataFrame, file_id: int) -> DataFrame:
 
 
 __all__ = ["load_uploads", "load_upload", "upload_of", "UploadRejected", "table_location"]
+
+
+def load_and_chart(spark: SparkSession, catalogue_file: DataFrame, sales_file: DataFrame,
+                   lines: DataFrame, warehouse: str) -> DataFrame:
+    """The end-to-end run: create tables, load a catalogue and a sales upload, chart.
+
+    Either load failing fails the job.  Returns the yearly Electric /
+    Thermal series over the tables as loaded.
+    """
+    from motorlake.plans.reports import sales_year_engine_series
+    from motorlake.schemas import CAR_DATA, CONSUMER_DATA
+
+    wh.create_tables(spark, warehouse)
+    load_upload(spark, catalogue_file, lines, warehouse)
+    load_upload(spark, sales_file, lines, warehouse)
+    return sales_year_engine_series(
+        wh.read(spark, warehouse, CONSUMER_DATA), wh.read(spark, warehouse, CAR_DATA)
+    )
