@@ -47,16 +47,26 @@ def _country_totals(sales: DataFrame) -> DataFrame:
     return sales_by_country_model(sales).withColumnRenamed("total_cars", "sv")
 
 
+def rank_countries(totals: DataFrame) -> DataFrame:
+    """Rank (Country, Make, Model, sv) rows within each model as ``rank_in_model``."""
+    ranked = rank_within(totals, MATCH_KEYS, country_order(), "rank_in_model")
+    return ranked.select("Country", "Make", "Model", "sv", "rank_in_model")
+
+
+def leading_countries(totals: DataFrame) -> DataFrame:
+    """The first-ranked country of each model from (Country, Make, Model, sv) rows."""
+    top = first_within(totals, MATCH_KEYS, country_order(), "row_number")
+    return top.select("Country", "Make", "Model", "sv", "row_number")
+
+
 def country_rank_per_model(sales: DataFrame) -> DataFrame:
     """Every country's total per model, ranked from best to worst as ``rank_in_model``."""
-    ranked = rank_within(_country_totals(sales), MATCH_KEYS, country_order(), "rank_in_model")
-    return ranked.select("Country", "Make", "Model", "sv", "rank_in_model")
+    return rank_countries(_country_totals(sales))
 
 
 def top_country_per_model(sales: DataFrame) -> DataFrame:
     """For each (Make, Model) the country whose total ranks first; ``row_number`` is 1."""
-    top = first_within(_country_totals(sales), MATCH_KEYS, country_order(), "row_number")
-    return top.select("Country", "Make", "Model", "sv", "row_number")
+    return leading_countries(_country_totals(sales))
 
 
 def models_sold_in_not_in(sales: DataFrame, sold_in: str = "USA",
@@ -102,6 +112,12 @@ def avg_price_by_country_engine(sales: DataFrame, cars: DataFrame,
     per_country = with_match_keys(sales).groupBy("Make", "Model", "Country").agg(
         F.count(F.lit(1)).alias("m")
     )
+    return avg_price_from_counts(per_country, cars, broadcast_rows)
+
+
+def avg_price_from_counts(per_country: DataFrame, cars: DataFrame,
+                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """:func:`avg_price_by_country_engine` from sales row counts ``m`` per (Make, Model, Country)."""
     joined = eager_join(per_country, _catalogue_per_engine(cars), broadcast_rows)
     m = F.col("m").cast("decimal(38,0)")
     return joined.groupBy("Country", "Engine_Type").agg(
@@ -119,6 +135,12 @@ def avg_review_by_engine(sales: DataFrame, cars: DataFrame,
         F.sum("Review_Score").alias("score_sum"),
         F.count("Review_Score").alias("score_n"),
     )
+    return avg_review_from_sums(per_model, cars, broadcast_rows)
+
+
+def avg_review_from_sums(per_model: DataFrame, cars: DataFrame,
+                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """:func:`avg_review_by_engine` from ``score_sum``, ``score_n`` per (Make, Model)."""
     joined = eager_join(per_model, _catalogue_per_engine(cars), broadcast_rows)
     return joined.groupBy("Engine_Type").agg(
         F.try_divide(
@@ -132,6 +154,12 @@ def _unordered_year_engine(sales: DataFrame, cars: DataFrame, broadcast_rows: in
     per_year = with_match_keys(sales).groupBy("Make", "Model", "Year").agg(
         F.sum(F.col("Sales_Volume").cast("bigint")).alias("volume")
     )
+    return year_engine_from_volumes(per_year, cars, broadcast_rows)
+
+
+def year_engine_from_volumes(per_year: DataFrame, cars: DataFrame,
+                             broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Unordered yearly totals per engine type from ``volume`` per (Make, Model, Year)."""
     joined = eager_join(per_year, _catalogue_per_engine(cars), broadcast_rows)
     return joined.groupBy("Year", "Engine_Type").agg(
         F.sum(F.col("volume") * F.col("n")).cast("bigint").alias("total")

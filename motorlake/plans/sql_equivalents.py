@@ -6,6 +6,10 @@ aggregation the Spark jobs use, so comparing the two checks that rewrite.
 Integer sums are cast to BIGINT; NULL order and tie-breakers are explicit.
 """
 
+SALES_TABLE_SQL = """
+SELECT "Id", "Country", "Make", "Model", "Year", "Review_Score", "Sales_Volume" FROM consumer_data
+"""
+
 SALES_BY_COUNTRY_MODEL_SQL = """
 SELECT "Country", "Make", "Model", CAST(SUM("Sales_Volume") AS BIGINT) AS total_cars
 FROM consumer_data
