@@ -107,7 +107,9 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
     targets = [r[0] for r in pending.select("target_table").distinct().collect()]
     schemas = {t: target_schema(spark, warehouse, t) for t in targets}
     parse_schemas = {t: _value_schema(s) for t, s in schemas.items() if s is not None}
-    problems = uploads.line_problems(pending, lines, parse_schemas)
+    # Parse every pending line once; checks and typed rows both read this copy.
+    parsed = uploads.parse_uploads(pending, lines).checkpoint(eager=True)
+    problems = uploads.problems_of_parsed(pending, parsed, parse_schemas)
     verdicts = uploads.file_verdicts(pending, problems)
     judged = pending.join(verdicts, "file_id").withColumn(
         "rejected", F.col("rejected") | ~F.col("target_table").isin(list(parse_schemas) or [""])
@@ -119,19 +121,19 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
             _log_outcomes(spark, warehouse, str(uuid.uuid4()), target,
                           judged.where(F.col("target_table") == target), None)
             continue
-        _load_target(spark, warehouse, target, schema, judged, lines, log)
+        _load_target(spark, warehouse, target, schema, judged, parsed, log)
 
     outcomes = _read_log(spark, warehouse).where(F.col("entry") == "file")
     return files.select("file_id").join(outcomes, "file_id").select(*OUTCOME_COLUMNS)
 
 
 def _load_target(spark: SparkSession, warehouse: str, target: str, schema: T.StructType,
-                 judged: DataFrame, lines: DataFrame, log: DataFrame) -> None:
+                 judged: DataFrame, parsed: DataFrame, log: DataFrame) -> None:
     mine = judged.where(F.col("target_table") == target)
     accepted = mine.where(~F.col("rejected"))
-    rows = uploads.typed_rows(accepted, lines, target, _value_schema(schema)).join(
-        accepted.select("file_id", "uploaded_at"), "file_id"
-    )
+    rows = uploads.typed_of_parsed(
+        parsed.join(accepted.select("file_id"), "file_id"), _value_schema(schema)
+    ).join(accepted.select("file_id", "uploaded_at"), "file_id")
     has_id = ID in schema.names
     reopened = _open_start(log, target)
     before = wh.row_count(spark, warehouse, target)

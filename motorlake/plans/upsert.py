@@ -44,20 +44,19 @@ def merged_totals(stored: DataFrame, batch_sales: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, warehouse: str, batch_sales: DataFrame, token: str) -> bool:
     """Merge one batch of sales rows into the totals table; False if already merged."""
-    if journal.is_done(spark, warehouse, f"totals:{token}"):
+    key = f"totals:{token}"
+    entries = {e["state"] for e in journal.entries(spark, warehouse, key)}
+    if "done" in entries:
         return False
     staging = table_location(warehouse, f"_staging_{TOTALS}_{token}")
-    staged_token = f"totals-staged:{token}"
-    if not journal.is_done(spark, warehouse, staged_token):
+    if "staged" not in entries:
         stored = wh.read(spark, warehouse, TOTALS)
         if stored is None:
             stored = spark.createDataFrame([], TOTALS_SCHEMA)
         merged_totals(stored, batch_sales).write.mode("overwrite").parquet(staging)
-        journal.append_once(spark, warehouse, "_staged_merges", staged_token,
-                            lambda _base: spark.createDataFrame([(token,)], "token string"))
+        journal.mark(spark, warehouse, key, TOTALS, "staged")
     spark.read.parquet(staging).write.mode("overwrite").parquet(table_location(warehouse, TOTALS))
-    journal.append_once(spark, warehouse, "_merged_batches", f"totals:{token}",
-                        lambda _base: spark.createDataFrame([(token,)], "token string"))
+    journal.mark(spark, warehouse, key, TOTALS, "done")
     return True
 
 

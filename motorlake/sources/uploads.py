@@ -100,49 +100,70 @@ def _unknown_names(column_list: Column, schema: T.StructType) -> Column:
     return F.array_except(column_list, names)
 
 
-def line_problems(files: DataFrame, lines: DataFrame, schemas: dict[str, T.StructType]
-                  ) -> DataFrame:
-    """Every upload problem per file and line: ``file_id, line_no, problem``.
+def parse_uploads(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Data lines of the given uploads, parsed once, with their manifest fields.
 
-    ``schemas`` gives the columns of each target table; a file whose target
-    has no schema there is only checked for its shape (no data rows, field
-    counts).  File-level problems have a NULL ``line_no``.
+    Output: ``file_id, line_no, n_fields, fields, target_table, column_list``.
     """
-    parsed = data_lines(lines)
-    rows = parsed.join(files.select("file_id", "target_table", "column_list"), "file_id")
-    width = F.size("column_list")
-    shape = rows.select(
-        "file_id", "line_no",
-        F.when(F.col("n_fields") > width, F.lit(TOO_MANY_FIELDS))
-        .when(F.col("n_fields") < width, F.lit(TOO_FEW_FIELDS)).alias("problem"),
-    ).where(F.col("problem").isNotNull())
-    parts = [shape]
+    return data_lines(lines).join(
+        files.select("file_id", "target_table", "column_list"), "file_id"
+    )
+
+
+def _number_problem(schemas: dict[str, T.StructType]) -> Column:
+    """True when a row's target has a numeric column whose value is no number."""
+    expr = F.lit(False)
     for target, schema in schemas.items():
         numeric = T.StructType([f for f in schema.fields if not isinstance(f.dataType, T.StringType)])
         if not numeric.fields:
             continue
         _, bad = typed_values(F.col("fields"), F.col("column_list"), numeric)
-        parts.append(
-            rows.where((F.col("target_table") == target) & bad)
-            .select("file_id", "line_no", F.lit(NOT_A_NUMBER).alias("problem"))
-        )
+        expr = F.when(F.col("target_table") == F.lit(target), bad).otherwise(expr)
+    return expr
+
+
+def problems_of_parsed(files: DataFrame, parsed: DataFrame, schemas: dict[str, T.StructType]
+                       ) -> DataFrame:
+    """:func:`line_problems` from lines already parsed by :func:`parse_uploads`."""
+    width = F.size("column_list")
+    found = F.array(
+        F.when(F.col("n_fields") > width, F.lit(TOO_MANY_FIELDS)),
+        F.when(F.col("n_fields") < width, F.lit(TOO_FEW_FIELDS)),
+        F.when(_number_problem(schemas), F.lit(NOT_A_NUMBER)),
+    )
+    per_line = parsed.select(
+        "file_id", "line_no", F.explode(F.filter(found, lambda p: p.isNotNull())).alias("problem")
+    )
     with_rows = parsed.select("file_id").distinct()
     empty = files.join(with_rows, "file_id", "left_anti").select(
         "file_id", F.lit(None).cast("int").alias("line_no"), F.lit(NO_DATA_ROWS).alias("problem")
     )
-    parts.append(empty)
+    unknown_expr = F.lit(False)
     for target, schema in schemas.items():
-        unknown = files.where(
-            (F.col("target_table") == target) & (F.size(_unknown_names(F.col("column_list"), schema)) > 0)
-        )
-        parts.append(unknown.select(
-            "file_id", F.lit(None).cast("int").alias("line_no"), F.lit(UNKNOWN_COLUMN).alias("problem")
-        ))
-    return reduce(DataFrame.unionByName, parts).select(
+        unknown_expr = F.when(
+            F.col("target_table") == F.lit(target),
+            F.size(_unknown_names(F.col("column_list"), schema)) > 0,
+        ).otherwise(unknown_expr)
+    unknown = files.where(unknown_expr).select(
+        "file_id", F.lit(None).cast("int").alias("line_no"), F.lit(UNKNOWN_COLUMN).alias("problem")
+    )
+    return per_line.unionByName(empty).unionByName(unknown).select(
         F.col("file_id").cast("bigint"), F.col("line_no").cast("int"), "problem"
     )
 
 
+def line_problems(files: DataFrame, lines: DataFrame, schemas: dict[str, T.StructType]
+                  ) -> DataFrame:
+    """Every upload problem per file and line: ``file_id, line_no, problem``.
+
+    ``schemas`` gives the columns of each target table; a file whose target
+    has no schema there is only checked for its shape (no data rows, field
+    counts).  File-level problems have a NULL ``line_no``.  Lines are parsed
+    once; all line problems come from one projection.
+    """
+    return problems_of_parsed(files, parse_uploads(files, lines), schemas)
+
+
 def file_verdicts(files: DataFrame, problems: DataFrame) -> DataFrame:
     """Per file: ``file_id, rejected`` (true when any rejecting problem was found)."""
     rejected = problems.where(F.col("problem").isin(REJECTING)).select("file_id").distinct()
@@ -157,8 +178,11 @@ def typed_rows(files: DataFrame, lines: DataFrame, target: str, schema: T.Struct
     ``schema`` holds the table's columns without a generated key.  No row
     is dropped or checked here; use :func:`line_problems` first.
     """
-    rows = data_lines(lines).join(
-        files.where(F.col("target_table") == target).select("file_id", "column_list"), "file_id"
-    )
+    return typed_of_parsed(parse_uploads(files.where(F.col("target_table") == target), lines),
+                           schema)
+
+
+def typed_of_parsed(parsed: DataFrame, schema: T.StructType) -> DataFrame:
+    """:func:`typed_rows` from lines already parsed by :func:`parse_uploads`."""
     values, _ = typed_values(F.col("fields"), F.col("column_list"), schema)
-    return rows.select("file_id", "line_no", *values)
+    return parsed.select("file_id", "line_no", *values)
