@@ -106,14 +106,22 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
     )
     targets = [r[0] for r in pending.select("target_table").distinct().collect()]
     schemas = {t: target_schema(spark, warehouse, t) for t in targets}
-    parse_schemas = {t: _value_schema(s) for t, s in schemas.items() if s is not None}
+    # A column list may name Id to supply keys, so checks use the full schemas.
+    check_schemas = {t: s for t, s in schemas.items() if s is not None}
     # Parse every pending line once; checks and typed rows both read this copy.
     parsed = uploads.parse_uploads(pending, lines).checkpoint(eager=True)
-    problems = uploads.problems_of_parsed(pending, parsed, parse_schemas)
+    problems = uploads.problems_of_parsed(pending, parsed, check_schemas)
     verdicts = uploads.file_verdicts(pending, problems)
     judged = pending.join(verdicts, "file_id").withColumn(
-        "rejected", F.col("rejected") | ~F.col("target_table").isin(list(parse_schemas) or [""])
-    ).checkpoint(eager=True)
+        "rejected", F.col("rejected") | ~F.col("target_table").isin(list(check_schemas) or [""])
+    )
+    for target, schema in check_schemas.items():
+        if ID in schema.names:
+            bad_keys = supplied_key_violations(spark, warehouse, target, judged, parsed)
+            judged = judged.join(bad_keys.withColumn("_bad_key", F.lit(True)), "file_id", "left") \
+                .withColumn("rejected", F.col("rejected") | F.coalesce("_bad_key", F.lit(False))) \
+                .drop("_bad_key")
+    judged = judged.checkpoint(eager=True)
 
     for target in sorted(targets):
         schema = schemas[target]
@@ -127,26 +135,60 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
     return files.select("file_id").join(outcomes, "file_id").select(*OUTCOME_COLUMNS)
 
 
+def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
+                            judged: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Files (``file_id``) whose supplied Ids would break the target's primary key.
+
+    A file that lists ``Id`` in its column list supplies its own keys.  It
+    is rejected when one of them is NULL, repeats within the file, already
+    exists in the table, or was supplied by an earlier file of the batch
+    (arrival order: ``uploaded_at``, then ``file_id``).
+    """
+    supplying = judged.where(
+        (F.col("target_table") == target) & ~F.col("rejected")
+        & F.array_contains("column_list", ID)
+    ).select("file_id", F.struct("uploaded_at", "file_id").alias("_order"))
+    id_field = T.StructType([T.StructField(ID, T.LongType(), True)])
+    ids = uploads.typed_of_parsed(parsed.join(supplying.select("file_id"), "file_id"), id_field) \
+        .join(supplying, "file_id")
+    existing = wh.read(spark, warehouse, target)
+    null_ids = ids.where(F.col(ID).isNull()).select("file_id")
+    first = ids.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.min("_order").alias("_first"))
+    later = ids.join(first, ID).where(F.col("_order") != F.col("_first")).select("file_id")
+    repeated = ids.where(F.col(ID).isNotNull()).groupBy("file_id", ID).count() \
+        .where(F.col("count") > 1).select("file_id")
+    bad = null_ids.unionByName(later).unionByName(repeated)
+    if existing is not None:
+        bad = bad.unionByName(ids.join(existing.select(ID), ID, "left_semi").select("file_id"))
+    return bad.distinct()
+
+
 def _load_target(spark: SparkSession, warehouse: str, target: str, schema: T.StructType,
                  judged: DataFrame, parsed: DataFrame, log: DataFrame) -> None:
     mine = judged.where(F.col("target_table") == target)
     accepted = mine.where(~F.col("rejected"))
-    rows = uploads.typed_of_parsed(
-        parsed.join(accepted.select("file_id"), "file_id"), _value_schema(schema)
-    ).join(accepted.select("file_id", "uploaded_at"), "file_id")
     has_id = ID in schema.names
+    rows = uploads.typed_of_parsed(
+        parsed.join(accepted.select("file_id"), "file_id"), schema
+    ).join(accepted.select("file_id", "uploaded_at",
+                           F.array_contains("column_list", ID).alias("_supplied")), "file_id")
     reopened = _open_start(log, target)
     before = wh.row_count(spark, warehouse, target)
     if reopened is not None:
         run_id, rows_before, base, _ = reopened
     else:
         run_id, rows_before = str(uuid.uuid4()), before
-        base = wh.max_id(spark, warehouse, target) if has_id else None
+        base = None
+        if has_id:
+            supplied_max = rows.where("_supplied").agg(F.max(ID)).first()[0]
+            base = max(wh.max_id(spark, warehouse, target), supplied_max or 0)
     order = [F.col("uploaded_at"), F.col("file_id"), F.col("line_no")]
     if has_id:
-        staged = assign_consecutive_ids(rows, order, ID, base=F.lit(base).cast("bigint"))
+        generated = assign_consecutive_ids(rows.where(~F.col("_supplied")).drop(ID), order, ID,
+                                           base=F.lit(base).cast("bigint"))
+        staged = generated.unionByName(rows.where(F.col("_supplied"))).drop("_supplied")
     else:
-        staged = rows.checkpoint(eager=True)
+        staged = rows.drop("_supplied").checkpoint(eager=True)
     planned = staged.count()
     landed = reopened is not None and before == rows_before + planned and planned > 0
     if reopened is None:
@@ -215,9 +257,10 @@ def load_upload(spark: SparkSession, file: DataFrame, lines: DataFrame, warehous
     if outcome is None or outcome["status"] != LOADED:
         schema = target_schema(spark, warehouse, info["target_table"])
         problems = uploads.line_problems(
-            file, lines, {info["target_table"]: _value_schema(schema)} if schema else {}
+            file, lines, {info["target_table"]: schema} if schema else {}
         ).where(F.col("problem").isin(uploads.REJECTING))
-        found = sorted({r["problem"] for r in problems.limit(100).collect()})
+        found = sorted({r["problem"] for r in problems.limit(100).collect()}) or [
+            "Id values that are NULL, repeated or already used"]
         raise UploadRejected(f"upload '{info['file_name']}' was not loaded: {', '.join(found)}")
     table = wh.read(spark, warehouse, info["target_table"])
     if outcome["first_id"] is not None:

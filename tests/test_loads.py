@@ -174,3 +174,32 @@ def test_create_tables_keeps_existing_rows(spark, scratch_dir):
     assert wh.read(spark, scratch_dir, CAR_DATA).columns == ["Id"] + CATALOGUE
     rows = listing.where(~F.col("nullable")).collect()
     assert {(r.table_name, r.column_name) for r in rows} == {(CAR_DATA, "Id"), (CONSUMER_DATA, "Id")}
+
+
+def test_supplied_ids_are_kept_and_key_violations_reject(spark, scratch_dir):
+    with_ids = CATALOGUE + ["Id"]
+    ok = "h\nA,B,2020,1,Gas,100\nA,C,2020,1,Gas,101\n"
+    clash = "h\nA,D,2020,1,Gas,101\n"
+    repeat = "h\nA,E,2020,1,Gas,200\nA,F,2020,1,Gas,200\n"
+    missing = "h\nA,G,2020,1,Gas,\n"
+    files, lines = uploads(spark, [(1, CAR_DATA, with_ids, ok, 0), (2, CAR_DATA, with_ids, clash, 1),
+                                   (3, CAR_DATA, with_ids, repeat, 2), (4, CAR_DATA, with_ids, missing, 3),
+                                   (5, CAR_DATA, CATALOGUE, CATALOGUE_TEXT, 4)])
+    wh.create_tables(spark, scratch_dir)
+    out = {r.file_id: (r.status, r.first_id, r.last_id)
+           for r in loads.load_uploads(spark, files, lines, scratch_dir).collect()}
+    assert out[1] == ("loaded", 100, 101)
+    assert out[2][0] == out[3][0] == out[4][0] == "rejected"
+    assert out[5] == ("loaded", 102, 107)
+    ids = sorted(r.Id for r in wh.read(spark, scratch_dir, CAR_DATA).collect())
+    assert ids == [100, 101] + list(range(102, 108))
+
+
+def test_single_load_with_existing_id_fails_and_writes_nothing(spark, scratch_dir):
+    files, lines = uploads(spark, [(1, CAR_DATA, CATALOGUE, CATALOGUE_TEXT, 0),
+                                   (2, CAR_DATA, CATALOGUE + ["Id"], "h\nA,B,2020,1,Gas,3\n", 1)])
+    wh.create_tables(spark, scratch_dir)
+    loads.load_upload(spark, files.where("file_id = 1"), lines, scratch_dir)
+    with pytest.raises(loads.UploadRejected, match="f2.csv"):
+        loads.load_upload(spark, files.where("file_id = 2"), lines, scratch_dir)
+    assert wh.row_count(spark, scratch_dir, CAR_DATA) == 6
