@@ -159,7 +159,12 @@ def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
         .where(F.col("count") > 1).select("file_id")
     bad = null_ids.unionByName(later).unionByName(repeated)
     if existing is not None:
-        bad = bad.unionByName(ids.join(existing.select(ID), ID, "left_semi").select("file_id"))
+        lo, hi = ids.agg(F.min(ID), F.max(ID)).first()
+        if lo is not None:
+            # Only existing keys inside the supplied range can clash; the range
+            # filter lets Parquet statistics skip the rest of the table.
+            in_range = existing.select(ID).where(F.col(ID).between(lo, hi))
+            bad = bad.unionByName(ids.join(in_range, ID, "left_semi").select("file_id"))
     return bad.distinct()
 
 
