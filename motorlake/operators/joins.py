@@ -18,11 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MATCH_KEYS = ["Make", "Model"]
 
-# Largest row count broadcast to every executor without a shuffle.
+# Largest side broadcast to every executor without a shuffle: both bounds hold.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 # A key holding more rows than this is split over several join tasks.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 # Upper bound on the number of hot keys that get salted; lighter keys beyond
@@ -35,18 +37,38 @@ def with_match_keys(df: DataFrame) -> DataFrame:
     return df.where(F.col("Make").isNotNull() & F.col("Model").isNotNull())
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    """Approximate in-memory size of a row: text and binary by length, 8 bytes otherwise."""
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)) + 8)
+        else:
+            parts.append(F.lit(8))
+    total = F.lit(16)
+    for p in parts:
+        total = total + p
+    return total
+
+
+def fits_broadcast(df: DataFrame, max_rows: int,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows of at most ``max_bytes`` in total.
 
     The check reads at most ``max_rows + 1`` rows, so its cost is bounded
     whatever the size of ``df``.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    probe = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("bytes")
+    ).first()
+    return probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``df`` with a broadcast hint if it is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def hot_keys(df: DataFrame, keys: list[str], hot_rows: int,

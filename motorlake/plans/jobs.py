@@ -58,6 +58,13 @@ def sales_by_year_engine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_by_year_engine(read_sales(spark, tables_dir), read_cars(spark, tables_dir))
 
 
+def engine_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each engine type's share of joined sales volume per country."""
+    return reports.engine_share_by_country(
+        read_sales(spark, tables_dir), read_cars(spark, tables_dir)
+    )
+
+
 def sales_year_engine_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly Electric / Thermal chart series."""
     return reports.sales_year_engine_series(

@@ -13,7 +13,7 @@ per key first and the other side's row counts act as weights.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.operators.joins import (
@@ -196,3 +196,27 @@ def sales_year_engine_series(sales: DataFrame, cars: DataFrame,
                              broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The chart series: one row per sales Year with Electric and Thermal totals."""
     return series_from_yearly(_unordered_year_engine(sales, cars, broadcast_rows))
+
+
+def engine_share_by_country(sales: DataFrame, cars: DataFrame,
+                            broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Each engine type's joined volume per sales country and its share of the country's volume.
+
+    ``total`` sums volumes over the joined pairs (fan-out kept, as in
+    :func:`sales_by_year_engine`); ``share`` divides it by the country's
+    total over all engine types and is NULL when that total is NULL or 0.
+    The window only runs over the aggregated (Country, Engine_Type) rows.
+    """
+    per_country = with_match_keys(sales).groupBy("Make", "Model", "Country").agg(
+        F.sum(F.col("Sales_Volume").cast("bigint")).alias("volume")
+    )
+    joined = eager_join(per_country, _catalogue_per_engine(cars), broadcast_rows)
+    totals = joined.groupBy("Country", "Engine_Type").agg(
+        F.sum(F.col("volume") * F.col("n")).cast("bigint").alias("total")
+    )
+    country_total = F.sum("total").over(Window.partitionBy("Country"))
+    return totals.select(
+        "Country", "Engine_Type", "total",
+        F.try_divide(F.col("total").cast("double"),
+                     F.nullif(country_total, F.lit(0)).cast("double")).alias("share"),
+    )

@@ -120,3 +120,11 @@ def test_pairs_equal_with_salted_join(tables):
     salted = pair_sales_with_catalogue(sales, cars, broadcast_rows=0, hot_rows=1)
     plain = pair_sales_with_catalogue(sales, cars)
     assert rows(salted) == rows(plain)
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from motorlake.operators.joins import fits_broadcast
+    df = spark.createDataFrame([("x" * 1000,)] * 10, "s string")
+    assert fits_broadcast(df, 10)
+    assert not fits_broadcast(df, 9)
+    assert not fits_broadcast(df, 10, max_bytes=5000)

@@ -23,6 +23,7 @@ CASES = [
     ("profile_table_columns", sql.PROFILE_TABLE_COLUMNS_SQL),
     ("describe_numeric_columns", sql.DESCRIBE_NUMERIC_COLUMNS_SQL),
     ("run_reference_sql", sql.AVG_PRICE_BY_COUNTRY_ENGINE_SQL),
+    ("engine_share_by_country", sql.ENGINE_SHARE_BY_COUNTRY_SQL),
 ]
 
 
