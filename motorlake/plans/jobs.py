@@ -96,6 +96,11 @@ def join_fanout_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.join_fanout(read_sales(spark, tables_dir), read_cars(spark, tables_dir))
 
 
+def late_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales rows with an older Year than a row loaded before them."""
+    return checks.late_rows(read_sales(spark, tables_dir))
+
+
 def profile_table_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and per-column type and non-NULL count of both tables."""
     return profiling.profile_tables(_project_tables(spark, tables_dir))

@@ -196,3 +196,18 @@ SELECT "Country", "Engine_Type", total,
          AS share
 FROM t
 """
+
+LATE_SALES_ROWS_SQL = """
+WITH w AS (
+  SELECT "Id", "Year",
+         MAX("Year") OVER (ORDER BY "Id" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS newest_before
+  FROM consumer_data
+), firsts AS (
+  SELECT "Year", MIN("Id") AS first_id FROM consumer_data WHERE "Year" IS NOT NULL GROUP BY "Year"
+)
+SELECT w."Id", w."Year",
+       (SELECT MIN(f.first_id) FROM firsts AS f WHERE f."Year" > w."Year") AS first_newer_id
+FROM w
+WHERE w."Year" < w.newest_before
+"""

@@ -24,6 +24,7 @@ CASES = [
     ("describe_numeric_columns", sql.DESCRIBE_NUMERIC_COLUMNS_SQL),
     ("run_reference_sql", sql.AVG_PRICE_BY_COUNTRY_ENGINE_SQL),
     ("engine_share_by_country", sql.ENGINE_SHARE_BY_COUNTRY_SQL),
+    ("late_sales_rows", sql.LATE_SALES_ROWS_SQL),
 ]
 
 
