@@ -18,6 +18,7 @@ twice.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,22 +115,33 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
     verdicts = uploads.file_verdicts(pending, problems)
     judged = pending.join(verdicts, "file_id").withColumn(
         "rejected", F.col("rejected") | ~F.col("target_table").isin(list(check_schemas) or [""])
-    )
-    for target, schema in check_schemas.items():
-        if ID in schema.names:
-            bad_keys = supplied_key_violations(spark, warehouse, target, judged, parsed)
-            judged = judged.join(bad_keys.withColumn("_bad_key", F.lit(True)), "file_id", "left") \
-                .withColumn("rejected", F.col("rejected") | F.coalesce("_bad_key", F.lit(False))) \
-                .drop("_bad_key")
-    judged = judged.checkpoint(eager=True)
-
-    for target in sorted(targets):
-        schema = schemas[target]
-        if schema is None:
-            _log_outcomes(spark, warehouse, str(uuid.uuid4()), target,
-                          judged.where(F.col("target_table") == target), None)
-            continue
-        _load_target(spark, warehouse, target, schema, judged, parsed, log)
+    ).checkpoint(eager=True)
+    # Only targets where an accepted file lists Id need the key check.
+    supplying = {r[0] for r in judged.where(~F.col("rejected") & F.array_contains("column_list", ID))
+                 .select("target_table").distinct().collect()}
+    keyed = [t for t in supplying if t in check_schemas and ID in check_schemas[t].names]
+    for target in keyed:
+        bad_keys = supplied_key_violations(spark, warehouse, target, judged, parsed)
+        judged = judged.join(bad_keys.withColumn("_bad_key", F.lit(True)), "file_id", "left") \
+            .withColumn("rejected", F.col("rejected") | F.coalesce("_bad_key", F.lit(False))) \
+            .drop("_bad_key")
+    if keyed:
+        judged = judged.checkpoint(eager=True)
+
+    # Plan every target, record the plans, append, then record every outcome at once:
+    # a run's outcomes are either all written or none are.
+    run_id = str(uuid.uuid4())
+    plans = [_plan_target(spark, warehouse, t, schemas[t], judged, parsed, log, run_id)
+             for t in sorted(targets)]
+    starts = [p["start"] for p in plans if p["start"] is not None]
+    if starts:
+        _write_log(spark, warehouse, starts)
+    for p in plans:
+        if p["append"]:
+            wh.append(p["staged"].select(*p["schema"].names), warehouse, p["target"])
+    if plans:
+        _log_outcomes(spark, warehouse, reduce(DataFrame.unionByName,
+                                               [_outcome_entries(p) for p in plans]))
 
     outcomes = _read_log(spark, warehouse).where(F.col("entry") == "file")
     return files.select("file_id").join(outcomes, "file_id").select(*OUTCOME_COLUMNS)
@@ -168,9 +180,14 @@ def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
     return bad.distinct()
 
 
-def _load_target(spark: SparkSession, warehouse: str, target: str, schema: T.StructType,
-                 judged: DataFrame, parsed: DataFrame, log: DataFrame) -> None:
+def _plan_target(spark: SparkSession, warehouse: str, target: str, schema: T.StructType | None,
+                 judged: DataFrame, parsed: DataFrame, log: DataFrame, run_id: str) -> dict:
+    """Stage the rows of one target's accepted files and decide whether to append them."""
     mine = judged.where(F.col("target_table") == target)
+    plan = {"target": target, "schema": schema, "mine": mine, "run_id": run_id, "start": None,
+            "append": False, "staged": None, "has_id": False}
+    if schema is None:
+        return plan
     accepted = mine.where(~F.col("rejected"))
     has_id = ID in schema.names
     rows = uploads.typed_of_parsed(
@@ -180,10 +197,9 @@ def _load_target(spark: SparkSession, warehouse: str, target: str, schema: T.Str
     reopened = _open_start(log, target)
     before = wh.row_count(spark, warehouse, target)
     if reopened is not None:
-        run_id, rows_before, base, _ = reopened
+        plan["run_id"], rows_before, base, _ = reopened
     else:
-        run_id, rows_before = str(uuid.uuid4()), before
-        base = None
+        rows_before, base = before, None
         if has_id:
             supplied_max = rows.where("_supplied").agg(F.max(ID)).first()[0]
             base = max(wh.max_id(spark, warehouse, target), supplied_max or 0)
@@ -197,44 +213,42 @@ def _load_target(spark: SparkSession, warehouse: str, target: str, schema: T.Str
     planned = staged.count()
     landed = reopened is not None and before == rows_before + planned and planned > 0
     if reopened is None:
-        _write_log(spark, warehouse, [(run_id, "started", target, None, None, None, None, None,
-                                       rows_before, base, planned)])
-    if not landed and planned > 0:
-        if before != rows_before:
-            raise RuntimeError(
-                f"table {target} changed during an unfinished load; expected {rows_before} "
-                f"or {rows_before + planned} rows, found {before}"
-            )
-        wh.append(staged.select(*schema.names), warehouse, target)
-    _log_outcomes(spark, warehouse, run_id, target, mine, staged if has_id else None,
-                  counts=None if has_id else staged)
-
-
-def _log_outcomes(spark: SparkSession, warehouse: str, run_id: str, target: str,
-                  judged: DataFrame, with_ids: DataFrame | None,
-                  counts: DataFrame | None = None) -> None:
-    if with_ids is not None:
-        stats = with_ids.groupBy("file_id").agg(
+        plan["start"] = (plan["run_id"], "started", target, None, None, None, None, None,
+                         rows_before, base, planned)
+    if not landed and planned > 0 and before != rows_before:
+        raise RuntimeError(
+            f"table {target} changed during an unfinished load; expected {rows_before} "
+            f"or {rows_before + planned} rows, found {before}"
+        )
+    plan.update(staged=staged, has_id=has_id, append=not landed and planned > 0)
+    return plan
+
+
+def _outcome_entries(plan: dict) -> DataFrame:
+    """Log entries with the outcome of every file of one planned target."""
+    staged = plan["staged"]
+    if staged is not None and plan["has_id"]:
+        stats = staged.groupBy("file_id").agg(
             F.count(F.lit(1)).alias("rows_loaded"), F.min(ID).alias("first_id"),
             F.max(ID).alias("last_id"),
         )
-    elif counts is not None:
-        stats = counts.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_loaded")).select(
+    elif staged is not None:
+        stats = staged.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_loaded")).select(
             "file_id", "rows_loaded", F.lit(None).cast("bigint").alias("first_id"),
             F.lit(None).cast("bigint").alias("last_id"),
         )
     else:
         stats = None
-    out = judged.select("file_id", "rejected")
+    out = plan["mine"].select("file_id", "rejected")
     if stats is not None:
         out = out.join(stats, "file_id", "left")
     else:
         out = out.select("file_id", "rejected", F.lit(None).cast("bigint").alias("rows_loaded"),
                          F.lit(None).cast("bigint").alias("first_id"),
                          F.lit(None).cast("bigint").alias("last_id"))
-    entries = out.select(
-        F.lit(run_id).alias("run_id"), F.lit("file").alias("entry"),
-        F.lit(target).alias("target_table"), F.col("file_id").cast("bigint"),
+    return out.select(
+        F.lit(plan["run_id"]).alias("run_id"), F.lit("file").alias("entry"),
+        F.lit(plan["target"]).alias("target_table"), F.col("file_id").cast("bigint"),
         F.when(F.col("rejected"), F.lit(REJECTED)).otherwise(F.lit(LOADED)).alias("status"),
         F.when(F.col("rejected"), F.lit(0)).otherwise(F.coalesce("rows_loaded", F.lit(0)))
         .cast("bigint").alias("rows_loaded"),
@@ -245,6 +259,10 @@ def _log_outcomes(spark: SparkSession, warehouse: str, run_id: str, target: str,
         F.lit(None).cast("bigint").alias("rows_before"), F.lit(None).cast("bigint").alias("base_id"),
         F.lit(None).cast("bigint").alias("planned_rows"),
     )
+
+
+def _log_outcomes(spark: SparkSession, warehouse: str, entries: DataFrame) -> None:
+    """Record file outcomes; written last, so a stop before it leaves the run open."""
     _write_log(spark, warehouse, entries)
 
 
