@@ -20,15 +20,18 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from motorlake.functions import csv_fields as C
+from motorlake.operators.checks import key_violations
 from motorlake.operators.ids import assign_consecutive_ids
-from motorlake.schemas import ID, data_columns
+from motorlake.plans.reports import sales_year_engine_series
+from motorlake.schemas import CAR_DATA, CONSUMER_DATA, ID, data_columns
 from motorlake.session import checkpoint_dir
-from motorlake.sources import uploads, warehouse as wh
-from motorlake.sources.tables import table_location
+from motorlake.sources import csv_files, uploads, warehouse as wh
 
 LOG_TABLE = "_load_log"
 
@@ -298,7 +301,6 @@ def upload_of(files: DataFrame, file_id: int) -> DataFrame:
     return files.where(F.col("file_id") == F.lit(file_id))
 
 
-__all__ = ["load_uploads", "load_upload", "upload_of", "UploadRejected", "table_location"]
 
 
 def load_and_chart(spark: SparkSession, catalogue_file: DataFrame, sales_file: DataFrame,
@@ -308,12 +310,87 @@ def load_and_chart(spark: SparkSession, catalogue_file: DataFrame, sales_file: D
     Either load failing fails the job.  Returns the yearly Electric /
     Thermal series over the tables as loaded.
     """
-    from motorlake.plans.reports import sales_year_engine_series
-    from motorlake.schemas import CAR_DATA, CONSUMER_DATA
-
     wh.create_tables(spark, warehouse)
     load_upload(spark, catalogue_file, lines, warehouse)
     load_upload(spark, sales_file, lines, warehouse)
     return sales_year_engine_series(
         wh.read(spark, warehouse, CONSUMER_DATA), wh.read(spark, warehouse, CAR_DATA)
     )
+
+
+def _infer_schema(spark: SparkSession, raw: DataFrame, columns: list[str]) -> T.StructType:
+    """Types of a new table from its first file: BIGINT, DOUBLE or STRING per column."""
+    aggs = []
+    for i, n in enumerate(columns):
+        v = C.missing_to_null(F.col(f"`{n}`"))
+        aggs += [F.bool_and(F.coalesce(C.is_integer_literal(v), F.lit(False))).alias(f"i{i}"),
+                 F.bool_and(F.coalesce(C.is_number(v), F.lit(True))).alias(f"d{i}")]
+    row = raw.agg(*aggs).first()
+    fields = []
+    for i, n in enumerate(columns):
+        kind = T.LongType() if row[f"i{i}"] else T.DoubleType() if row[f"d{i}"] else T.StringType()
+        fields.append(T.StructField(n, kind, True))
+    return T.StructType(fields)
+
+
+def load_csv_file(spark: SparkSession, path: str, warehouse: str, table: str,
+                  columns: list[str]) -> DataFrame:
+    """Load the CSV file(s) at ``path`` into ``table``; return the rows appended.
+
+    Line 1 of each file is skipped and field i takes the name ``columns[i]``,
+    so a header that is one name short does no harm.  Rows are checked
+    before anything is written: no data rows, a row with too many fields, a
+    non-number in a numeric column or a name the table lacks raise an error
+    naming the file and leave the table unchanged.  Short rows are padded
+    with NULLs.  A missing table is created from the declared columns or,
+    for an unknown table, from the file's columns and inferred types.  In a
+    table with ``Id``, new rows take consecutive Ids after the largest one,
+    in file order, unless ``columns`` supplies ``Id``; supplied Ids must be
+    present, unique and unused.
+    """
+    try:
+        raw = csv_files.read_csv_fields(spark, path, columns)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            raise FileNotFoundError(path) from err
+        raise
+    schema = target_schema(spark, warehouse, table)
+    if schema is None:
+        schema = _infer_schema(spark, raw, columns)
+    unknown = [c for c in columns if c not in schema.names]
+    if unknown:
+        raise UploadRejected(f"'{path}' names columns {unknown} that {table} does not have")
+    has_id = ID in schema.names
+    supplies_id = ID in columns
+    values = schema if supplies_id or not has_id else _value_schema(schema)
+    checked = csv_files.checked_rows(raw, columns, values).checkpoint(eager=True)
+    summary = checked.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("too_many"), 1)).alias("too_many"),
+        F.count(F.when(F.col("not_number"), 1)).alias("not_number"),
+    ).first()
+    if summary["rows"] == 0:
+        raise UploadRejected(f"'{path}' has no data rows")
+    found = [k for k in ("too_many", "not_number") if summary[k]]
+    if found:
+        raise UploadRejected(f"'{path}' was not loaded: {', '.join(found)} rows found")
+    rows = checked.drop("too_many", "not_number")
+    if has_id and supplies_id:
+        existing = wh.read(spark, warehouse, table)
+        lo, hi = rows.agg(F.min(ID), F.max(ID)).first()
+        old = existing.select(ID).where(F.col(ID).between(lo, hi)) if existing is not None and lo is not None else None
+        both = rows.select(ID) if old is None else rows.select(ID).unionByName(old)
+        if key_violations(both, table).limit(1).count():
+            raise UploadRejected(f"'{path}' supplies Id values that are NULL, repeated or used")
+        staged = rows
+    elif has_id:
+        base = wh.max_id(spark, warehouse, table)
+        staged = assign_consecutive_ids(rows, [F.col("file_name"), F.col("_position")], ID,
+                                        base=F.lit(base).cast("bigint"))
+    else:
+        staged = rows
+    if wh.read(spark, warehouse, table) is None:
+        wh.create_table(spark, warehouse, table, schema)
+    out = staged.select(*schema.names)
+    wh.append(out, warehouse, table)
+    return out

@@ -23,13 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from motorlake.functions import csv_fields as C
 from motorlake.operators.ids import assign_consecutive_ids
 from motorlake.operators.joins import checked_broadcast, with_match_keys, DEFAULT_BROADCAST_ROWS
 from motorlake.schemas import CONSUMER_DATA, CONSUMER_DATA_SCHEMA, SALES_FIELDS
-from motorlake.sources import journal
+from motorlake.sources import csv_files, journal
 from motorlake.sources import warehouse as wh
-from motorlake.sources.uploads import convert
 
 REJECTED_UPLOADS = "rejected_uploads"
 
@@ -114,52 +112,24 @@ def start_year_engine_totals(spark: SparkSession, source_dir: str, cars: DataFra
                         available_now)
 
 
-_RAW_SALES = T.StructType(
-    [T.StructField(n, T.StringType()) for n in SALES_FIELDS]
-    + [T.StructField("_malformed", T.StringType())]
-)
-
-
 def sales_csv_files(spark: SparkSession, upload_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Data rows of sales CSV files arriving in ``upload_dir``, as text fields.
 
     Each file's first line is its header and is skipped whatever it says;
-    fields are named by position.  ``_malformed`` holds the raw line of a
-    row whose field count differs from six.
+    fields are named by position.
     """
-    reader = (
-        spark.readStream.schema(_RAW_SALES)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_malformed")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = csv_files.csv_reader(spark, SALES_FIELDS, stream=True,
+                                  max_files_per_trigger=max_files_per_trigger)
     return reader.csv(upload_dir).withColumn("file_name", F.col("_metadata.file_path"))
 
 
 def _checked_sales(batch: DataFrame) -> DataFrame:
     """Typed sales rows with per-row problem flags."""
-    values = [C.missing_to_null(F.col(n)) for n in SALES_FIELDS]
-    width = F.when(F.col("_malformed").isNull(), F.lit(len(SALES_FIELDS))).otherwise(
-        F.size(C.raw_fields(F.col("_malformed")))
-    )
-    typed = []
-    bad = []
-    for field, value in zip(CONSUMER_DATA_SCHEMA.fields[1:], values):
-        converted = convert(value, field.dataType)
-        typed.append(converted.alias(field.name))
-        if not isinstance(field.dataType, T.StringType):
-            bad.append(value.isNotNull() & converted.isNull())
-    not_number = bad[0] | bad[1] | bad[2]
-    return batch.select(
-        "file_name", *typed,
-        (width > len(SALES_FIELDS)).alias("too_many"),
-        F.coalesce(not_number, F.lit(False)).alias("not_number"),
-    )
+    return csv_files.checked_rows(batch, SALES_FIELDS, _SALES_VALUES)
+
+
+_SALES_VALUES = T.StructType(CONSUMER_DATA_SCHEMA.fields[1:])
 
 
 def _ingest_batch(warehouse: str, query_name: str):
