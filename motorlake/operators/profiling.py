@@ -19,10 +19,6 @@ QUARTILES = [0.25, 0.5, 0.75]
 DEFAULT_APPROX_ACCURACY = 10_000
 
 
-def _lit(text: str):
-    return F.lit(text)
-
-
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """Row count and, per column, position, name, SQL type and non-NULL count.
 
@@ -37,8 +33,8 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     entries = F.array(*[
         F.struct(
             F.lit(i + 1).alias("position"),
-            _lit(f.name).alias("column_name"),
-            _lit(sql_type_name(f.dataType)).alias("data_type"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(sql_type_name(f.dataType)).alias("data_type"),
             F.col(f"_nn{i}").cast("bigint").alias("non_null"),
         )
         for i, f in enumerate(fields)
@@ -85,7 +81,7 @@ def describe_numeric(df: DataFrame, table_name: str, columns: list[str], approx:
     wide = df.agg(*aggs)
     entries = F.array(*[
         F.struct(
-            _lit(c).alias("column_name"),
+            F.lit(c).alias("column_name"),
             F.col(f"_n{i}").cast("bigint").alias("count"),
             F.col(f"_mean{i}").alias("mean"),
             F.col(f"_std{i}").alias("std"),

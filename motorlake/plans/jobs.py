@@ -20,6 +20,11 @@ def sales_by_country_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_by_country_model(read_sales(spark, tables_dir))
 
 
+def sales_by_country_model_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total cars sold per country, make, model and sales year."""
+    return reports.sales_by_country_model_year(read_sales(spark, tables_dir))
+
+
 def top_country_per_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's leading country by total volume."""
     return reports.top_country_per_model(read_sales(spark, tables_dir))

@@ -43,6 +43,13 @@ def sales_by_country_model(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_country_model_year(sales: DataFrame) -> DataFrame:
+    """Total cars sold per (Country, Make, Model, Year); NULL forms its own group."""
+    return sales.groupBy("Country", "Make", "Model", "Year").agg(
+        F.sum("Sales_Volume").cast("bigint").alias("total_cars")
+    )
+
+
 def _country_totals(sales: DataFrame) -> DataFrame:
     return sales_by_country_model(sales).withColumnRenamed("total_cars", "sv")
 

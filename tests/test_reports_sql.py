@@ -25,6 +25,7 @@ CASES = [
     ("run_reference_sql", sql.AVG_PRICE_BY_COUNTRY_ENGINE_SQL),
     ("engine_share_by_country", sql.ENGINE_SHARE_BY_COUNTRY_SQL),
     ("late_sales_rows", sql.LATE_SALES_ROWS_SQL),
+    ("sales_by_country_model_year", sql.SALES_BY_COUNTRY_MODEL_YEAR_SQL),
 ]
 
 
