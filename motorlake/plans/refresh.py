@@ -2,7 +2,9 @@
 
 The sales table is read once: it is reduced to one row per (Country, Make,
 Model, Year) holding row count, volume sum and review sum and count, and
-that rollup is written to the output folder.  All six reports and the chart
+that rollup is written to the output folder.  Every output is written as a
+new version (see :mod:`motorlake.sources.versions`), so a refresh never
+deletes or overwrites what an earlier refresh wrote.  All six reports and the chart
 series are then derived from the rollup (much smaller than the sales table)
 and the catalogue, so the cost of a refresh is one scan of the sales table
 plus small jobs, instead of one scan per report.
@@ -10,11 +12,15 @@ plus small jobs, instead of one scan per report.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.operators.joins import with_match_keys
 from motorlake.plans import reports
+from motorlake.sources import versions
 
 ROLLUP = "_sales_rollup"
 
@@ -66,20 +72,26 @@ def reports_from_rollup(rollup: DataFrame, cars: DataFrame) -> dict[str, DataFra
 
 def refresh_reports(spark: SparkSession, sales: DataFrame, cars: DataFrame, output_dir: str
                     ) -> DataFrame:
-    """Write every report to ``<output_dir>/<report>``; return (report, rows, location)."""
+    """Write every report as a new version of ``<output_dir>/<report>``.
+
+    Returns one row per report: ``report, rows, location`` (the version
+    written).  Earlier versions stay; :func:`read_report` reads the newest.
+    """
     base = output_dir.rstrip("/")
-    sales_rollup(sales).write.mode("overwrite").parquet(f"{base}/{ROLLUP}")
-    rollup = spark.read.parquet(f"{base}/{ROLLUP}")
+    run = f"refresh-{uuid.uuid4().hex}"
+    rollup_path = versions.publish(spark, sales_rollup(sales), f"{base}/{ROLLUP}", run)
+    rollup = spark.read.parquet(rollup_path)
     written = []
     for name, df in reports_from_rollup(rollup, cars).items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-        written.append((name, f"{base}/{name}"))
+        written.append((name, versions.publish(spark, df, f"{base}/{name}", run)))
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(path).alias("location"))
         for name, path in written
     ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame | None:
+    """The newest refreshed version of one report."""
+    return versions.read_latest(spark, f"{output_dir.rstrip('/')}/{name}")

@@ -7,11 +7,11 @@ number added to a stored NULL gives the number.  The merge is a union of
 the stored totals and the batch totals followed by one aggregation, so it
 shuffles only one row per combination and batch task.
 
-Every batch has a token and is merged once: the merged table is first
-written to a staging folder named by the token (a repeatable write), the
-journal records that, then the stored table is replaced from the staging
-copy and the journal marks the batch done.  A rerun after a stop at any
-point finishes the merge without adding a batch twice.
+Every batch has a token and is merged once: the merged table is written as
+a new version of the stored table (see :mod:`motorlake.sources.versions`)
+recorded together with the batch's token.  A rerun after a stop either
+finds the token recorded and skips the batch, or merges it afresh from the
+last recorded version, so no batch is added twice and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motorlake.plans.reports import sales_by_country_model
-from motorlake.sources import journal
-from motorlake.sources import warehouse as wh
+from motorlake.sources import versions
 from motorlake.sources.tables import table_location
 
 TOTALS = "sales_totals"
@@ -43,24 +42,19 @@ def merged_totals(stored: DataFrame, batch_sales: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, warehouse: str, batch_sales: DataFrame, token: str) -> bool:
-    """Merge one batch of sales rows into the totals table; False if already merged."""
-    key = f"totals:{token}"
-    entries = {e["state"] for e in journal.entries(spark, warehouse, key)}
-    if "done" in entries:
+    """Merge one batch of sales rows into the totals table; False if already merged.
+
+    The merged totals become a new version of the table, recorded with the
+    batch's token, so a batch whose version is recorded is never added again.
+    """
+    root = table_location(warehouse, TOTALS)
+    if versions.has_token(spark, root, token):
         return False
-    staging = table_location(warehouse, f"_staging_{TOTALS}_{token}")
-    if "staged" not in entries:
-        stored = wh.read(spark, warehouse, TOTALS)
-        if stored is None:
-            stored = spark.createDataFrame([], TOTALS_SCHEMA)
-        merged_totals(stored, batch_sales).write.mode("overwrite").parquet(staging)
-        journal.mark(spark, warehouse, key, TOTALS, "staged")
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table_location(warehouse, TOTALS))
-    journal.mark(spark, warehouse, key, TOTALS, "done")
+    versions.publish(spark, merged_totals(stored_totals(spark, warehouse), batch_sales), root, token)
     return True
 
 
 def stored_totals(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored totals table (empty before the first merge)."""
-    stored = wh.read(spark, warehouse, TOTALS)
+    stored = versions.read_latest(spark, table_location(warehouse, TOTALS))
     return stored if stored is not None else spark.createDataFrame([], TOTALS_SCHEMA)

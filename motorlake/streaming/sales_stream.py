@@ -6,8 +6,9 @@
   totals live in the streaming state, saved in the checkpoint location, so a
   restarted query continues where it stopped.  There is no watermark: rows
   are never dropped for lateness, an older ``Year`` simply updates an older
-  total.  Each trigger rewrites the complete totals table, which makes a
-  replayed trigger harmless.
+  total.  Each trigger writes the complete totals as a new version of the
+  output table (see :mod:`motorlake.sources.versions`); a replayed trigger
+  finds its version recorded and writes nothing.
 * :func:`start_csv_ingest` appends sales CSV files arriving in a folder to
   ``consumer_data``.  The file source records which files each trigger
   read, so every file is read once across restarts; the per-trigger append
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motorlake.operators.ids import assign_consecutive_ids
 from motorlake.operators.joins import checked_broadcast, with_match_keys, DEFAULT_BROADCAST_ROWS
 from motorlake.schemas import CONSUMER_DATA, CONSUMER_DATA_SCHEMA, SALES_FIELDS
-from motorlake.sources import csv_files, journal
+from motorlake.sources import csv_files, journal, versions
 from motorlake.sources import warehouse as wh
 
 REJECTED_UPLOADS = "rejected_uploads"
@@ -72,19 +73,28 @@ def year_engine_totals(sales: DataFrame, cars: DataFrame,
     )
 
 
-def _rewrite_totals(output_dir: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+def _publish_totals(output_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        token = f"trigger-{batch_id}"
+        # A trigger replayed after a stop finds its version already recorded.
+        if not versions.has_token(spark, output_dir, token):
+            versions.publish(spark, batch, output_dir, token)
     return write
 
 
+def read_totals(spark: SparkSession, output_dir: str) -> DataFrame | None:
+    """The newest totals written by a totals stream."""
+    return versions.read_latest(spark, output_dir)
+
+
 def start_totals(totals: DataFrame, output_dir: str, checkpoint_location: str,
                  available_now: bool = False, name: str | None = None) -> StreamingQuery:
     """Keep ``totals`` (a streaming aggregate) written to ``output_dir`` as it changes."""
     writer = (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(_rewrite_totals(output_dir))
+        .foreachBatch(_publish_totals(output_dir))
     )
     if name:
         writer = writer.queryName(name)

@@ -45,7 +45,7 @@ def test_refresh_matches_direct_reports(spark, data_dir, scratch_dir):
                                       scratch_dir)
     assert {r.report for r in summary.collect()} == set(refresh.REPORT_NAMES)
     for name in refresh.REPORT_NAMES:
-        written = spark.read.parquet(f"{scratch_dir}/{name}")
+        written = refresh.read_report(spark, scratch_dir, name)
         assert rows(written) == rows(getattr(jobs, name)(spark, folder)), name
 
 
@@ -73,3 +73,13 @@ def test_jdbc_rejects_null_required_values_and_missing_settings(spark):
     df = spark.createDataFrame([(None, "a")], "Id long, s string")
     with pytest.raises(ValueError, match="required"):
         jdbc.append_table(df, settings, "T", required=["Id"])
+
+
+def test_refresh_twice_keeps_earlier_versions(spark, data_dir, scratch_dir):
+    folder = f"{data_dir}/sf0.001"
+    sales, cars = read_sales(spark, folder), read_cars(spark, folder)
+    first = {r.report: r.location for r in refresh.refresh_reports(spark, sales, cars, scratch_dir).collect()}
+    second = {r.report: r.location for r in refresh.refresh_reports(spark, sales, cars, scratch_dir).collect()}
+    for name in refresh.REPORT_NAMES:
+        assert first[name] != second[name]
+        assert rows(spark.read.parquet(first[name])) == rows(spark.read.parquet(second[name]))

@@ -31,8 +31,8 @@ def test_totals_survive_restart(spark, data_dir, scratch_dir):
                                      available_now=True).awaitTermination()
         S.start_year_engine_totals(spark, f"{arrivals}/*", cars, out2, ckpt2,
                                    available_now=True).awaitTermination()
-    assert rows(spark.read.parquet(out)) == rows(jobs.sales_by_country_model(spark, folder))
-    assert rows(spark.read.parquet(out2)) == rows(jobs.sales_by_year_engine(spark, folder))
+    assert rows(S.read_totals(spark, out)) == rows(jobs.sales_by_country_model(spark, folder))
+    assert rows(S.read_totals(spark, out2)) == rows(jobs.sales_by_year_engine(spark, folder))
 
 
 def test_csv_ingest_once_and_sets_bad_files_aside(spark, scratch_dir):
