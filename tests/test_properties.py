@@ -100,3 +100,17 @@ def test_hot_key_holding_a_third_of_rows_is_split_and_exact(spark):
     salted = pair_sales_with_catalogue(s, c, broadcast_rows=0, hot_rows=50)
     assert salted.count() == 400 * 2 + 800
     assert salted.where("Make = 'A'").select("sales_id").distinct().count() == 400
+
+
+def test_salted_and_broadcast_pair_joins_agree_on_sample_tables(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from motorlake.sources.tables import read_cars, read_sales
+    folder = f"{data_dir}/odd"
+    s, c = read_sales(spark, folder), read_cars(spark, folder)
+
+    def digest(df):
+        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns))).first())
+
+    salted = pair_sales_with_catalogue(s, c, broadcast_rows=0, hot_rows=1000)
+    assert digest(salted) == digest(pair_sales_with_catalogue(s, c))
