@@ -136,7 +136,7 @@ AVG_PRICE_QUOTED_STATEMENT = (
 )
 
 
-def run_reference_sql(spark: SparkSession, tables_dir: str,
+def run_postgres_style_sql(spark: SparkSession, tables_dir: str,
                       statement: str = AVG_PRICE_QUOTED_STATEMENT) -> DataFrame:
     """Run a double-quoted-identifier SQL statement over both tables."""
     return sql_runner.run_quoted_sql(spark, statement, _project_tables(spark, tables_dir))

@@ -116,25 +116,25 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
     parsed = uploads.parse_uploads(pending, lines).checkpoint(eager=True)
     problems = uploads.problems_of_parsed(pending, parsed, check_schemas)
     verdicts = uploads.file_verdicts(pending, problems)
-    judged = pending.join(verdicts, "file_id").withColumn(
+    screened = pending.join(verdicts, "file_id").withColumn(
         "rejected", F.col("rejected") | ~F.col("target_table").isin(list(check_schemas) or [""])
     ).checkpoint(eager=True)
     # Only targets where an accepted file lists Id need the key check.
-    supplying = {r[0] for r in judged.where(~F.col("rejected") & F.array_contains("column_list", ID))
+    supplying = {r[0] for r in screened.where(~F.col("rejected") & F.array_contains("column_list", ID))
                  .select("target_table").distinct().collect()}
     keyed = [t for t in supplying if t in check_schemas and ID in check_schemas[t].names]
     for target in keyed:
-        bad_keys = supplied_key_violations(spark, warehouse, target, judged, parsed)
-        judged = judged.join(bad_keys.withColumn("_bad_key", F.lit(True)), "file_id", "left") \
+        bad_keys = supplied_key_violations(spark, warehouse, target, screened, parsed)
+        screened = screened.join(bad_keys.withColumn("_bad_key", F.lit(True)), "file_id", "left") \
             .withColumn("rejected", F.col("rejected") | F.coalesce("_bad_key", F.lit(False))) \
             .drop("_bad_key")
     if keyed:
-        judged = judged.checkpoint(eager=True)
+        screened = screened.checkpoint(eager=True)
 
     # Plan every target, record the plans, append, then record every outcome at once:
     # a run's outcomes are either all written or none are.
     run_id = str(uuid.uuid4())
-    plans = [_plan_target(spark, warehouse, t, schemas[t], judged, parsed, log, run_id)
+    plans = [_plan_target(spark, warehouse, t, schemas[t], screened, parsed, log, run_id)
              for t in sorted(targets)]
     starts = [p["start"] for p in plans if p["start"] is not None]
     if starts:
@@ -151,7 +151,7 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
 
 
 def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
-                            judged: DataFrame, parsed: DataFrame) -> DataFrame:
+                            screened: DataFrame, parsed: DataFrame) -> DataFrame:
     """Files (``file_id``) whose supplied Ids would break the target's primary key.
 
     A file that lists ``Id`` in its column list supplies its own keys.  It
@@ -159,7 +159,7 @@ def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
     exists in the table, or was supplied by an earlier file of the batch
     (arrival order: ``uploaded_at``, then ``file_id``).
     """
-    supplying = judged.where(
+    supplying = screened.where(
         (F.col("target_table") == target) & ~F.col("rejected")
         & F.array_contains("column_list", ID)
     ).select("file_id", F.struct("uploaded_at", "file_id").alias("_order"))
@@ -184,9 +184,9 @@ def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
 
 
 def _plan_target(spark: SparkSession, warehouse: str, target: str, schema: T.StructType | None,
-                 judged: DataFrame, parsed: DataFrame, log: DataFrame, run_id: str) -> dict:
+                 screened: DataFrame, parsed: DataFrame, log: DataFrame, run_id: str) -> dict:
     """Stage the rows of one target's accepted files and decide whether to append them."""
-    mine = judged.where(F.col("target_table") == target)
+    mine = screened.where(F.col("target_table") == target)
     plan = {"target": target, "schema": schema, "mine": mine, "run_id": run_id, "start": None,
             "append": False, "staged": None, "has_id": False}
     if schema is None:

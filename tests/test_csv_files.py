@@ -41,6 +41,7 @@ def test_sales_file_with_short_header(spark, scratch_dir):
     assert tuple(got[4]) == (5, "Japan", "Brio", "500", 2022, None, None)
 
 
+# Made-up lines exercising quoting, spaces, CRLF, short rows and rounding.
 @pytest.mark.parametrize("text,expected", [
     ('h\n"A ""x""",B,2020,2.5,Gas\n', ("A \"x\"", "B", 2020, 3, "Gas")),
     ("h\r\n A ,B,2020,NA,Gas\r\n\r\n", (" A ", "B", 2020, None, "Gas")),
@@ -53,6 +54,7 @@ def test_parsing_rules(spark, scratch_dir, text, expected):
     assert [tuple(r)[1:] for r in got.collect()] == [expected]
 
 
+# Deliberately broken files, made up for the test.
 @pytest.mark.parametrize("text", ["", "Make,Model,Year,Price,Engine Type\n",
                                   "h\nA,B,2020,1,Gas,extra\n", "h\nA,B,twelve,1,Gas\n"])
 def test_bad_files_raise_and_leave_table_unchanged(spark, scratch_dir, text):

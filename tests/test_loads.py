@@ -10,6 +10,7 @@ from motorlake.sources import uploads as U
 from motorlake.sources import warehouse as wh
 from tests.uploads_builder import CATALOGUE, SALES, uploads
 
+# Made-up catalogue and sales files for the tests.
 CATALOGUE_TEXT = """Make,Model,Year,Price,Engine Type
 Arno,One,2019,10000,Electric
 Arno,One,2020,20000,Electric
@@ -65,6 +66,7 @@ def test_ids_continue_after_existing_maximum(spark, scratch_dir):
     assert sorted(r.Id for r in got.collect()) == list(range(42, 50))
 
 
+# Deliberately broken uploads, made up for the test.
 @pytest.mark.parametrize("text,problem", [
     ("Make,Model,Year,Price,Engine Type\n", "no_data_rows"),
     ("", "no_data_rows"),
@@ -115,7 +117,7 @@ def test_sample_table_created_with_declared_columns(spark, scratch_dir):
 
 
 def test_batch_loads_in_arrival_order_with_consecutive_ranges(spark, scratch_dir):
-    bad = "h\nA,B,twelve,1,Gas\n"
+    bad = "h\nA,B,twelve,1,Gas\n"  # made-up malformed upload
     files, lines = uploads(spark, [
         (1, CAR_DATA, CATALOGUE, CATALOGUE_TEXT, 5),   # arrives last
         (2, CAR_DATA, CATALOGUE, bad, 1),

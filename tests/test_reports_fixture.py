@@ -6,6 +6,7 @@ from motorlake.plans import reports
 from motorlake.schemas import CAR_DATA_SCHEMA, CONSUMER_DATA_SCHEMA
 from tests.helpers import normalize
 
+# A small made-up catalogue and sales table, worked out by hand.
 CARS = [
     (1, "Arno", "One", 2019, 10000, "Electric"),
     (2, "Arno", "One", 2020, 20000, "Electric"),

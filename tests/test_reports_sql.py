@@ -22,7 +22,7 @@ CASES = [
     ("join_fanout_by_model", sql.JOIN_FANOUT_BY_MODEL_SQL),
     ("profile_table_columns", sql.PROFILE_TABLE_COLUMNS_SQL),
     ("describe_numeric_columns", sql.DESCRIBE_NUMERIC_COLUMNS_SQL),
-    ("run_reference_sql", sql.AVG_PRICE_BY_COUNTRY_ENGINE_SQL),
+    ("run_postgres_style_sql", sql.AVG_PRICE_BY_COUNTRY_ENGINE_SQL),
     ("engine_share_by_country", sql.ENGINE_SHARE_BY_COUNTRY_SQL),
     ("late_sales_rows", sql.LATE_SALES_ROWS_SQL),
     ("sales_by_country_model_year", sql.SALES_BY_COUNTRY_MODEL_YEAR_SQL),

@@ -22,9 +22,9 @@ def test_quoted_names_resolve_and_settings_are_restored(spark, data_dir):
     assert "consumer_data" not in {t.name for t in spark.catalog.listTables()}
 
 
-def test_reference_statement_gives_average_price_report(spark, data_dir):
+def test_quoted_average_price_statement_gives_report(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    got = jobs.run_reference_sql(spark, folder)
+    got = jobs.run_postgres_style_sql(spark, folder)
     assert got.columns == ["Country", "Engine_Type", "avg"]
     expected = jobs.avg_price_by_country_engine(spark, folder)
     assert normalize([tuple(r) for r in got.collect()]) == normalize(

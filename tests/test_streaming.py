@@ -39,6 +39,7 @@ def test_csv_ingest_once_and_sets_bad_files_aside(spark, scratch_dir):
     warehouse = os.path.join(scratch_dir, "wh")
     incoming = os.path.join(scratch_dir, "incoming")
     ckpt = os.path.join(scratch_dir, "ckpt")
+    # A made-up upload with text in a numeric field.
     bad = "Country,Model,Year,Review Score,Sales Volume\nUSA,A,B,twelve,1.0,3\n"
     files, lines = uploads(spark, [(1, CONSUMER_DATA, SALES, SALES_TEXT, 0),
                                    (2, CONSUMER_DATA, SALES, bad, 1),
