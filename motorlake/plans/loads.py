@@ -77,6 +77,20 @@ def target_schema(spark: SparkSession, warehouse: str, target: str) -> T.StructT
     return wh.DECLARED_TABLES.get(target)
 
 
+def _schema_from_first_upload(spark: SparkSession, pending: DataFrame, lines: DataFrame,
+                              target: str) -> T.StructType | None:
+    """Columns and inferred types of a new table, from its earliest pending upload."""
+    first = (pending.where(F.col("target_table") == target).orderBy("uploaded_at", "file_id")
+             .select("file_id", "column_list").first())
+    if first is None or not first["column_list"]:
+        return None
+    names = list(first["column_list"])
+    rows = uploads.data_lines(lines.where(F.col("file_id") == F.lit(first["file_id"])))
+    raw = rows.select(*[F.try_element_at("fields", F.lit(i + 1)).alias(n)
+                        for i, n in enumerate(names)])
+    return _infer_schema(spark, raw, names)
+
+
 def _value_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != ID])
 
@@ -99,8 +113,9 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
     ``files`` holds manifest rows and ``lines`` their content lines (see
     :mod:`motorlake.sources.uploads`).  Outcome columns: ``file_id,
     target_table, status, rows_loaded, first_id, last_id``; ids are NULL when
-    nothing was loaded or the target has no ``Id``.  Targets without a
-    declared or existing schema are skipped and reported as rejected.
+    nothing was loaded or the target has no ``Id``.  A target that neither
+    exists nor is declared is created from the column list and inferred
+    types (BIGINT, DOUBLE or STRING) of its earliest upload.
     """
     checkpoint_dir(spark)
     log = _read_log(spark, warehouse)
@@ -110,6 +125,8 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
     )
     targets = [r[0] for r in pending.select("target_table").distinct().collect()]
     schemas = {t: target_schema(spark, warehouse, t) for t in targets}
+    for target in [t for t, schema in schemas.items() if schema is None]:
+        schemas[target] = _schema_from_first_upload(spark, pending, lines, target)
     # A column list may name Id to supply keys, so checks use the full schemas.
     check_schemas = {t: s for t, s in schemas.items() if s is not None}
     # Parse every pending line once; checks and typed rows both read this copy.

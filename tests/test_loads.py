@@ -205,3 +205,17 @@ def test_single_load_with_existing_id_fails_and_writes_nothing(spark, scratch_di
     with pytest.raises(loads.UploadRejected, match="f2.csv"):
         loads.load_upload(spark, files.where("file_id = 2"), lines, scratch_dir)
     assert wh.row_count(spark, scratch_dir, CAR_DATA) == 6
+
+
+def test_unknown_target_created_from_first_upload(spark, scratch_dir):
+    first = "h\nToyota,Camry,2021,100\nHonda,Civic,2022,150.5\n"
+    second = "h\nMazda,3,2023,7\n"
+    names = ["Make", "Model", "Year", "Sales_Volume"]
+    files, lines = uploads(spark, [(1, "fleet_table", names, first, 0),
+                                   (2, "fleet_table", names, second, 1)])
+    out = {r.file_id: r.status for r in loads.load_uploads(spark, files, lines, scratch_dir).collect()}
+    assert out == {1: "loaded", 2: "loaded"}
+    table = wh.read(spark, scratch_dir, "fleet_table")
+    assert [f.dataType.simpleString() for f in table.schema.fields] == ["string", "string", "bigint",
+                                                                        "double"]
+    assert table.count() == 3
