@@ -81,7 +81,8 @@ def hot_keys(df: DataFrame, keys: list[str], hot_rows: int,
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return (
         counts.where(F.col("_rows") > hot_rows)
-        .orderBy(F.desc("_rows"))
+        # A total order: a recomputation picks the same keys for both join sides.
+        .orderBy(F.desc("_rows"), *[F.asc(k) for k in keys])
         .limit(max_keys)
         .select(*keys, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts"))
     )
