@@ -42,7 +42,7 @@ def csv_reader(spark: SparkSession, names: list[str], stream: bool = False,
     return reader
 
 
-def read_csv_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+def read_csv_fields(spark: SparkSession, path: str | list[str], names: list[str]) -> DataFrame:
     """Data rows of the CSV file(s) at ``path`` as text, with ``file_name`` and row position.
 
     ``_position`` follows the order of rows within each file.

@@ -10,8 +10,10 @@
   output table (see :mod:`motorlake.sources.versions`); a replayed trigger
   finds its version recorded and writes nothing.
 * :func:`start_csv_ingest` appends sales CSV files arriving in a folder to
-  ``consumer_data``.  The file source records which files each trigger
-  read, so every file is read once across restarts; the per-trigger append
+  ``consumer_data``.  The stream lists arriving files (without reading
+  them) and records which files each trigger took, so every file is taken
+  once across restarts; each trigger reads its files with the CSV reader,
+  so files without data rows are seen and set aside too.  The per-trigger append
   goes through :func:`motorlake.sources.journal.append_once`, so a trigger
   replayed after a stop does not append twice.  A file that fails a check
   adds no row and is recorded by name in ``rejected_uploads``.
@@ -142,34 +144,66 @@ def _checked_sales(batch: DataFrame) -> DataFrame:
 _SALES_VALUES = T.StructType(CONSUMER_DATA_SCHEMA.fields[1:])
 
 
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+# The fixed schema of Spark's binaryFile source; only ``path`` is selected,
+# so file contents are never read by the listing stream.
+_FILE_LISTING = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
+
+def arriving_files(spark: SparkSession, upload_dir: str,
+                   max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Paths of files arriving in ``upload_dir``, as a stream (file contents are not read)."""
+    return (
+        spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(upload_dir)
+        .select("path")
+    )
+
+
 def _ingest_batch(warehouse: str, query_name: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         token = f"{query_name}:{batch_id}"
         if journal.is_done(spark, warehouse, token):
             return
-        checked = _checked_sales(batch).checkpoint(eager=True)
-        verdicts = checked.groupBy("file_name").agg(
+        # One row per file of this trigger, bounded by maxFilesPerTrigger.
+        paths = [r["path"] for r in batch.collect()]
+        if not paths:
+            journal.append_once(spark, warehouse, CONSUMER_DATA, token,
+                                lambda _base: spark.createDataFrame([], CONSUMER_DATA_SCHEMA))
+            return
+        raw = csv_files.read_csv_fields(spark, paths, SALES_FIELDS)
+        checked = _checked_sales(raw).checkpoint(eager=True)
+        arrived = spark.createDataFrame([(p,) for p in paths], "file_name string")
+        per_file = checked.groupBy("file_name").agg(
             F.max(F.col("too_many").cast("int")).alias("too_many"),
             F.max(F.col("not_number").cast("int")).alias("not_number"),
         )
-        bad_files = verdicts.where((F.col("too_many") == 1) | (F.col("not_number") == 1))
+        verdicts = arrived.join(per_file, "file_name", "left").select(
+            "file_name",
+            F.when(F.col("too_many").isNull(), F.lit("no_data_rows"))
+            .when(F.col("too_many") == 1, F.lit("too_many_fields"))
+            .when(F.col("not_number") == 1, F.lit("not_a_number")).alias("problem"),
+        )
+        bad_files = verdicts.where(F.col("problem").isNotNull())
         good = checked.join(bad_files.select("file_name"), "file_name", "left_anti")
 
         def build(base: int) -> DataFrame:
             numbered = assign_consecutive_ids(
-                good, [F.col("file_name")] + [F.col(f) for f in SALES_FIELDS], "Id",
+                good, [F.col("file_name"), F.col("_position")], "Id",
                 base=F.lit(base).cast("bigint"),
             )
             return numbered.select(*CONSUMER_DATA_SCHEMA.names)
 
         journal.append_once(spark, warehouse, CONSUMER_DATA, token, build)
-        rejected = bad_files.select(
-            "file_name",
-            F.when(F.col("too_many") == 1, F.lit("too_many_fields"))
-            .otherwise(F.lit("not_a_number")).alias("problem"),
-            F.lit(token).alias("batch_token"),
-        )
+        rejected = bad_files.select("file_name", "problem", F.lit(token).alias("batch_token"))
         journal.append_once(spark, warehouse, REJECTED_UPLOADS, token + ":rejected",
                             lambda _base: rejected)
     return handle
@@ -181,7 +215,7 @@ def start_csv_ingest(spark: SparkSession, upload_dir: str, warehouse: str,
                      available_now: bool = False) -> StreamingQuery:
     """Append every sales CSV file arriving in ``upload_dir`` to ``consumer_data`` once."""
     wh.create_table(spark, warehouse, CONSUMER_DATA, CONSUMER_DATA_SCHEMA)
-    stream = sales_csv_files(spark, upload_dir, max_files_per_trigger)
+    stream = arriving_files(spark, upload_dir, max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint_location)
         .foreachBatch(_ingest_batch(warehouse, query_name))

@@ -41,10 +41,12 @@ def test_csv_ingest_once_and_sets_bad_files_aside(spark, scratch_dir):
     ckpt = os.path.join(scratch_dir, "ckpt")
     # A made-up upload with text in a numeric field.
     bad = "Country,Model,Year,Review Score,Sales Volume\nUSA,A,B,twelve,1.0,3\n"
+    header_only = "Country,Model,Year,Review Score,Sales Volume\n"
     files, lines = uploads(spark, [(1, CONSUMER_DATA, SALES, SALES_TEXT, 0),
                                    (2, CONSUMER_DATA, SALES, bad, 1),
-                                   (3, CONSUMER_DATA, SALES, SALES_TEXT, 2)])
-    for fid in (1, 2, 3):
+                                   (3, CONSUMER_DATA, SALES, SALES_TEXT, 2),
+                                   (4, CONSUMER_DATA, SALES, header_only, 3)])
+    for fid in (1, 2, 3, 4):
         lines.where(F.col("file_id") == fid).orderBy("line_no").select("line").coalesce(1) \
             .write.text(f"{incoming}/up-{fid}")
         S.start_csv_ingest(spark, f"{incoming}/*", warehouse, ckpt,
@@ -53,7 +55,8 @@ def test_csv_ingest_once_and_sets_bad_files_aside(spark, scratch_dir):
     assert table.count() == 16
     assert table.select("Id").distinct().count() == 16
     rejected = wh.read(spark, warehouse, S.REJECTED_UPLOADS).collect()
-    assert [(r.file_name.split("/")[-2], r.problem) for r in rejected] == [("up-2", "not_a_number")]
+    assert sorted((r.file_name.split("/")[-2], r.problem) for r in rejected) == [
+        ("up-2", "not_a_number"), ("up-4", "no_data_rows")]
     # Same values as the batch loader gives for one good file.
     batch_wh = os.path.join(scratch_dir, "batch")
     loaded = loads.load_upload(spark, files.where("file_id = 1"), lines, batch_wh)
