@@ -124,18 +124,6 @@ def start_year_engine_totals(spark: SparkSession, source_dir: str, cars: DataFra
                         available_now)
 
 
-def sales_csv_files(spark: SparkSession, upload_dir: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Data rows of sales CSV files arriving in ``upload_dir``, as text fields.
-
-    Each file's first line is its header and is skipped whatever it says;
-    fields are named by position.
-    """
-    reader = csv_files.csv_reader(spark, SALES_FIELDS, stream=True,
-                                  max_files_per_trigger=max_files_per_trigger)
-    return reader.csv(upload_dir).withColumn("file_name", F.col("_metadata.file_path"))
-
-
 def _checked_sales(batch: DataFrame) -> DataFrame:
     """Typed sales rows with per-row problem flags."""
     return csv_files.checked_rows(batch, SALES_FIELDS, _SALES_VALUES)
