@@ -70,6 +70,11 @@ def engine_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def engine_mix_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engine types of each model with their catalogue rows and share of joined volume."""
+    return reports.engine_mix_by_model(read_sales(spark, tables_dir), read_cars(spark, tables_dir))
+
+
 def sales_year_engine_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly Electric / Thermal chart series."""
     return reports.sales_year_engine_series(

@@ -227,3 +227,27 @@ def engine_share_by_country(sales: DataFrame, cars: DataFrame,
         F.try_divide(F.col("total").cast("double"),
                      F.nullif(country_total, F.lit(0)).cast("double")).alias("share"),
     )
+
+
+def engine_mix_by_model(sales: DataFrame, cars: DataFrame,
+                        broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per (Make, Model) and Engine_Type: catalogue rows, joined volume and share of the model.
+
+    Only models present in both tables appear.  ``joined_volume`` counts a
+    sale once per matching catalogue row of that engine type (the report
+    join's fan-out); ``share`` divides it by the model's joined volume over
+    all engine types, NULL when that is NULL or 0.
+    """
+    per_model = with_match_keys(sales).groupBy("Make", "Model").agg(
+        F.sum(F.col("Sales_Volume").cast("bigint")).alias("volume")
+    )
+    joined = eager_join(per_model, _catalogue_per_engine(cars), broadcast_rows)
+    model_total = F.sum("joined_volume").over(Window.partitionBy("Make", "Model"))
+    return joined.select(
+        "Make", "Model", "Engine_Type", F.col("n").alias("catalogue_rows"),
+        (F.col("volume") * F.col("n")).cast("bigint").alias("joined_volume"),
+    ).select(
+        "*",
+        F.try_divide(F.col("joined_volume").cast("double"),
+                     F.nullif(model_total, F.lit(0)).cast("double")).alias("share"),
+    )

@@ -217,3 +217,17 @@ SELECT w."Id", w."Year",
 FROM w
 WHERE w."Year" < w.newest_before
 """
+
+ENGINE_MIX_BY_MODEL_SQL = """
+WITH t AS (
+  SELECT c."Make", c."Model", c."Engine_Type", COUNT(DISTINCT c."Id") AS catalogue_rows,
+         CAST(SUM(s."Sales_Volume") AS BIGINT) AS joined_volume
+  FROM car_data AS c
+  JOIN consumer_data AS s ON c."Make" = s."Make" AND c."Model" = s."Model"
+  GROUP BY c."Make", c."Model", c."Engine_Type"
+)
+SELECT "Make", "Model", "Engine_Type", catalogue_rows, joined_volume,
+       CAST(joined_volume AS DOUBLE)
+         / CAST(NULLIF(SUM(joined_volume) OVER (PARTITION BY "Make", "Model"), 0) AS DOUBLE) AS share
+FROM t
+"""

@@ -26,6 +26,7 @@ CASES = [
     ("engine_share_by_country", sql.ENGINE_SHARE_BY_COUNTRY_SQL),
     ("late_sales_rows", sql.LATE_SALES_ROWS_SQL),
     ("sales_by_country_model_year", sql.SALES_BY_COUNTRY_MODEL_YEAR_SQL),
+    ("engine_mix_by_model", sql.ENGINE_MIX_BY_MODEL_SQL),
 ]
 
 
