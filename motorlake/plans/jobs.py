@@ -111,6 +111,11 @@ def late_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.late_rows(read_sales(spark, tables_dir))
 
 
+def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales Country values that differ only in case, spaces or punctuation."""
+    return checks.name_variants(read_sales(spark, tables_dir), "Country")
+
+
 def profile_table_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and per-column type and non-NULL count of both tables."""
     return profiling.profile_tables(_project_tables(spark, tables_dir))

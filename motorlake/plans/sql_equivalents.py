@@ -231,3 +231,13 @@ SELECT "Make", "Model", "Engine_Type", catalogue_rows, joined_volume,
          / CAST(NULLIF(SUM(joined_volume) OVER (PARTITION BY "Make", "Model"), 0) AS DOUBLE) AS share
 FROM t
 """
+
+COUNTRY_NAME_VARIANTS_SQL = """
+WITH v AS (
+  SELECT "Country", COUNT(*) AS rows,
+         UPPER(REGEXP_REPLACE("Country", '[^\\p{L}\\p{N}]', '', 'g')) AS variant_key
+  FROM consumer_data WHERE "Country" IS NOT NULL GROUP BY "Country"
+)
+SELECT variant_key, "Country", rows FROM v
+WHERE variant_key IN (SELECT variant_key FROM v GROUP BY variant_key HAVING COUNT(*) > 1)
+"""

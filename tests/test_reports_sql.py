@@ -27,6 +27,7 @@ CASES = [
     ("late_sales_rows", sql.LATE_SALES_ROWS_SQL),
     ("sales_by_country_model_year", sql.SALES_BY_COUNTRY_MODEL_YEAR_SQL),
     ("engine_mix_by_model", sql.ENGINE_MIX_BY_MODEL_SQL),
+    ("country_name_variants", sql.COUNTRY_NAME_VARIANTS_SQL),
 ]
 
 
