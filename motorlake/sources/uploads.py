@@ -89,8 +89,11 @@ def typed_values(fields: Column, column_list: Column, schema: T.StructType
         raw = field_of(f.name, column_list, fields)
         value = convert(raw, f.dataType)
         values.append(value.alias(f.name))
-        if not isinstance(f.dataType, T.StringType):
+        if isinstance(f.dataType, _INTEGER_TYPES):
+            # Numeric text can still overflow the integer type.
             bad.append(raw.isNotNull() & value.isNull())
+        elif not isinstance(f.dataType, T.StringType):
+            bad.append(raw.isNotNull() & ~C.is_number(raw))
     flag = reduce(lambda a, b: a | b, bad) if bad else F.lit(False)
     return values, F.coalesce(flag, F.lit(False))
 
