@@ -72,18 +72,22 @@ def reports_from_rollup(rollup: DataFrame, cars: DataFrame) -> dict[str, DataFra
 
 def refresh_reports(spark: SparkSession, sales: DataFrame, cars: DataFrame, output_dir: str
                     ) -> DataFrame:
-    """Write every report as a new version of ``<output_dir>/<report>``.
+    """Write every report into a new version of the report set at ``output_dir``.
 
-    Returns one row per report: ``report, rows, location`` (the version
-    written).  Earlier versions stay; :func:`read_report` reads the newest.
+    The set is one folder holding the sales rollup and one table per
+    report; it is recorded as the newest version once every report is
+    written, so readers never see a half-refreshed set.  Returns one row per
+    report: ``report, rows, location``.  :func:`read_report` reads the newest.
     """
-    base = output_dir.rstrip("/")
     run = f"refresh-{uuid.uuid4().hex}"
-    rollup_path = versions.publish(spark, sales_rollup(sales), f"{base}/{ROLLUP}", run)
-    rollup = spark.read.parquet(rollup_path)
+    folder = versions.new_version_path(output_dir)
+    sales_rollup(sales).write.parquet(f"{folder}/{ROLLUP}")
+    rollup = spark.read.parquet(f"{folder}/{ROLLUP}")
     written = []
     for name, df in reports_from_rollup(rollup, cars).items():
-        written.append((name, versions.publish(spark, df, f"{base}/{name}", run)))
+        df.write.parquet(f"{folder}/{name}")
+        written.append((name, f"{folder}/{name}"))
+    versions.record(spark, output_dir, folder, run)
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(path).alias("location"))
@@ -93,5 +97,6 @@ def refresh_reports(spark: SparkSession, sales: DataFrame, cars: DataFrame, outp
 
 
 def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame | None:
-    """The newest refreshed version of one report."""
-    return versions.read_latest(spark, f"{output_dir.rstrip('/')}/{name}")
+    """One report from the newest refreshed report set."""
+    folder = versions.latest_path(spark, output_dir)
+    return spark.read.parquet(f"{folder}/{name}") if folder else None
