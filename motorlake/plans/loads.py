@@ -79,8 +79,11 @@ def target_schema(spark: SparkSession, warehouse: str, target: str) -> T.StructT
 
 def _schema_from_first_upload(spark: SparkSession, pending: DataFrame, lines: DataFrame,
                               target: str) -> T.StructType | None:
-    """Columns and inferred types of a new table, from its earliest pending upload."""
-    first = (pending.where(F.col("target_table") == target).orderBy("uploaded_at", "file_id")
+    """Columns and inferred types of a new table, from its earliest pending upload with data."""
+    mine = pending.where(F.col("target_table") == target)
+    with_rows = uploads.data_lines(lines.join(mine.select("file_id"), "file_id", "left_semi")) \
+        .select("file_id").distinct()
+    first = (mine.join(with_rows, "file_id").orderBy("uploaded_at", "file_id")
              .select("file_id", "column_list").first())
     if first is None or not first["column_list"]:
         return None

@@ -211,10 +211,11 @@ def test_unknown_target_created_from_first_upload(spark, scratch_dir):
     first = "h\nToyota,Camry,2021,100\nHonda,Civic,2022,150.5\n"
     second = "h\nMazda,3,2023,7\n"
     names = ["Make", "Model", "Year", "Sales_Volume"]
-    files, lines = uploads(spark, [(1, "fleet_table", names, first, 0),
-                                   (2, "fleet_table", names, second, 1)])
+    files, lines = uploads(spark, [(1, "fleet_table", names, first, 1),
+                                   (2, "fleet_table", names, second, 2),
+                                   (3, "fleet_table", names, "h\n", 0)])
     out = {r.file_id: r.status for r in loads.load_uploads(spark, files, lines, scratch_dir).collect()}
-    assert out == {1: "loaded", 2: "loaded"}
+    assert out == {1: "loaded", 2: "loaded", 3: "rejected"}
     table = wh.read(spark, scratch_dir, "fleet_table")
     assert [f.dataType.simpleString() for f in table.schema.fields] == ["string", "string", "bigint",
                                                                         "double"]
