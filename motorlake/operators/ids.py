@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorlake.session import checkpoint_dir
+
 # monotonically_increasing_id() keeps the row's position in the low 33 bits.
 _POSITION_BITS = 33
 
@@ -21,8 +23,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it to the session's checkpoint folder.
 
     The result is read back from reliable storage, so a lost executor cannot
-    force a recomputation that might order rows differently.
+    force a recomputation that might order rows differently.  The folder is
+    the session's ``spark.checkpoint.dir``.
     """
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
