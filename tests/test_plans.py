@@ -27,3 +27,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(Country), EqualTo(Country,USA)]" in text
     assert "ReadSchema: struct<Country:string,Make:string,Model:string>" in text
+
+
+@pytest.mark.parametrize("name", ["avg_price_by_country_engine", "avg_review_by_engine",
+                                  "sales_by_year_engine", "engine_share_by_country"])
+def test_joined_reports_aggregate_before_joining(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+    assert "SortMergeJoin" not in text
+    # Sales rows are reduced by a partial aggregate before any exchange.
+    physical = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_" in physical
