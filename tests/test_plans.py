@@ -37,5 +37,4 @@ def test_joined_reports_aggregate_before_joining(spark, data_dir, name):
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
     assert "SortMergeJoin" not in text
     # Sales rows are reduced by a partial aggregate before any exchange.
-    physical = df._jdf.queryExecution().executedPlan().toString()
-    assert "partial_" in physical
+    assert "partial_" in text
