@@ -116,6 +116,11 @@ def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.name_variants(read_sales(spark, tables_dir), "Country")
 
 
+def make_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Make values that differ only in case or Unicode form, with rows per table."""
+    return checks.make_variants(read_sales(spark, tables_dir), read_cars(spark, tables_dir))
+
+
 def profile_table_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and per-column type and non-NULL count of both tables."""
     return profiling.profile_tables(_project_tables(spark, tables_dir))

@@ -241,3 +241,16 @@ WITH v AS (
 SELECT variant_key, "Country", rows FROM v
 WHERE variant_key IN (SELECT variant_key FROM v GROUP BY variant_key HAVING COUNT(*) > 1)
 """
+
+MAKE_NAME_VARIANTS_SQL = """
+WITH c AS (SELECT "Make", COUNT(*) AS n FROM car_data WHERE "Make" IS NOT NULL GROUP BY "Make"),
+s AS (SELECT "Make", COUNT(*) AS n FROM consumer_data WHERE "Make" IS NOT NULL GROUP BY "Make"),
+v AS (
+  SELECT COALESCE(c."Make", s."Make") AS "Make", COALESCE(c.n, 0) AS catalogue_rows,
+         COALESCE(s.n, 0) AS sales_rows,
+         UPPER(NFC_NORMALIZE(COALESCE(c."Make", s."Make"))) AS variant_key
+  FROM c FULL OUTER JOIN s ON c."Make" = s."Make"
+)
+SELECT variant_key, "Make", catalogue_rows, sales_rows FROM v
+WHERE variant_key IN (SELECT variant_key FROM v GROUP BY variant_key HAVING COUNT(*) > 1)
+"""

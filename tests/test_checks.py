@@ -54,3 +54,16 @@ def test_fanout_law(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     total = jobs.join_fanout_by_model(spark, folder).agg(F.sum("joined_rows")).first()[0]
     assert total == jobs.sales_catalogue_join(spark, folder).count()
+
+
+def test_make_variants_join_case_and_unicode_forms(spark):
+    # Made-up makes: a composed and a decomposed accent, and a case copy.
+    composed, decomposed = "Citroën", "Citroën"
+    cars = spark.createDataFrame([(1, composed, "A", 2020, 1, "Gas"), (2, "Lada", "B", 2020, 1, "Gas")],
+                                 CAR_DATA_SCHEMA)
+    sales = spark.createDataFrame([(1, "USA", decomposed, "A", 2020, 1.0, 1),
+                                   (2, "USA", "LADA", "B", 2020, 1.0, 1),
+                                   (3, "USA", "Volvo", "C", 2020, 1.0, 1)], CONSUMER_DATA_SCHEMA)
+    got = sorted((r.Make, r.catalogue_rows, r.sales_rows)
+                 for r in checks.make_variants(sales, cars).collect())
+    assert got == sorted([(composed, 1, 0), (decomposed, 0, 1), ("LADA", 0, 1), ("Lada", 1, 0)])

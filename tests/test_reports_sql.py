@@ -28,6 +28,7 @@ CASES = [
     ("sales_by_country_model_year", sql.SALES_BY_COUNTRY_MODEL_YEAR_SQL),
     ("engine_mix_by_model", sql.ENGINE_MIX_BY_MODEL_SQL),
     ("country_name_variants", sql.COUNTRY_NAME_VARIANTS_SQL),
+    ("make_name_variants", sql.MAKE_NAME_VARIANTS_SQL),
 ]
 
 
