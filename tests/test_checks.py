@@ -58,7 +58,7 @@ def test_fanout_law(spark, data_dir):
 
 def test_make_variants_join_case_and_unicode_forms(spark):
     # Made-up makes: a composed and a decomposed accent, and a case copy.
-    composed, decomposed = "Citroën", "Citroën"
+    composed, decomposed = "Citro\u00ebn", "Citroe\u0308n"
     cars = spark.createDataFrame([(1, composed, "A", 2020, 1, "Gas"), (2, "Lada", "B", 2020, 1, "Gas")],
                                  CAR_DATA_SCHEMA)
     sales = spark.createDataFrame([(1, "USA", decomposed, "A", 2020, 1.0, 1),
