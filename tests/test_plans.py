@@ -38,3 +38,13 @@ def test_joined_reports_aggregate_before_joining(spark, data_dir, name):
     assert "SortMergeJoin" not in text
     # Sales rows are reduced by a partial aggregate before any exchange.
     assert "partial_" in text
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_single_partition_exchange_over_table_rows(spark, data_dir, name):
+    lines = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            # Only the final merge of a global aggregate: one partial row per task.
+            child = lines[i + 1]
+            assert "Aggregate" in child and "partial_" in child, child

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -114,3 +116,22 @@ def test_salted_and_broadcast_pair_joins_agree_on_sample_tables(spark, data_dir)
 
     salted = pair_sales_with_catalogue(s, c, broadcast_rows=0, hot_rows=1000)
     assert digest(salted) == digest(pair_sales_with_catalogue(s, c))
+
+
+@pytest.mark.parametrize("layout", ["one", "many"])
+def test_partitioning_changes_no_report(spark, data_dir, layout):
+    from motorlake.sources.tables import read_cars, read_sales
+    folder = f"{data_dir}/odd"
+    s, c = read_sales(spark, folder), read_cars(spark, folder)
+    shuffled = s.coalesce(1) if layout == "one" else s.repartition(13, "Id")
+    def pairs_per_type(sales, cars):
+        return reports.sales_catalogue_join(sales, cars).groupBy("Engine_Type").count()
+
+    two_table = [reports.avg_price_by_country_engine, reports.avg_review_by_engine,
+                 reports.sales_by_year_engine, reports.sales_year_engine_series,
+                 reports.engine_share_by_country, reports.engine_mix_by_model, pairs_per_type]
+    one_table = [reports.sales_by_country_model, reports.top_country_per_model,
+                 reports.country_rank_per_model, reports.models_sold_in_not_in]
+    for fn in two_table + [lambda sales, _cars, f=f: f(sales) for f in one_table]:
+        base = normalize([tuple(r) for r in fn(s, c).collect()], 6)
+        assert normalize([tuple(r) for r in fn(shuffled, c).collect()], 6) == base
