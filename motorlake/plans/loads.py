@@ -154,7 +154,8 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
     # Plan every target, record the plans, append, then record every outcome at once:
     # a run's outcomes are either all written or none are.
     run_id = str(uuid.uuid4())
-    plans = [_plan_target(spark, warehouse, t, schemas[t], screened, parsed, log, run_id)
+    plans = [_plan_target(spark, warehouse, t, schemas[t], screened, parsed, log, run_id,
+                          supplies_ids=t in keyed)
              for t in sorted(targets)]
     starts = [p["start"] for p in plans if p["start"] is not None]
     if starts:
@@ -204,7 +205,8 @@ def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
 
 
 def _plan_target(spark: SparkSession, warehouse: str, target: str, schema: T.StructType | None,
-                 screened: DataFrame, parsed: DataFrame, log: DataFrame, run_id: str) -> dict:
+                 screened: DataFrame, parsed: DataFrame, log: DataFrame, run_id: str,
+                 supplies_ids: bool = False) -> dict:
     """Stage the rows of one target's accepted files and decide whether to append them."""
     mine = screened.where(F.col("target_table") == target)
     plan = {"target": target, "schema": schema, "mine": mine, "run_id": run_id, "start": None,
@@ -224,7 +226,7 @@ def _plan_target(spark: SparkSession, warehouse: str, target: str, schema: T.Str
     else:
         rows_before, base = before, None
         if has_id:
-            supplied_max = rows.where("_supplied").agg(F.max(ID)).first()[0]
+            supplied_max = rows.where("_supplied").agg(F.max(ID)).first()[0] if supplies_ids else 0
             base = max(wh.max_id(spark, warehouse, target), supplied_max or 0)
     order = [F.col("uploaded_at"), F.col("file_id"), F.col("line_no")]
     if has_id:
