@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import mixing, near_duplicates, personal_data, pieces, repetition, url_rules
+from motorlake.llm import archives, main_text, mixing, near_duplicates, personal_data, pieces, repetition, url_rules
 from motorlake.operators.ids import materialize
+from motorlake.session import scratch_path
 from motorlake.sources.tables import read_table
 
 #: Hosts and paths that may or may not be crawled.
@@ -63,3 +64,24 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = pieces.decode_ids(encoded, model)
     same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("decodes"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's record after all pages went into WARC files and were read back."""
+    path = scratch_path(spark, "archives")
+    archives.write_archives(read_table(spark, tables_dir, "pages"), path)
+    records = archives.read_archives(spark, path)
+    rows = materialize(records.select(
+        "page_id", "record_type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"),
+        F.coalesce(archives.payload_digest("payload"), "payload_digest").alias("payload_digest")))
+    # A revisit has the size of the payload it shares.
+    sizes = rows.where("payload_bytes is not null").groupBy("payload_digest").agg(F.max("payload_bytes").alias("stored_bytes"))
+    revisits = rows.where("record_type = 'revisit'").join(sizes, "payload_digest", "left").withColumn("payload_bytes", F.col("stored_bytes"))
+    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return rows.where("record_type <> 'revisit'").select(*names).unionByName(revisits.select(*names))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page and its length."""
+    texts = main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
