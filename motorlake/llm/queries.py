@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import archives, main_text, mixing, near_duplicates, personal_data, pieces, repetition, url_rules
+from motorlake.llm import archives, embeddings, main_text, mixing, near_duplicates, personal_data, pieces, repetition, url_rules
 from motorlake.operators.ids import materialize
 from motorlake.session import scratch_path
 from motorlake.sources.tables import read_table
@@ -85,3 +85,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page and its length."""
     texts = main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of each embedding and its number of links."""
+    return embeddings.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
