@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.llm import archives, embeddings, main_text, mixing, near_duplicates, personal_data, pieces, repetition, url_rules
+from motorlake.llm import training_order as training_order_shards
 from motorlake.operators.ids import materialize
 from motorlake.session import scratch_path
 from motorlake.sources.tables import read_table
@@ -90,3 +91,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of each embedding and its number of links."""
     return embeddings.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token sequences, read back from shards in training order."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = scratch_path(spark, "training-order")
+    sequences = training_order_shards.pack_sequences(read_table(spark, tables_dir, "documents"), ranks)
+    training_order_shards.write_training_order(sequences, path)
+    return training_order_shards.read_training_order(spark, path)
