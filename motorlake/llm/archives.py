@@ -9,6 +9,7 @@ reads the files, so they may lie in any storage it knows.
 
 from __future__ import annotations
 
+import gzip
 import uuid
 from collections.abc import Iterator
 
@@ -86,12 +87,13 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0, chunk_by
         line("Content-Length", F.length("body")), F.lit(END))))
     # Two line ends close a record, and Spark's text writer puts them after each.
     (rows.select(F.concat(fields.cast("binary"), "body").cast("string").alias("value"))
-     .write.option("lineSep", END + END).option("maxRecordsPerFile", records_per_file).text(path))
+     .write.option("lineSep", END + END).option("maxRecordsPerFile", records_per_file)
+     .option("compression", "gzip").text(path))
 
 
-def _records(content: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
+def _records(whole: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
     """Fields (names in lower case) and block of each record of a WARC file."""
-    at, whole = 0, content.obj if isinstance(content.obj, bytes) else bytes(content)
+    at = 0
     while (at := whole.find(b"WARC/", at)) >= 0:
         body = whole.index(b"\r\n\r\n", at) + 4
         fields = dict(x.split(": ", 1) for x in whole[at:body - 4].decode().split(END)[1:])
@@ -132,7 +134,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for content in batch.column("content"):
-            for fields, block in _records(memoryview(content.as_py())):
+            data = content.as_py()
+            for fields, block in _records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                 get, part = fields.get, fields.get("warc-segment-number")
                 kind = fields["warc-type"]
                 # A record in one piece is unpacked here; segments wait for the others.
