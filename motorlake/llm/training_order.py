@@ -115,7 +115,8 @@ def write_training_order(sequences: DataFrame, path: str, key: int = 1, per_shar
             slots = permuted(batch.column("index").to_numpy(), total, key)
             yield pa.RecordBatch.from_arrays([pa.array(slots // per_shard), pa.array(slots), batch.column("value")], ["shard", "slot", "value"])
 
-    indexed = sequences.join(starts, "part").select((F.col("start") + F.col("at")).alias("index"), F.col("ids").alias("value"))
+    # Partitions are few whatever the data, as each is a task's worth of input.
+    indexed = sequences.join(F.broadcast(starts), "part").select((F.col("start") + F.col("at")).alias("index"), F.col("ids").alias("value"))
     placed = indexed.mapInArrow(place, "shard long, slot long, value binary")
     (placed.repartitionByRange("shard").withColumn("value", F.col("value").cast("string"))
      .sortWithinPartitions("shard", "slot").select("shard", "value")
