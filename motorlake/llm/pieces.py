@@ -338,7 +338,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = PieceTables(shared.value)
         for batch in batches:
-            for part in slices(pc.replace_substring(batch.column("text"), SPACE, " "), 2 * SLICE_BYTES):
+            for part in slices(pc.replace_substring(batch.column("text"), SPACE, " "), SLICE_BYTES // 2):
                 ids, sizes = _encode_slice(part, tables)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
                 rows = batch.slice(part.first, len(part))
