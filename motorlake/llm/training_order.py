@@ -137,5 +137,6 @@ def read_training_order(spark: SparkSession, path: str, length: int = 1024, per_
                     yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(np.full(len(some), shard.as_py())), lists],
                                                      ["slot", "shard", "token_ids"])
 
-    files = spark.read.format("binaryFile").load(path).select(F.col("shard").cast("long").alias("shard"), "content")
+    shard = F.regexp_extract("path", r"/shard=([0-9]+)/", 1).cast("long").alias("shard")
+    files = spark.read.format("binaryFile").load(path).select(shard, "content")
     return files.mapInArrow(run, "slot long, shard long, token_ids array<int>")
