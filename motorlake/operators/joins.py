@@ -10,96 +10,47 @@ Two ways keep that join cheap at scale:
   per key before joining (eager aggregation) and multiply by the other side's
   row counts, so the fan-out never materializes and a hot key is reduced by
   the map-side partial aggregate before any shuffle;
-* the full pair join broadcasts the catalogue only after checking its size,
-  and otherwise salts hot sales keys so no single task receives a hot key.
+* the full pair join salts hot sales keys, so no single task receives one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MATCH_KEYS = ["Make", "Model"]
 
-# Largest side broadcast to every executor without a shuffle: both bounds hold.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
-# A key holding more rows than this is split over several join tasks.
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-# Upper bound on the number of hot keys that get salted; lighter keys beyond
-# it are joined unsalted, which is still exact.
-MAX_SALTED_KEYS = 10_000
-
-
 def with_match_keys(df: DataFrame) -> DataFrame:
     """Rows whose match keys are both present; NULL keys can never match."""
     return df.where(F.col("Make").isNotNull() & F.col("Model").isNotNull())
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    """Approximate in-memory size of a row: text and binary by length, 8 bytes otherwise."""
-    parts = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(c), F.lit(0)) + 8)
-        else:
-            parts.append(F.lit(8))
-    total = F.lit(16)
-    for p in parts:
-        total = total + p
-    return total
-
+def hot_keys(df: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """Keys of ``df`` that hold more than one task's share of its rows, and their salt counts.
 
-def fits_broadcast(df: DataFrame, max_rows: int,
-                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows of at most ``max_bytes`` in total.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded
-    whatever the size of ``df``.
+    A share is all rows divided by ``tasks``, so fewer than ``tasks`` keys can
+    be hot and the result can always be broadcast.  ``_salts`` is the number of
+    shares a key is spread over.
     """
-    probe = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("bytes")
-    ).first()
-    return probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
-
-
-def checked_broadcast(df: DataFrame, max_rows: int,
-                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``df`` with a broadcast hint if it is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
-
-
-def hot_keys(df: DataFrame, keys: list[str], hot_rows: int,
-             max_keys: int = MAX_SALTED_KEYS) -> DataFrame:
-    """Keys of ``df`` with more than ``hot_rows`` rows and their salt counts.
-
-    The result holds at most ``max_keys`` rows (the heaviest keys), so it can
-    always be broadcast; ``salts`` is the number of tasks a key is spread over.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        counts.where(F.col("_rows") > hot_rows)
-        # A total order: a recomputation picks the same keys for both join sides.
-        .orderBy(F.desc("_rows"), *[F.asc(k) for k in keys])
-        .limit(max_keys)
-        .select(*keys, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts"))
-    )
+    share = df.agg(F.greatest(F.count(F.lit(1)) / F.lit(tasks), F.lit(1.0))).scalar()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_share", share)
+    return counts.where(F.col("_rows") > F.col("_share")).select(
+        *keys, F.ceil(F.col("_rows") / F.col("_share")).cast("int").alias("_salts"))
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, keys: list[str], salt_by: Column,
-                   hot_rows: int = DEFAULT_HOT_KEY_ROWS,
-                   max_keys: int = MAX_SALTED_KEYS) -> DataFrame:
+                   tasks: int | None = None) -> DataFrame:
     """Inner equi-join that splits hot keys of ``big`` over several tasks.
 
     Each row of a hot key on the big side gets a salt in ``[0, salts)``
     derived deterministically from ``salt_by`` (so a re-run task computes the
     same salt), and the small side's rows of that key are copied once per
     salt.  Other keys use salt 0 and are not copied, so every pair is produced
-    exactly once.  ``keys`` must be non-NULL on both sides.
+    exactly once.  ``keys`` must be non-NULL on both sides.  ``tasks`` is the number of
+    tasks to spread the rows over, by default the session's shuffle partitions.
     """
-    hot = F.broadcast(hot_keys(big, keys, hot_rows, max_keys))
+    tasks = tasks or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(hot_keys(big, keys, tasks))
     big_salted = (
         big.join(hot, keys, "left")
         .withColumn(
@@ -126,8 +77,7 @@ def skew_safe_join(big: DataFrame, small: DataFrame, keys: list[str], salt_by: C
 
 
 def pair_sales_with_catalogue(sales: DataFrame, cars: DataFrame,
-                              broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                              hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                              tasks: int | None = None) -> DataFrame:
     """Every (sales row, catalogue row) pair with equal Make and Model.
 
     Output columns: ``sales_id, car_id, Country, Make, Model, sales_year,
@@ -141,22 +91,17 @@ def pair_sales_with_catalogue(sales: DataFrame, cars: DataFrame,
         F.col("Id").alias("car_id"), "Make", "Model",
         F.col("Year").alias("car_year"), "Price", "Engine_Type",
     )
-    if fits_broadcast(c, broadcast_rows):
-        joined = s.join(F.broadcast(c), MATCH_KEYS, "inner")
-    else:
-        joined = skew_safe_join(s, c, MATCH_KEYS, F.col("sales_id"), hot_rows)
+    joined = skew_safe_join(s, c, MATCH_KEYS, F.col("sales_id"), tasks)
     return joined.select(
         "sales_id", "car_id", "Country", "Make", "Model", "sales_year",
         "Review_Score", "Sales_Volume", "car_year", "Price", "Engine_Type",
     )
 
 
-def eager_join(sales_agg: DataFrame, cars_agg: DataFrame,
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def eager_join(sales_agg: DataFrame, cars_agg: DataFrame) -> DataFrame:
     """Join per-key sales aggregates to per-key catalogue aggregates.
 
     Both inputs are already reduced to at most one row per key and grouping
-    value, so the join is small; the catalogue side is broadcast when proven
-    small, otherwise both sides are shuffled on the match keys.
+    value; adaptive execution picks the join from their measured sizes.
     """
-    return sales_agg.join(checked_broadcast(cars_agg, broadcast_rows), MATCH_KEYS, "inner")
+    return sales_agg.join(cars_agg, MATCH_KEYS, "inner")

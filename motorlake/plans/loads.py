@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from motorlake.functions import csv_fields as C
 from motorlake.operators.checks import key_violations
-from motorlake.operators.ids import assign_consecutive_ids
+from motorlake.operators.ids import assign_consecutive_ids, materialize
 from motorlake.plans.reports import sales_year_engine_series
 from motorlake.schemas import CAR_DATA, CONSUMER_DATA, ID, data_columns
 from motorlake.session import checkpoint_dir
@@ -121,6 +121,20 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
     types (BIGINT, DOUBLE or STRING) of its earliest upload.
     """
     checkpoint_dir(spark)
+    # A run that was stopped is finished first, with just the files it had planned.
+    log = _read_log(spark, warehouse)
+    done = log.where(F.col("entry") == "file").select("run_id").distinct()
+    planned = log.where(F.col("entry") == "planned").join(done, "run_id", "left_anti").select("file_id")
+    unfinished = files.join(planned.distinct(), "file_id", "left_semi")
+    if not unfinished.isEmpty():
+        _load_pending(spark, unfinished, lines, warehouse)
+    _load_pending(spark, files, lines, warehouse)
+    outcomes = _read_log(spark, warehouse).where(F.col("entry") == "file")
+    return files.select("file_id").join(outcomes, "file_id").select(*OUTCOME_COLUMNS)
+
+
+def _load_pending(spark: SparkSession, files: DataFrame, lines: DataFrame, warehouse: str) -> None:
+    """Load those of ``files`` that have no outcome yet."""
     log = _read_log(spark, warehouse)
     finished = log.where(F.col("entry") == "file").select("file_id")
     pending = files.join(finished, "file_id", "left_anti").select(
@@ -159,7 +173,12 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
              for t in sorted(targets)]
     starts = [p["start"] for p in plans if p["start"] is not None]
     if starts:
-        _write_log(spark, warehouse, starts)
+        empty = {f.name: F.lit(None).cast(f.dataType) for f in LOG_SCHEMA.fields}
+        runs = spark.createDataFrame([(s[0], s[2]) for s in starts], "run_id string, target_table string")
+        files_planned = screened.join(runs, "target_table").select(
+            *(F.lit("planned").alias(n) if n == "entry" else F.col(n) if n in ("run_id", "target_table", "file_id") else c.alias(n)
+              for n, c in empty.items()))
+        _write_log(spark, warehouse, spark.createDataFrame(starts, LOG_SCHEMA).unionByName(files_planned))
     for p in plans:
         if p["append"]:
             wh.append(p["staged"].select(*p["schema"].names), warehouse, p["target"])
@@ -167,9 +186,6 @@ def load_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, wareho
         _log_outcomes(spark, warehouse, reduce(DataFrame.unionByName,
                                                [_outcome_entries(p) for p in plans]))
 
-    outcomes = _read_log(spark, warehouse).where(F.col("entry") == "file")
-    return files.select("file_id").join(outcomes, "file_id").select(*OUTCOME_COLUMNS)
-
 
 def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
                             screened: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -177,8 +193,8 @@ def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
 
     A file that lists ``Id`` in its column list supplies its own keys.  It
     is rejected when one of them is NULL, repeats within the file, already
-    exists in the table, or was supplied by an earlier file of the batch
-    (arrival order: ``uploaded_at``, then ``file_id``).
+    exists in the table, or was supplied by an earlier file of the batch that
+    is not rejected itself (arrival order: ``uploaded_at``, then ``file_id``).
     """
     supplying = screened.where(
         (F.col("target_table") == target) & ~F.col("rejected")
@@ -189,11 +205,9 @@ def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
         .join(supplying, "file_id")
     existing = wh.read(spark, warehouse, target)
     null_ids = ids.where(F.col(ID).isNull()).select("file_id")
-    first = ids.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.min("_order").alias("_first"))
-    later = ids.join(first, ID).where(F.col("_order") != F.col("_first")).select("file_id")
     repeated = ids.where(F.col(ID).isNotNull()).groupBy("file_id", ID).count() \
         .where(F.col("count") > 1).select("file_id")
-    bad = null_ids.unionByName(later).unionByName(repeated)
+    bad = null_ids.unionByName(repeated)
     if existing is not None:
         lo, hi = ids.agg(F.min(ID), F.max(ID)).first()
         if lo is not None:
@@ -201,7 +215,17 @@ def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
             # filter lets Parquet statistics skip the rest of the table.
             in_range = existing.select(ID).where(F.col(ID).between(lo, hi))
             bad = bad.unionByName(ids.join(in_range, ID, "left_semi").select("file_id"))
-    return bad.distinct()
+    # The earliest file that is left owns all its Ids, so every turn decides at least one.
+    bad = materialize(bad.distinct())
+    left = materialize(ids.join(bad, "file_id", "left_anti").select("file_id", ID, "_order"))
+    while not left.isEmpty():
+        first = left.groupBy(ID).agg(F.min("_order").alias("_first"))
+        waiting = left.join(first, ID).where(F.col("_order") != F.col("_first")).select("file_id").distinct()
+        loaded = left.join(waiting, "file_id", "left_anti")
+        clashing = left.join(waiting, "file_id", "left_semi").join(loaded.select(ID), ID, "left_semi").select("file_id").distinct()
+        bad = materialize(bad.unionByName(clashing))
+        left = materialize(left.join(waiting, "file_id", "left_semi").join(clashing, "file_id", "left_anti"))
+    return bad
 
 
 def _plan_target(spark: SparkSession, warehouse: str, target: str, schema: T.StructType | None,
@@ -307,7 +331,7 @@ def load_upload(spark: SparkSession, file: DataFrame, lines: DataFrame, warehous
         problems = uploads.line_problems(
             file, lines, {info["target_table"]: schema} if schema else {}
         ).where(F.col("problem").isin(uploads.REJECTING))
-        found = sorted({r["problem"] for r in problems.limit(100).collect()}) or [
+        found = sorted(r["problem"] for r in problems.select("problem").distinct().collect()) or [
             "Id values that are NULL, repeated or already used"]
         raise UploadRejected(f"upload '{info['file_name']}' was not loaded: {', '.join(found)}")
     table = wh.read(spark, warehouse, info["target_table"])

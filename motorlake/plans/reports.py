@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.operators.joins import (
-    DEFAULT_BROADCAST_ROWS,
     MATCH_KEYS,
     eager_join,
     pair_sales_with_catalogue,
@@ -93,10 +92,9 @@ def models_sold_in_not_in(sales: DataFrame, sold_in: str = "USA",
     return sold.join(absent_from, MATCH_KEYS, "left_anti").select("Model", "Make")
 
 
-def sales_catalogue_join(sales: DataFrame, cars: DataFrame,
-                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sales_catalogue_join(sales: DataFrame, cars: DataFrame) -> DataFrame:
     """Every pairing of a sales row with a catalogue row of the same make and model."""
-    return pair_sales_with_catalogue(sales, cars, broadcast_rows=broadcast_rows)
+    return pair_sales_with_catalogue(sales, cars)
 
 
 def _catalogue_per_engine(cars: DataFrame) -> DataFrame:
@@ -108,8 +106,7 @@ def _catalogue_per_engine(cars: DataFrame) -> DataFrame:
     )
 
 
-def avg_price_by_country_engine(sales: DataFrame, cars: DataFrame,
-                                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def avg_price_by_country_engine(sales: DataFrame, cars: DataFrame) -> DataFrame:
     """Mean catalogue price per sales Country and Engine_Type over the joined pairs.
 
     Each pair counts once (not weighted by volume).  A sales group of m rows
@@ -119,13 +116,12 @@ def avg_price_by_country_engine(sales: DataFrame, cars: DataFrame,
     per_country = with_match_keys(sales).groupBy("Make", "Model", "Country").agg(
         F.count(F.lit(1)).alias("m")
     )
-    return avg_price_from_counts(per_country, cars, broadcast_rows)
+    return avg_price_from_counts(per_country, cars)
 
 
-def avg_price_from_counts(per_country: DataFrame, cars: DataFrame,
-                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def avg_price_from_counts(per_country: DataFrame, cars: DataFrame) -> DataFrame:
     """:func:`avg_price_by_country_engine` from sales row counts ``m`` per (Make, Model, Country)."""
-    joined = eager_join(per_country, _catalogue_per_engine(cars), broadcast_rows)
+    joined = eager_join(per_country, _catalogue_per_engine(cars))
     m = F.col("m").cast("decimal(38,0)")
     return joined.groupBy("Country", "Engine_Type").agg(
         F.try_divide(
@@ -135,20 +131,18 @@ def avg_price_from_counts(per_country: DataFrame, cars: DataFrame,
     )
 
 
-def avg_review_by_engine(sales: DataFrame, cars: DataFrame,
-                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def avg_review_by_engine(sales: DataFrame, cars: DataFrame) -> DataFrame:
     """Mean review score per Engine_Type over the joined pairs, each pair once."""
     per_model = with_match_keys(sales).groupBy("Make", "Model").agg(
         F.sum("Review_Score").alias("score_sum"),
         F.count("Review_Score").alias("score_n"),
     )
-    return avg_review_from_sums(per_model, cars, broadcast_rows)
+    return avg_review_from_sums(per_model, cars)
 
 
-def avg_review_from_sums(per_model: DataFrame, cars: DataFrame,
-                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def avg_review_from_sums(per_model: DataFrame, cars: DataFrame) -> DataFrame:
     """:func:`avg_review_by_engine` from ``score_sum``, ``score_n`` per (Make, Model)."""
-    joined = eager_join(per_model, _catalogue_per_engine(cars), broadcast_rows)
+    joined = eager_join(per_model, _catalogue_per_engine(cars))
     return joined.groupBy("Engine_Type").agg(
         F.try_divide(
             F.sum(F.col("score_sum") * F.col("n")),
@@ -157,30 +151,28 @@ def avg_review_from_sums(per_model: DataFrame, cars: DataFrame,
     )
 
 
-def _unordered_year_engine(sales: DataFrame, cars: DataFrame, broadcast_rows: int) -> DataFrame:
+def _unordered_year_engine(sales: DataFrame, cars: DataFrame) -> DataFrame:
     per_year = with_match_keys(sales).groupBy("Make", "Model", "Year").agg(
         F.sum(F.col("Sales_Volume").cast("bigint")).alias("volume")
     )
-    return year_engine_from_volumes(per_year, cars, broadcast_rows)
+    return year_engine_from_volumes(per_year, cars)
 
 
-def year_engine_from_volumes(per_year: DataFrame, cars: DataFrame,
-                             broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def year_engine_from_volumes(per_year: DataFrame, cars: DataFrame) -> DataFrame:
     """Unordered yearly totals per engine type from ``volume`` per (Make, Model, Year)."""
-    joined = eager_join(per_year, _catalogue_per_engine(cars), broadcast_rows)
+    joined = eager_join(per_year, _catalogue_per_engine(cars))
     return joined.groupBy("Year", "Engine_Type").agg(
         F.sum(F.col("volume") * F.col("n")).cast("bigint").alias("total")
     )
 
 
-def sales_by_year_engine(sales: DataFrame, cars: DataFrame,
-                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sales_by_year_engine(sales: DataFrame, cars: DataFrame) -> DataFrame:
     """Cars sold per sales Year and Engine_Type over the joined pairs, by Year (NULL last).
 
     A sale matching k catalogue rows of an engine type adds its volume k
     times; ``total`` is NULL when every volume of the group is NULL.
     """
-    return _unordered_year_engine(sales, cars, broadcast_rows).orderBy(
+    return _unordered_year_engine(sales, cars).orderBy(
         F.asc_nulls_last("Year"), F.asc_nulls_last("Engine_Type")
     )
 
@@ -199,14 +191,12 @@ def series_from_yearly(yearly: DataFrame, engine_types: tuple[str, ...] = ("Elec
     return yearly.groupBy("Year").agg(*cells).orderBy(F.asc_nulls_last("Year"))
 
 
-def sales_year_engine_series(sales: DataFrame, cars: DataFrame,
-                             broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sales_year_engine_series(sales: DataFrame, cars: DataFrame) -> DataFrame:
     """The chart series: one row per sales Year with Electric and Thermal totals."""
-    return series_from_yearly(_unordered_year_engine(sales, cars, broadcast_rows))
+    return series_from_yearly(_unordered_year_engine(sales, cars))
 
 
-def engine_share_by_country(sales: DataFrame, cars: DataFrame,
-                            broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def engine_share_by_country(sales: DataFrame, cars: DataFrame) -> DataFrame:
     """Each engine type's joined volume per sales country and its share of the country's volume.
 
     ``total`` sums volumes over the joined pairs (fan-out kept, as in
@@ -217,7 +207,7 @@ def engine_share_by_country(sales: DataFrame, cars: DataFrame,
     per_country = with_match_keys(sales).groupBy("Make", "Model", "Country").agg(
         F.sum(F.col("Sales_Volume").cast("bigint")).alias("volume")
     )
-    joined = eager_join(per_country, _catalogue_per_engine(cars), broadcast_rows)
+    joined = eager_join(per_country, _catalogue_per_engine(cars))
     totals = joined.groupBy("Country", "Engine_Type").agg(
         F.sum(F.col("volume") * F.col("n")).cast("bigint").alias("total")
     )
@@ -229,8 +219,7 @@ def engine_share_by_country(sales: DataFrame, cars: DataFrame,
     )
 
 
-def engine_mix_by_model(sales: DataFrame, cars: DataFrame,
-                        broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def engine_mix_by_model(sales: DataFrame, cars: DataFrame) -> DataFrame:
     """Per (Make, Model) and Engine_Type: catalogue rows, joined volume and share of the model.
 
     Only models present in both tables appear.  ``joined_volume`` counts a
@@ -241,7 +230,7 @@ def engine_mix_by_model(sales: DataFrame, cars: DataFrame,
     per_model = with_match_keys(sales).groupBy("Make", "Model").agg(
         F.sum(F.col("Sales_Volume").cast("bigint")).alias("volume")
     )
-    joined = eager_join(per_model, _catalogue_per_engine(cars), broadcast_rows)
+    joined = eager_join(per_model, _catalogue_per_engine(cars))
     model_total = F.sum("joined_volume").over(Window.partitionBy("Make", "Model"))
     return joined.select(
         "Make", "Model", "Engine_Type", F.col("n").alias("catalogue_rows"),

@@ -40,9 +40,7 @@ def build_session(app_name: str = "motorlake", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises ``RuntimeError`` when the session names none: set
-    ``spark.checkpoint.dir`` (or call ``SparkContext.setCheckpointDir``) to a
-    folder every executor can reach.
+    A session that names none gets one below its warehouse folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
@@ -51,10 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir() or found
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that stage data"
-        )
+        # The warehouse is the other folder that all executors share.
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+        found = spark.sparkContext.getCheckpointDir()
     return found.rstrip("/")
 
 

@@ -108,7 +108,8 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file read with its own header and inferred column types.
 
     Names come from the header with spaces replaced by underscores; values
-    follow the missing-value and number rules of the loads.
+    follow the missing-value and number rules of the loads.  Raises ``ValueError``
+    for rows with surplus fields and integers beyond 64 bits.
     """
     names, decided = inferred_types(spark, path)
     row = decided.first()
@@ -121,4 +122,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         else:
             schema.append(T.StructField(n, T.StringType()))
     typed = checked_rows(read_csv_fields(spark, path, names), names, T.StructType(schema))
+    lost = typed.agg(F.count(F.when(F.col("too_many"), 1)), F.count(F.when(F.col("not_number"), 1))).first()
+    if any(lost):
+        raise ValueError(f"'{path}' has {lost[0]} rows with too many fields and {lost[1]} with numbers out of range")
     return typed.select(*names)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from motorlake.operators.ids import assign_consecutive_ids
-from motorlake.operators.joins import checked_broadcast, with_match_keys, DEFAULT_BROADCAST_ROWS
+from motorlake.operators.joins import with_match_keys
 from motorlake.schemas import CONSUMER_DATA, CONSUMER_DATA_SCHEMA, SALES_FIELDS
 from motorlake.sources import csv_files, journal, versions
 from motorlake.sources import warehouse as wh
@@ -57,8 +57,7 @@ def country_model_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def year_engine_totals(sales: DataFrame, cars: DataFrame,
-                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def year_engine_totals(sales: DataFrame, cars: DataFrame) -> DataFrame:
     """Running volume per sales Year and Engine_Type against a fixed catalogue.
 
     The catalogue is reduced to one row per (Make, Model, Engine_Type) with
@@ -68,19 +67,22 @@ def year_engine_totals(sales: DataFrame, cars: DataFrame,
     per_engine = with_match_keys(cars).groupBy("Make", "Model", "Engine_Type").agg(
         F.count(F.lit(1)).alias("n")
     )
-    joined = with_match_keys(sales).join(checked_broadcast(per_engine, broadcast_rows),
+    joined = with_match_keys(sales).join(per_engine,
                                          ["Make", "Model"])
     return joined.groupBy("Year", "Engine_Type").agg(
         F.sum(F.col("Sales_Volume").cast("bigint") * F.col("n")).alias("total")
     )
 
 
-def _publish_totals(output_dir: str):
+def _publish_totals(output_dir: str, checkpoint_location: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        token = f"trigger-{batch_id}"
-        # A trigger replayed after a stop finds its version already recorded.
-        if not versions.has_token(spark, output_dir, token):
+        # Trigger numbers start anew with each checkpoint.
+        token = f"{checkpoint_location}:{batch_id}"
+        if versions.has_token(spark, output_dir, token):
+            # Replayed after a stop: the version is there, but Spark still needs the state this trigger computes.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
             versions.publish(spark, batch, output_dir, token)
     return write
 
@@ -96,7 +98,7 @@ def start_totals(totals: DataFrame, output_dir: str, checkpoint_location: str,
     writer = (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(_publish_totals(output_dir))
+        .foreachBatch(_publish_totals(output_dir, checkpoint_location))
     )
     if name:
         writer = writer.queryName(name)
@@ -155,11 +157,11 @@ def arriving_files(spark: SparkSession, upload_dir: str,
     )
 
 
-def _ingest_batch(warehouse: str, query_name: str):
+def _ingest_batch(warehouse: str, source: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        token = f"{query_name}:{batch_id}"
-        if journal.is_done(spark, warehouse, token):
+        token = f"{source}:{batch_id}"
+        if journal.is_done(spark, warehouse, token + ":rejected"):  # the last write of a batch
             return
         # One row per file of this trigger, bounded by maxFilesPerTrigger.
         paths = [r["path"] for r in batch.collect()]
@@ -206,7 +208,7 @@ def start_csv_ingest(spark: SparkSession, upload_dir: str, warehouse: str,
     stream = arriving_files(spark, upload_dir, max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint_location)
-        .foreachBatch(_ingest_batch(warehouse, query_name))
+        .foreachBatch(_ingest_batch(warehouse, f"{query_name}:{checkpoint_location}"))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

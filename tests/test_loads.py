@@ -149,9 +149,31 @@ def test_rerun_after_stop_between_append_and_outcomes(spark, scratch_dir):
     finally:
         loads._log_outcomes = original
     assert wh.row_count(spark, scratch_dir, CAR_DATA) == 6
-    out = loads.load_uploads(spark, files, lines, scratch_dir).first()
-    assert tuple(out) == (1, CAR_DATA, "loaded", 6, 1, 6)
-    assert wh.row_count(spark, scratch_dir, CAR_DATA) == 6
+    # Another upload arrives before the rerun.
+    files, lines = uploads(spark, [(1, CAR_DATA, CATALOGUE, CATALOGUE_TEXT, 0), (2, CAR_DATA, CATALOGUE, CATALOGUE_TEXT, 1)])
+    out = loads.load_uploads(spark, files, lines, scratch_dir).orderBy("file_id").collect()
+    assert [tuple(r) for r in out] == [(1, CAR_DATA, "loaded", 6, 1, 6), (2, CAR_DATA, "loaded", 6, 7, 12)]
+    assert wh.row_count(spark, scratch_dir, CAR_DATA) == 12
+
+
+def test_ids_of_a_rejected_file_stay_free(spark, scratch_dir):
+    names = ["Id", *CATALOGUE]
+    text = lambda *ids: "h\n" + "".join(f"{i},A,B,2020,1,Gas\n" for i in ids)
+    files, lines = uploads(spark, [(1, CAR_DATA, names, text(1, 2), 0), (2, CAR_DATA, names, text(2, 3), 1),
+                                   (3, CAR_DATA, names, text(3), 2), (4, CAR_DATA, names, text(4, 4), 3), (5, CAR_DATA, names, text(4), 4)])
+    out = {r.file_id: r.status for r in loads.load_uploads(spark, files, lines, scratch_dir).collect()}
+    assert out == {1: "loaded", 2: "rejected", 3: "loaded", 4: "rejected", 5: "loaded"}
+
+
+def test_end_to_end_run_on_clean_uploads(spark, scratch_dir):
+    # Made-up uploads without errors.
+    files, lines = uploads(spark, [(1, CAR_DATA, CATALOGUE, "h\nA,X,2020,1,Electric\nB,Y,2020,1,Thermal\n", 0),
+                                   (2, CONSUMER_DATA, SALES, "h\nUSA,A,X,2021,4.0,10\nUSA,B,Y,2021,4.0,5\n", 1)])
+    again = files.withColumn("file_id", F.col("file_id") + 2), lines.withColumn("file_id", F.col("file_id") + 2).unionByName(lines)
+    run = lambda files, lines, first: [tuple(r) for r in loads.load_and_chart(
+        spark, files.where(F.col("file_id") == first), files.where(F.col("file_id") == first + 1), lines, scratch_dir).collect()]
+    assert run(files, lines, 1) == [(2021, 10, 5)]
+    assert run(*again, 3) == [(2021, 40, 20)]  # both tables hold every row twice
 
 
 def test_row_problems_per_line(spark):

@@ -72,7 +72,7 @@ def test_joined_reports_equal_brute_force(spark, cars, sales):
 @given(st.lists(CAR, max_size=6), st.lists(SALE, max_size=30))
 def test_salted_pair_join_equals_brute_force(spark, cars, sales):
     s, c = frames(spark, cars, sales)
-    salted = pair_sales_with_catalogue(s, c, broadcast_rows=0, hot_rows=2)
+    salted = pair_sales_with_catalogue(s, c, tasks=10)
     got = sorted((r.sales_id, r.car_id) for r in salted.collect())
     expected = sorted((si + 1, ci + 1) for si, sv in enumerate(sales) for ci, cv in enumerate(cars)
                       if sv[1] is not None and sv[2] is not None and (sv[1], sv[2]) == (cv[0], cv[1]))
@@ -99,12 +99,12 @@ def test_hot_key_holding_a_third_of_rows_is_split_and_exact(spark):
             ("B", "Y", 2020, 300, "Gas")]
     sales = [("USA", "A", "X", 2021, 1.0, 1)] * 400 + [("USA", "B", "Y", 2021, 1.0, 1)] * 800
     s, c = frames(spark, cars, sales)
-    salted = pair_sales_with_catalogue(s, c, broadcast_rows=0, hot_rows=50)
+    salted = pair_sales_with_catalogue(s, c, tasks=24)
     assert salted.count() == 400 * 2 + 800
     assert salted.where("Make = 'A'").select("sales_id").distinct().count() == 400
 
 
-def test_salted_and_broadcast_pair_joins_agree_on_sample_tables(spark, data_dir):
+def test_salted_and_plain_pair_joins_agree_on_sample_tables(spark, data_dir):
     from pyspark.sql import functions as F
 
     from motorlake.sources.tables import read_cars, read_sales
@@ -114,8 +114,8 @@ def test_salted_and_broadcast_pair_joins_agree_on_sample_tables(spark, data_dir)
     def digest(df):
         return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns))).first())
 
-    salted = pair_sales_with_catalogue(s, c, broadcast_rows=0, hot_rows=1000)
-    assert digest(salted) == digest(pair_sales_with_catalogue(s, c))
+    salted = pair_sales_with_catalogue(s, c, tasks=500)
+    assert digest(salted) == digest(pair_sales_with_catalogue(s, c, tasks=1))
 
 
 @pytest.mark.parametrize("layout", ["one", "many"])
@@ -135,3 +135,10 @@ def test_partitioning_changes_no_report(spark, data_dir, layout):
     for fn in two_table + [lambda sales, _cars, f=f: f(sales) for f in one_table]:
         base = normalize([tuple(r) for r in fn(s, c).collect()], 6)
         assert normalize([tuple(r) for r in fn(shuffled, c).collect()], 6) == base
+
+
+def test_every_hot_key_is_split(spark):
+    from motorlake.operators.joins import hot_keys
+    rows = spark.createDataFrame([(k,) for k in range(40) for _ in range(20)] + [(k,) for k in range(40, 240)], "k int")
+    salts = {r.k: r._salts for r in hot_keys(rows, ["k"], 100).collect()}
+    assert salts == dict.fromkeys(range(40), 2)

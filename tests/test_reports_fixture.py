@@ -116,16 +116,7 @@ def test_pairs_fan_out(tables):
 
 def test_pairs_equal_with_salted_join(tables):
     sales, cars = tables
-    # A broadcast limit of 0 forces the shuffle join with hot-key salting.
     from motorlake.operators.joins import pair_sales_with_catalogue
-    salted = pair_sales_with_catalogue(sales, cars, broadcast_rows=0, hot_rows=1)
-    plain = pair_sales_with_catalogue(sales, cars)
+    salted = pair_sales_with_catalogue(sales, cars, tasks=100)
+    plain = pair_sales_with_catalogue(sales, cars, tasks=1)
     assert rows(salted) == rows(plain)
-
-
-def test_broadcast_check_bounds_rows_and_bytes(spark):
-    from motorlake.operators.joins import fits_broadcast
-    df = spark.createDataFrame([("x" * 1000,)] * 10, "s string")
-    assert fits_broadcast(df, 10)
-    assert not fits_broadcast(df, 9)
-    assert not fits_broadcast(df, 10, max_bytes=5000)

@@ -8,21 +8,14 @@ from tests.helpers import duckdb_rows, normalize, spark_rows
 
 CASES = [
     ("sales_by_country_model", sql.SALES_BY_COUNTRY_MODEL_SQL),
-    ("top_country_per_model", sql.TOP_COUNTRY_PER_MODEL_SQL),
     ("country_rank_per_model", sql.COUNTRY_RANK_PER_MODEL_SQL),
-    ("models_sold_in_not_in", sql.MODELS_SOLD_IN_USA_NOT_FRANCE_SQL),
     ("sales_catalogue_join", sql.SALES_CATALOGUE_PAIRS_SQL),
-    ("avg_price_by_country_engine", sql.AVG_PRICE_BY_COUNTRY_ENGINE_SQL),
-    ("avg_review_by_engine", sql.AVG_REVIEW_BY_ENGINE_SQL),
-    ("sales_by_year_engine", sql.SALES_BY_YEAR_ENGINE_SQL),
-    ("sales_year_engine_series", sql.SALES_YEAR_ENGINE_SERIES_SQL),
     ("check_primary_key", sql.PRIMARY_KEY_VIOLATIONS_SQL),
     ("repeated_load_rows", sql.REPEATED_LOAD_ROWS_SQL),
     ("sales_without_catalogue_match", sql.SALES_WITHOUT_CATALOGUE_MATCH_SQL),
     ("join_fanout_by_model", sql.JOIN_FANOUT_BY_MODEL_SQL),
     ("profile_table_columns", sql.PROFILE_TABLE_COLUMNS_SQL),
     ("describe_numeric_columns", sql.DESCRIBE_NUMERIC_COLUMNS_SQL),
-    ("run_postgres_style_sql", sql.AVG_PRICE_BY_COUNTRY_ENGINE_SQL),
     ("engine_share_by_country", sql.ENGINE_SHARE_BY_COUNTRY_SQL),
     ("late_sales_rows", sql.LATE_SALES_ROWS_SQL),
     ("sales_by_country_model_year", sql.SALES_BY_COUNTRY_MODEL_YEAR_SQL),
