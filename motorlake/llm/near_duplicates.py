@@ -6,13 +6,18 @@
    full minima, four to a band.  Two sets that are 80% alike miss each other
    in all bands about three times in a million.
 2. Documents with equal sets become one class, whatever their number.
-3. Classes that share a band key are compared with one class of that bucket
-   each, so a bucket of any size costs as many pairs as it has members.
-   Packed signatures give a collision-corrected estimate of the similarity
-   that rules out most pairs; the others are confirmed on their whole texts.
-4. Links found so far join classes into components.  Only pairs that share a
-   bucket and are still apart are then compared as well, so no candidate link
-   that could join two components is skipped.
+3. The class with the most neighbours leads a bucket (the classes that share a
+   band key) and all others are compared with it alone, so a bucket of any
+   size costs as many pairs as it has members.  Packed signatures give a
+   collision-corrected estimate of the similarity that rules out most pairs;
+   the others are confirmed on their whole texts, which also tells by which
+   shingles a class differs from its leader.  Links join classes into components.
+4. Two classes of one bucket that are still apart can only be alike if they
+   depart from their leader in the same way.  The shingles that they have and
+   the leader lacks bring such pairs together, and exact bounds on their
+   common shingles leave few to confirm.  So a family of edited copies of one
+   text costs no comparison of each copy with each other, and no candidate
+   link that could join two components is skipped.
 """
 
 from __future__ import annotations
@@ -83,12 +88,10 @@ def _sketch(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return run
 
 
-def _confirm(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Keep the pairs whose shingle sets share at least ``percent`` of their union."""
+def _compare(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each pair of texts: whether it is linked, how many shingles only b has, and those that only a has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = np.zeros(len(batch), bool)
-            # The two texts of a pair lie side by side, so a slice of 2n texts is n whole pairs.
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
                 sides = []
@@ -98,10 +101,18 @@ def _confirm(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
                         shingles, offsets = distinct_shingles(part, size)
                         sets += np.split(shingles, offsets[1:-1])
                     sides.append(sets)
-                for i, (x, y) in enumerate(zip(*sides)):
-                    both = np.count_nonzero(np.isin(x, y, assume_unique=True, kind="sort"))
-                    linked[at + i] = 100 * both >= percent * (len(x) + len(y) - both)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked))
+                linked, lost, added = [], [], []
+                for x, y in zip(*sides):
+                    new = x[~np.isin(x, y, assume_unique=True, kind="sort")]
+                    both = len(x) - len(new)
+                    linked.append(100 * both >= percent * (len(x) + len(y) - both))
+                    lost.append(len(y) - both)
+                    added.append(new.view(np.int64))
+                ends = np.cumsum([0, *map(len, added)])
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("a"), some.column("b"), pa.array(linked, pa.bool_()), pa.array(lost, pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(added)))],
+                    ["a", "b", "linked", "lost", "added"])
     return run
 
 
@@ -126,6 +137,64 @@ def _plausible(x: str, y: str, percent: int) -> Column:
     return (100 * small >= percent * large) & (_estimate(x, y) >= t - slack)
 
 
+def _led_buckets(classes: DataFrame) -> DataFrame:
+    """``node``, ``bucket`` and ``leader`` for all buckets of several classes; the one with most neighbours leads."""
+    buckets = classes.select("node", F.explode("bands").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = materialize(buckets.join(sizes, "bucket"))
+    neighbours = shared.groupBy("node").agg(F.sum("n").alias("neighbours"))
+    leaders = (shared.join(neighbours, "node").groupBy("bucket")
+               .agg(F.max(F.struct("neighbours", "node"))["node"].alias("leader")))
+    return materialize(shared.join(leaders, "bucket").select("node", "bucket", "leader"))
+
+
+def _alike_edits(led: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs in different parts that were compared with one leader and may be linked with each other.
+
+    Of a leader's shingles, two classes share at most those that the one
+    which lost more still has; beyond these they share what both added.
+    """
+    leader = placed.select(F.col("node").alias("b"), F.col("part").alias("main"), F.col("n_shingles").alias("n_leader"))
+    edits = (led.join(placed.withColumnRenamed("node", "a"), "a").join(leader, "b")
+             .withColumn("away", F.col("part") != F.col("main")))
+    divided = edits.where("away").groupBy("b").agg(F.count(F.lit(1)).alias("n_away")).drop("n_away")
+    edits = materialize(edits.join(divided, "b"))
+    facts = ["b", "a", "part", "n_shingles", "n_leader", "lost"]
+    apart = (F.col("x.part") != F.col("y.part")) & (~F.col("y.away") | (F.col("x.a") > F.col("y.a")))
+    total = F.col("x.n_shingles") + F.col("y.n_shingles")
+    kept = F.col("x.n_leader") - F.greatest("x.lost", "y.lost")
+
+    def enough(common: Column) -> Column:
+        return (100 + percent) * common >= percent * total
+
+    added = edits.select(*facts, "away", F.explode("added").alias("shingle"))
+    alike = (added.where("away").alias("x").join(
+        added.alias("y"), (F.col("x.b") == F.col("y.b")) & (F.col("x.shingle") == F.col("y.shingle")) & apart)
+        .groupBy(F.col("x.b").alias("leader"), F.col("x.a").alias("a"), F.col("y.a").alias("b"))
+        .agg(F.count(F.lit(1)).alias("both_added"), F.first(kept).alias("kept"), F.first(total).alias("total"))
+        .where((100 + percent) * (F.col("kept") + F.col("both_added")) >= percent * F.col("total")).select("a", "b"))
+
+    # Without a common addition, only a class that barely missed its leader can be linked with a shorter one.
+    shortest = edits.groupBy("b").agg(F.min("n_shingles").alias("shortest"))
+    barely = edits.where("away").join(shortest, "b").where(
+        (100 + percent) * (F.col("n_leader") - F.col("lost")) >= percent * (F.col("n_shingles") + F.col("shortest")))
+    shorter = (barely.select(*facts).alias("x").join(
+        edits.select(*facts, "away").alias("y"), (F.col("x.b") == F.col("y.b")) & (F.col("x.part") != F.col("y.part")) & enough(kept))
+        .select(F.col("x.a").alias("a"), F.col("y.a").alias("b")))
+    return alike.unionByName(shorter)
+
+
+def _far_from_leader(members: DataFrame, led: DataFrame, placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket in different parts of which one was too unlike the leader to be compared with it."""
+    known = led.select(F.col("a").alias("node"), F.col("b").alias("leader"))
+    far = members.where("node <> leader").join(known, ["node", "leader"], "left_anti").select("node", "bucket")
+    details = placed.select("node", "part").join(sketches, "node")
+    others = members.join(far.select("bucket").distinct(), "bucket").select("node", "bucket").join(details, "node")
+    return (far.join(details, "node").alias("x").join(
+        others.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") != F.col("y.part")) & _plausible("x", "y", percent))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles are at least ``percent`` % alike (intersection over union).
 
@@ -151,10 +220,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
              F.first("signature").alias("signature"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()))
     sketches = classes.select("node", "n_shingles", "signature")
-    buckets = classes.select("node", F.explode("bands").alias("bucket"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` of classes that are linked, by their whole texts."""
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The pairs ``a``, ``b`` of classes with what their whole texts tell."""
         pairs = materialize(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = wanted.join(classes, "node").select("node", "shown_by.*")
@@ -163,32 +231,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         texts = materialize(texts)
         sides = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         sides = sides.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        return materialize(sides.mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
-
-    # Compare each bucket's classes with one of them; the same class tends to lead all buckets of a group.
-    rank = F.struct(F.xxhash64("node").alias("rank"), "node")
-    leaders = (buckets.groupBy("bucket").agg(F.min(rank)["node"].alias("leader"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").drop("n"))
-    led = (buckets.join(leaders, "bucket").where("node <> leader")
-           .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
-    led = (led.join(sketches.alias("x"), F.col("a") == F.col("x.node"))
-           .join(sketches.alias("y"), F.col("b") == F.col("y.node"))
-           .where(_plausible("x", "y", percent)).select("a", "b"))
-    links = confirmed(led)
-
-    # Pairs of a bucket that are still apart: members outside its most frequent component against all others.
-    placed = (classes.join(connected_components(links), "node", "left")
-              .select("node", "n_shingles", "signature", F.coalesce("component", "node").alias("part"),
-                      F.explode("bands").alias("bucket")))
-    sizes = placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
-    divided = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count(F.lit(1)).alias("parts"))
-               .where("parts > 1").drop("parts"))
-    split = materialize(placed.join(divided, "bucket"))
-    apart = (split.where("part <> main").alias("x").join(
-        split.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") != F.col("y.part"))
-        & ((F.col("y.part") == F.col("y.main")) | (F.col("x.node") > F.col("y.node"))) & _plausible("x", "y", percent))
-        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
-    links = links.unionByName(confirmed(apart.join(led, ["a", "b"], "left_anti")))
+        return materialize(sides.mapInArrow(_compare(shingle_words, percent),
+                                            "a long, b long, linked boolean, lost long, added array<long>"))
+
+    def plausible(pairs: DataFrame, percent: int = percent) -> DataFrame:
+        return (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.node"))
+                .join(sketches.alias("y"), F.col("b") == F.col("y.node"))
+                .where(_plausible("x", "y", percent)).select("a", "b"))
+
+    members = _led_buckets(classes)
+    led = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    # A class can be linked with one that is linked with the leader at up to twice the distance.
+    led = compared(plausible(led, max(0, 2 * percent - 100)))
+    links = led.where("linked").select("a", "b")
+    parts = connected_components(links)
+    placed = materialize(classes.join(parts, "node", "left")
+                         .select("node", "n_shingles", F.coalesce("component", "node").alias("part")))
+    apart = _alike_edits(led, placed, percent).unionByName(_far_from_leader(members, led, placed, sketches, percent))
+    apart = apart.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.unionByName(compared(plausible(apart)).where("linked").select("a", "b"))
 
     parts = connected_components(links)
     named = classes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
