@@ -27,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.llm.components import connected_components
@@ -152,7 +152,8 @@ def _alike_edits(led: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     """Pairs in different parts that were compared with one leader and may be linked with each other.
 
     Of a leader's shingles, two classes share at most those that the one
-    which lost more still has; beyond these they share what both added.
+    which lost more still has; beyond these they share what both added.  A
+    pair can come more than once.
     """
     leader = placed.select(F.col("node").alias("b"), F.col("part").alias("main"), F.col("n_shingles").alias("n_leader"))
     edits = (led.join(placed.withColumnRenamed("node", "a"), "a").join(leader, "b")
@@ -167,12 +168,17 @@ def _alike_edits(led: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     def enough(common: Column) -> Column:
         return (100 + percent) * common >= percent * total
 
-    added = edits.select(*facts, "away", F.explode("added").alias("shingle"))
+    # With rare additions first, the first one that two classes share tells how many more they can share.
+    added = edits.select(*facts, "away", F.size("added").alias("n_added"), F.explode("added").alias("shingle"))
+    spread = added.groupBy("b", "shingle").agg(F.count(F.lit(1)).alias("classes"))
+    rare_first = Window.partitionBy("b", "a").orderBy("classes", "shingle")
+    added = materialize(added.join(spread, ["b", "shingle"])
+                        .withColumn("left", F.col("n_added") - F.row_number().over(rare_first) + 1)
+                        .where("classes > 1").drop("classes", "n_added"))
     alike = (added.where("away").alias("x").join(
-        added.alias("y"), (F.col("x.b") == F.col("y.b")) & (F.col("x.shingle") == F.col("y.shingle")) & apart)
-        .groupBy(F.col("x.b").alias("leader"), F.col("x.a").alias("a"), F.col("y.a").alias("b"))
-        .agg(F.count(F.lit(1)).alias("both_added"), F.first(kept).alias("kept"), F.first(total).alias("total"))
-        .where((100 + percent) * (F.col("kept") + F.col("both_added")) >= percent * F.col("total")).select("a", "b"))
+        added.alias("y"), (F.col("x.b") == F.col("y.b")) & (F.col("x.shingle") == F.col("y.shingle")) & apart
+        & enough(kept + F.least("x.left", "y.left")))
+        .select(F.col("x.a").alias("a"), F.col("y.a").alias("b")))
 
     # Without a common addition, only a class that barely missed its leader can be linked with a shorter one.
     shortest = edits.groupBy("b").agg(F.min("n_shingles").alias("shortest"))

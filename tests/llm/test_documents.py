@@ -1,5 +1,6 @@
 """Operators on documents against plain versions of the same rules."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -41,6 +42,28 @@ def test_near_duplicates_equal_brute_force(docs, size):
     assert sorted(map(str, groups(docs.collect(), size, 80))) == sorted(str((r.doc_id, r.n_shingles, r.component_id)) for r in found)
 
 
+def test_edited_copies_of_one_text_equal_brute_force(spark):
+    """Copies on both sides of the threshold, some of which are alike only because they share edits."""
+    rnd = random.Random(5)
+    base = [f"w{rnd.randrange(500)}" for _ in range(120)]
+
+    def edited(words, n):
+        words = list(words)
+        for at in rnd.sample(range(len(words)), n):
+            words[at] = f"e{rnd.randrange(40)}"
+        return words[:rnd.choice([len(words)] * 4 + [100])]
+
+    variants = [edited(base, 12) for _ in range(6)]
+    texts = [base] + [edited(base, rnd.randrange(1, 16)) for _ in range(150)]
+    texts += [edited(v, rnd.randrange(1, 8)) for v in variants for _ in range(8)]
+    rnd.shuffle(texts)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs, 2).collect()
+    expected = groups(docs.collect(), 2, 80)
+    assert sorted(expected) == sorted((r.doc_id, r.n_shingles, r.component_id) for r in found)
+    assert 10 < len({c for _, _, c in expected}) < 150
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = near_duplicates.drop_near_duplicates(docs).collect()
     rows = docs.collect()
