@@ -1,8 +1,9 @@
-"""Command line: run a report or check, load a CSV file, or refresh all reports.
+"""Command line: run a report or check, profile or load a CSV file, or refresh all reports.
 
 Examples::
 
     python -m motorlake report sales_by_year_engine --tables /data/tables --out /data/reports
+    python -m motorlake profile-csv /landing/sales.csv
     python -m motorlake load-csv /landing/sales.csv --warehouse /data/wh --table consumer_data \\
         --columns Country,Make,Model,Year,Review_Score,Sales_Volume
     python -m motorlake refresh --tables /data/tables --out /data/reports
@@ -17,7 +18,7 @@ import argparse
 import sys
 import uuid
 
-from motorlake.plans import jobs, loads, refresh
+from motorlake.plans import explore, jobs, loads, refresh
 from motorlake.session import build_session
 from motorlake.sources import versions
 from motorlake.sources.tables import read_cars, read_sales
@@ -44,6 +45,8 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("--tables", required=True, help="folder holding car_data and consumer_data")
     r.add_argument("--out", required=True, help="folder to write the result under")
+    pc = sub.add_parser("profile-csv", help="show the columns of a CSV file with types and statistics")
+    pc.add_argument("path")
     lc = sub.add_parser("load-csv", help="load CSV file(s) into a warehouse table")
     lc.add_argument("path")
     lc.add_argument("--warehouse", required=True)
@@ -64,6 +67,11 @@ def main(argv: list[str] | None = None) -> int:
         path = versions.publish(spark, df, f"{args.out.rstrip('/')}/{args.name}",
                                 f"cli-{uuid.uuid4().hex}")
         print(path)
+    elif args.command == "profile-csv":
+        columns = explore.explore_csv_file(spark, args.path).orderBy("position")
+        print("\t".join(columns.columns))
+        for row in columns.collect():
+            print("\t".join("" if v is None else str(v) for v in row))
     elif args.command == "load-csv":
         columns = [c.strip() for c in args.columns.split(",")]
         appended = loads.load_csv_file(spark, args.path, args.warehouse, args.table, columns)

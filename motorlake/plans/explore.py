@@ -1,4 +1,4 @@
-"""Profile an uploaded CSV file before loading it.
+"""Profile an uploaded or stored CSV file before loading it.
 
 Each column gets an inferred type and a numeric description:
 
@@ -13,11 +13,11 @@ per column reaches the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.functions import csv_fields as C
-from motorlake.sources import uploads
+from motorlake.sources import csv_files, uploads
 
 EXPLORE_COLUMNS = ["position", "column_name", "data_type", "rows", "non_null", "mean", "std",
                    "min", "p25", "p50", "p75", "max"]
@@ -33,9 +33,24 @@ def header_names(file: DataFrame, lines: DataFrame) -> list[str]:
 
 def explore_upload(file: DataFrame, lines: DataFrame, names: list[str]) -> DataFrame:
     """Describe the data rows of one upload whose fields take ``names`` by position."""
-    k = len(names)
-    data = uploads.data_lines(lines.join(file.select("file_id"), "file_id"))
-    padded = F.transform(F.sequence(F.lit(1), F.lit(k)), lambda i: F.try_element_at("fields", i))
+    return _describe_fields(uploads.data_lines(lines.join(file.select("file_id"), "file_id")), names)
+
+
+def explore_csv_file(spark: SparkSession, path: str) -> DataFrame:
+    """Describe a CSV file in storage, with column names from its header (spaces become ``_``).
+
+    Fields beyond the header's are ignored; a file without a header raises ``ValueError``.
+    """
+    names, _ = csv_files.inferred_types(spark, path)
+    if not names:
+        raise ValueError(f"'{path}' has no header")
+    values = [C.missing_to_null(F.col(f"`{name}`")) for name in names]
+    return _describe_fields(csv_files.read_csv_fields(spark, path, names).select(F.array(*values).alias("fields")), names)
+
+
+def _describe_fields(data: DataFrame, names: list[str]) -> DataFrame:
+    """One row per name; ``data`` has the rows' values by position in the array ``fields``."""
+    padded = F.transform(F.sequence(F.lit(1), F.lit(len(names))), lambda i: F.try_element_at("fields", i))
     cells = data.select(F.posexplode(padded).alias("pos", "value"))
     number = C.to_double(F.col("value"))
     per_column = cells.groupBy("pos").agg(
@@ -49,8 +64,7 @@ def explore_upload(file: DataFrame, lines: DataFrame, names: list[str]) -> DataF
         F.percentile(number, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max(number).alias("max"),
     )
-    spark = file.sparkSession
-    columns = spark.createDataFrame(
+    columns = data.sparkSession.createDataFrame(
         [(i, n) for i, n in enumerate(names)], "pos int, column_name string"
     )
     joined = columns.join(per_column, "pos", "left")
