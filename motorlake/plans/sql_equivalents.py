@@ -170,11 +170,11 @@ FROM t
 COUNTRY_NAME_VARIANTS_SQL = """
 WITH v AS (
   SELECT "Country", COUNT(*) AS rows,
-         UPPER(REGEXP_REPLACE("Country", '[^\\p{L}\\p{N}]', '', 'g')) AS variant_key
+         REGEXP_REPLACE(UPPER(NFC_NORMALIZE("Country")), '[^\\p{L}\\p{M}\\p{N}]', '', 'g') AS variant_key
   FROM consumer_data WHERE "Country" IS NOT NULL GROUP BY "Country"
 )
 SELECT variant_key, "Country", rows FROM v
-WHERE variant_key IN (SELECT variant_key FROM v GROUP BY variant_key HAVING COUNT(*) > 1)
+WHERE variant_key <> '' AND variant_key IN (SELECT variant_key FROM v GROUP BY variant_key HAVING COUNT(*) > 1)
 """
 
 MAKE_NAME_VARIANTS_SQL = """
