@@ -7,16 +7,20 @@
    what improves their lists.  A sample of nodes is compared with all vectors,
    and rounds go on until the lists hold enough of the links found that way.
 3. Links at or above the threshold join nodes into components.  A list that is
-   full of links can't tell how many there are, so it is enlarged to all of its
-   component: members are compared in blocks and only counts are given out.
+   full of links may lack others, also to other components, so its node is
+   compared with all vectors.  Of these links only those that join components
+   are given out, so a group of any size stays small.
+4. Links are counted by comparing the members of each component in blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,7 @@ WINDOW = 512
 LIST_SIZE = 12
 BLOCK = 256
 AUDITED = 256
+ASKED = 4096
 
 _LISTS = "node long, near array<struct<cosine:double,node:long>>"
 _NEAR = pa.list_(pa.struct([("cosine", pa.float64()), ("node", pa.int64())]))
@@ -113,6 +118,35 @@ def _merged(lists: DataFrame) -> DataFrame:
     return lists.groupBy("node").agg(best.alias("near"))
 
 
+def _join_parts(asked: pa.Table, least: float) -> Callable[[Batches], Batches]:
+    """Compare the nodes asked with all others: ``a``, ``b`` for a link of ``a`` to each other component.
+
+    A node that has links in its own component gives a row with itself as ``b``.
+    """
+    sizes = pc.list_value_length(asked["vector"]).to_numpy()
+    groups = {int(size): asked.filter(pa.array(sizes == size)).combine_chunks() for size in np.unique(sizes)}
+
+    def run(batches: Batches) -> Batches:
+        units = {size: _unit(some["vector"].combine_chunks()) for size, some in groups.items()}
+        found: dict[tuple[int, int], int] = {}
+        for batch in batches:
+            lengths = np.diff(batch.column("vector").offsets.to_numpy())
+            for size, some in groups.items():
+                rows = batch.filter(pa.array(lengths == size))
+                x, x_part = some["node"].to_numpy(), some["part"].to_numpy()
+                for at in range(0, len(rows), 512):
+                    others = rows.slice(at, 512)
+                    y, y_part = others.column("node").to_numpy(), others.column("part").to_numpy()
+                    linked = units[size] @ _unit(others.column("vector")).T >= least
+                    linked &= x[:, None] != y
+                    inside = linked & (x_part[:, None] == y_part)
+                    found.update(((a, -1), a) for a in x[inside.any(axis=1)].tolist())
+                    a, b = np.nonzero(linked ^ inside)
+                    found.update(zip(zip(x[a].tolist(), y_part[b].tolist()), y[b].tolist()))
+        yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()), pa.array(list(found.values()), pa.int64())], ["a", "b"])
+    return run
+
+
 def _count_links(least: float) -> Callable[[Batches], Batches]:
     """For two blocks of a component, how many rows each vector of the first is linked with in the second."""
     def run(batches: Batches) -> Batches:
@@ -184,7 +218,22 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, recall: floa
                 .join(parts.select(F.col("node").alias("b"), F.col("component").alias("y")), "b").where("x = y").count())
         if held >= recall * expected:
             break
-        lists = _merged(lists.unionByName(start(turn)))
+        lists = materialize(_merged(lists.unionByName(start(turn))))
+
+    def ask(wanted: DataFrame) -> Iterator[DataFrame]:
+        """Compare ``wanted`` nodes with all vectors, some at a time in random order; see ``_join_parts``."""
+        placed = materialize(nodes.select("node", "vector").join(parts, "node", "left")
+                             .select("node", "vector", F.coalesce("component", "node").alias("part")))
+        wanted = materialize(placed.join(wanted.select("node"), "node"))
+        turns = math.ceil(wanted.count() / ASKED)
+        for turn in range(turns):
+            asked = wanted.where(F.pmod(F.xxhash64("node"), F.lit(turns)) == turn).toArrow()
+            yield materialize(placed.mapInArrow(_join_parts(asked, least), "a long, b long"))
+
+    full = lists.where((F.size("near") == LIST_SIZE) & (F.element_at("near", -1)["cosine"] >= least))
+    for more in ask(full):
+        links = links.unionByName(more)
+    parts = materialize(connected_components(links))
 
     members = nodes.join(parts, "node")
     blocks = parts.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))

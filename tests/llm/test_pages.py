@@ -93,3 +93,16 @@ def test_embeddings_equal_brute_force(spark):
     expected = {(i, int(n) - 1, int(c)) for (i, _), n, c in zip(rows, linked.sum(axis=1), names)}
     assert found == expected | {(i, 0, i) for i in range(2000, 2006)} | {(2006, 1, 2006)}
     assert embeddings.near_duplicate_vectors(table.limit(0)).collect() == []
+
+
+def test_groups_larger_than_a_list_are_joined(spark):
+    """Each vector has more neighbours in its own group than a list holds; the other group is still within reach."""
+    rng = np.random.default_rng(8)
+    first, second = np.eye(64)[0], 0.965 * np.eye(64)[0] + np.sqrt(1 - 0.965 ** 2) * np.eye(64)[1]
+    vectors = [c + 0.005 * rng.standard_normal(64) for c in (first, second) for _ in range(20)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = np.array([v / np.linalg.norm(v) for v in vectors])
+    linked = unit @ unit.T >= 0.95
+    assert linked[:20, 20:].any() and linked[:20, :20].all() and (unit[:20] @ unit[:20].T).min() > (unit[:20] @ unit[20:].T).max()
+    found = embeddings.near_duplicate_vectors(table).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, int(n) - 1, 0) for i, n in enumerate(linked.sum(axis=1))}
