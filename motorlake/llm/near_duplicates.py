@@ -201,19 +201,8 @@ def _far_from_leader(members: DataFrame, led: DataFrame, placed: DataFrame, sket
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose sets of word shingles are at least ``percent`` % alike (intersection over union).
-
-    Reads ``doc_id`` and ``text`` and returns one row per input row: ``doc_id``,
-    ``text_hash`` (xxhash64 of the text), ``n_shingles``, ``component_id`` (the
-    smallest doc_id reachable over links) and ``kept`` (doc_id = component_id).
-    A-Z compare as a-z.  A text with fewer words than a shingle has its whole
-    word sequence as its only shingle.  A null or empty text, or one without
-    words, is linked with nothing and kept.  Rows that share a doc_id are
-    compared like any others.  A null doc_id never names a group unless all
-    of the group's are null.  Other columns are ignored; an empty table gives
-    an empty result.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rows of ``near_duplicate_groups`` with ``component``, a number of each group; null for texts without words."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     rows = materialize(docs.mapInArrow(
         _sketch(shingle_words),
@@ -260,22 +249,38 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     parts = connected_components(links)
     named = classes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(names, "component").select("set_1", "set_2", "component_id")
+    named = named.join(names, "component").select("set_1", "set_2", "component", "component_id")
     return (rows.drop("signature", "bands").join(named, ["set_1", "set_2"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-            .select("doc_id", "text_hash", "n_shingles", "component_id",
+            .select("doc_id", "text_hash", "n_shingles", "component", "component_id",
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose sets of word shingles are at least ``percent`` % alike (intersection over union).
+
+    Reads ``doc_id`` and ``text`` and returns one row per input row: ``doc_id``,
+    ``text_hash`` (xxhash64 of the text), ``n_shingles``, ``component_id`` (the
+    smallest doc_id reachable over links) and ``kept`` (doc_id = component_id).
+    A-Z compare as a-z.  A text with fewer words than a shingle has its whole
+    word sequence as its only shingle.  A null or empty text, or one without
+    words, is linked with nothing and kept.  Rows that share a doc_id are
+    compared like any others.  A null doc_id never names a group unless all
+    of the group's are null.  Other columns are ignored; an empty table gives
+    an empty result.
+    """
+    return _grouped(docs, shingle_words, percent).drop("component")
+
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id.
 
     Keeps all columns.  Rows without words are no duplicates of anything and
-    all stay.  Of rows that tie for the smallest doc_id, one stays.
+    all stay.  A null doc_id comes after all others.  Of rows that tie for the
+    smallest doc_id, one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, percent)
-    chosen = (groups.where("kept and n_shingles > 0").groupBy("component_id")
-              .agg(F.min("text_hash").alias("_hash")).withColumnRenamed("component_id", "_id"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    chosen = (_grouped(docs, shingle_words, percent).where("n_shingles > 0").groupBy("component").agg(least.alias("least"))
+              .select(F.col("least.doc_id").alias("_id"), F.col("least.text_hash").alias("_hash")))
     wordless = F.coalesce(F.col("text"), F.lit("")).rlike(r"\A[\x20\x09-\x0D]*\z")
     worded = docs.where(~wordless).withColumn("_text_hash", F.xxhash64("text"))
     kept = worded.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))

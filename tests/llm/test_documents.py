@@ -74,6 +74,13 @@ def test_one_document_of_each_group_stays(docs):
     assert all(r in rows for r in kept)
 
 
+def test_different_texts_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (7, texts[5]), (8, texts[5]), (None, texts[5])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == [(None, t) for t in texts[:3]] + [(7, t) for t in texts[3:]]
+
+
 def quality(text):
     words = WORD.findall(text)
     windows = Counter(zip(words, words[1:], words[2:]))
