@@ -25,6 +25,11 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an IBAN by country.
+_IBAN_SIZES = {country: int(size) for size, countries in (x.split(":") for x in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU 31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
 _ACCOUNT = re.compile(r"(?: (?:number|no\.?|nr\.?))?[ :#]{1,3}([0-9](?:[ -]?[0-9]){5,17})(?![ -]?[0-9])")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@")
 
@@ -59,6 +64,17 @@ def _iban_valid(text: str) -> bool:
     return 15 <= len(text) <= 34 and int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
+def _iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the IBAN at ``start`` ends: upper-case words may follow it up to ``end``.
+
+    The country's length goes first, then each end of a group from the last.
+    """
+    ends = [at for at in range(end, start + 14, -1) if at == end or text[at] == " "]
+    size = _IBAN_SIZES.get(text[start:start + 2])
+    ends.sort(key=lambda at: at - start - text.count(" ", start, at) != size)
+    return next((at for at in ends if _iban_valid(text[start:at])), None)
+
+
 def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of all personal data in a text, by kind and then start."""
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
@@ -83,8 +99,8 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
                 take("card", at, m.end(), 16 <= len(digits) <= 19 and _luhn(digits))
             start = at - 2
             if start >= free["iban"] and text[start:at].isupper() and not text[start - 1:start].isalnum():
-                if (m := _IBAN.match(text, start)) and _iban_valid(m[0]):
-                    take("iban", start, m.end())
+                if (m := _IBAN.match(text, start)) and (end := _iban_end(text, start, m.end())):
+                    take("iban", start, end)
         elif anchor == "at":
             start = at
             while start > free["email"] and text[start - 1] in _LOCAL:

@@ -151,6 +151,14 @@ def test_further_identifiers_and_redaction(spark):
     assert personal_data.find_personal_data(rows).where("size(spans) = 1").count() == 1
 
 
+def test_iban_ends_before_further_words():
+    # Made-up texts around published example IBANs; no real accounts.
+    for iban, after in [("DE89 3704 0044 0532 0130 00", " BIC COBADEFFXXX"), ("GB82WEST12345698765432", " SWIFT ABC"),
+                        ("NO93 8601 1117 947", " 2024 OSLO"), ("DE89 3704 0044 0532 0130 00", ""), ("FR14 2004 1010 0505 0001 3M02 606", " ET PUIS")]:
+        text = f"IBAN {iban}{after}"
+        assert [text[a:b] for kind, a, b in personal_data.find_spans(text, personal_data._anchors()) if kind == "iban"] == [iban]
+
+
 def test_pieces_equal_the_library(spark, docs, piece_model):
     odd = ["▁▁ a  b", "\n\n x", " " * 1000, "x" * 10_000, "abcdefghij" * 2_000, "\x00\t☃", "the  \n the", "1234 567"]
     rows = docs.select("doc_id", "text", "token_ids").unionByName(spark.createDataFrame([(-1, t, "") for t in odd], "doc_id long, text string, token_ids string"))
