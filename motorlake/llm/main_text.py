@@ -1,20 +1,22 @@
 """Extract the main text of web pages by deducing each host's template.
 
-Every page is read as a nesting of containers; a container's role is its
-path of tags and classes.  Over all pages of a host, roles with the same
-occurrence vector (how often each page has them) form an equivalence class.
-The vectors are compared by an order-free hash that Spark sums up page by
-page, so a host with a third of all pages is no single group of work.  Classes whose roles occur
-once a page are the host's template, nested by their paths.  The slot that holds the article is looked
-up in each page, and its text is taken without the menus, forms, adverts and
-comments nested in it.  A page that lacks the slot is judged by its own tags.
+Every page is read as a nesting of containers with texts in them.  A
+container's role is its path of tags and classes, and a text's role is the
+container's with the text itself.  Over all pages of a host, a text that is on
+every page with its container is part of the host's template, and so is a
+container without any other text.  What varies is content.  Of the containers
+that hold at least half of it, tags and telling classes choose the slot of the
+article, then size, then the outer one.  Its text is taken without the template
+and the menus, forms, adverts and comments in it.  A page that lacks the slot is
+judged by its own tags, and one without any gives all that isn't template.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -22,11 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.llm.url_rules import url_host
+from motorlake.operators.ids import materialize
 
 CONTAINERS = frozenset("html body head main article section header footer nav aside div form ul ol dl table "
                        "figure fieldset details dialog".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr caption figcaption blockquote pre address hr summary".split())
 SKIPPED = frozenset("head nav footer aside form dialog".split())
+#: Tags that hold the article or are it, whatever their classes say.
+HOLDERS = frozenset("html body main article".split())
 #: Words in a class, id or role that mark what is no part of an article.
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner sponsored promo promotion cookie cookies consent notice notices "
                         "sidebar menu nav navigation breadcrumb breadcrumbs footer comment comments disqus reply replies share "
@@ -40,50 +45,67 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>", re.S | re.I)
 _MARKS = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+_NAME = re.compile(r"[a-z]+[0-9]{0,3}")
+#: Classes like has-sidebar or comments-open tell what is elsewhere in the page.
+_STATE = re.compile(r"(?:^|[-_])(?:has|no|with|without|open|closed|enabled|disabled)(?:[-_]|$)")
+#: A text is template only if at least so many pages have it.
+_REPEATS = 3
 
 
-class Page:
-    """A page's containers and the text in each, read in one pass.
+class Container(NamedTuple):
+    """A container of a page; ``rank`` is how much it looks like the article, 0 for not at all."""
 
-    ``slots`` has, for each role in the page, how often it occurs and how much
-    it looks like an article: 2 for ``<article>``, 1 for ``<main>`` and
-    telling classes, else 0.  ``pieces`` are ``(roles around it, text)``.
-    """
+    role: int
+    parent: int
+    depth: int
+    rank: int
+    skipped: bool
+    aside: bool
+
+
+class Page:
+    """A page's containers, outer ones first, and its blocks of text with the place of their container."""
 
     def __init__(self, html: str):
-        self.slots: dict[int, list[int]] = {}
-        self.blocks: list[tuple[tuple[int, ...], list[str]]] = []
-        around: list[tuple[str, int, bool, tuple[int, ...]]] = [("", 0, False, ())]
+        self.containers = [Container(0, 0, 0, 0, False, False)]
+        self.blocks: list[tuple[int, str]] = []
+        # Of each open container: tag, place, and whether it is in a skipped, aside or article-like one.
+        around: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
         open_tags: dict[str, int] = {}
-        at, block = 0, None
+        texts: list[str] = []
+        at = 0
+
+        def end_block() -> None:
+            if texts and (text := " ".join(unescape("".join(texts)).split())):
+                self.blocks.append((around[-1][1], text))
+            texts.clear()
+
         for token in _TOKEN.finditer(html):
-            if token.start() > at and not around[-1][2]:
-                if block is None:
-                    block = (around[-1][3], [])
-                    self.blocks.append(block)
-                block[1].append(html[at:token.start()])
+            if token.start() > at:
+                texts.append(html[at:token.start()])
             at = token.end()
             tag = (token[3] or "").lower()
-            if tag == "br" and block is not None:
-                block[1].append("\n")
+            if tag == "br":
+                texts.append("\n")
             if tag not in BLOCKS:
                 continue
-            block = None
+            end_block()
             if tag not in CONTAINERS:
                 continue
             if not token[2]:
                 marks = " ".join("".join(x) for x in _MARKS.findall(token[4])).lower() if token[4] else ""
                 words = set(_WORD.findall(marks))
-                _, role, skipped, roles = around[-1]
-                role = xxhash.xxh3_64_intdigest(f"{tag} {' '.join(sorted(words))}", seed=role) >> 1
-                looks = 2 if tag == "article" else int(tag == "main" or bool(words & ARTICLE_WORDS))
-                inside = any(self.slots[r][1] for r in roles)
+                _, parent, in_skipped, in_aside, inside = around[-1]
+                outer = self.containers[parent]
+                role = xxhash.xxh3_64_intdigest(f"{tag} {' '.join(sorted(set(_NAME.findall(marks))))}", seed=outer.role) >> 1
                 # A heading group inside an article is part of it; the page's own header is not.
-                skipped = skipped or tag in SKIPPED or (tag == "header" and not inside) or bool(words & ASIDE_WORDS)
-                slot = self.slots.setdefault(role, [0, 0 if skipped else looks])
-                slot[0] += 1
-                # Only article-like containers matter later, so the list of those around a text stays short.
-                around.append((tag, role, skipped, (*roles, role) if slot[1] and role not in roles else roles))
+                skipped = tag in SKIPPED or (tag == "header" and not inside)
+                aside = tag not in HOLDERS and any(not ASIDE_WORDS.isdisjoint(_WORD.findall(x)) for x in marks.split() if not _STATE.search(x))
+                in_skipped, in_aside = in_skipped or skipped, in_aside or aside
+                looks = 2 if tag == "article" else int(tag == "main" or bool(words & ARTICLE_WORDS))
+                rank = 0 if in_skipped or not looks else looks if in_aside else looks + 2
+                around.append((tag, len(self.containers), in_skipped, in_aside, inside or rank > 0))
+                self.containers.append(Container(role, parent, outer.depth + 1, rank, skipped, aside))
                 open_tags[tag] = open_tags.get(tag, 0) + 1
             elif open_tags.get(tag):
                 while True:
@@ -91,46 +113,112 @@ class Page:
                     open_tags[closed] -= 1
                     if closed == tag:
                         break
-        if at < len(html) and not around[-1][2] and not html.startswith("<", at):
-            self.blocks.append((around[-1][3], [html[at:]]))
-
-    def text(self, slot: int | None) -> str:
-        """The blocks in ``slot``, or else in the page's most article-like containers, or else all that aren't skipped."""
-        if slot not in self.slots:
-            best = max((x[1] for x in self.slots.values()), default=0)
-            wanted = {role for role, x in self.slots.items() if best and x[1] == best}
-        else:
-            wanted = {slot}
-        blocks = (" ".join(unescape("".join(texts)).split()) for roles, texts in self.blocks
-                  if not wanted or not wanted.isdisjoint(roles))
-        return "\n\n".join(filter(None, blocks))
-
-
-def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each article-like role of each page; others can't be the slot."""
+        if at < len(html) and not html.startswith("<", at):
+            texts.append(html[at:])
+        end_block()
+
+    def tokens(self) -> dict[int, list[int]]:
+        """``[parent's role, depth, rank, occurrences, characters]`` by role; a text's rank is -1. Skipped parts are left out."""
+        found: dict[int, list[int]] = {}
+        skipped: list[bool] = []
+        for x in self.containers:
+            skipped.append(x.skipped or (x.depth > 0 and skipped[x.parent]))
+            if not skipped[-1]:
+                entry = found.setdefault(x.role, [self.containers[x.parent].role, x.depth, 0, 0, 0])
+                entry[2], entry[3] = max(entry[2], x.rank), entry[3] + 1
+        for place, text in self.blocks:
+            if not skipped[place]:
+                x = self.containers[place]
+                found[x.role][4] += len(text)
+                entry = found.setdefault(text_role(x.role, text), [x.role, x.depth + 1, -1, 0, 0])
+                entry[3], entry[4] = entry[3] + 1, entry[4] + len(text)
+        return found
+
+    def text(self, slot: int | None = None, template: Collection[int] = ()) -> str:
+        """The blocks in ``slot``, or else in the page's most article-like containers, or else all, without asides and template."""
+        sizes = [0] * len(self.containers)
+        for place, text in self.blocks:
+            sizes[place] += len(text)
+        for i in range(len(sizes) - 1, 0, -1):
+            if not self.containers[i].skipped:
+                sizes[self.containers[i].parent] += sizes[i]
+        wanted = {i for i, x in enumerate(self.containers) if x.role == slot and sizes[i]}
+        if not wanted:
+            best = max((x.rank for x, size in zip(self.containers, sizes) if size), default=0)
+            wanted = {i for i, x in enumerate(self.containers) if best and x.rank == best}
+        everything = not wanted
+        for strict in (True, False):
+            taken = [everything]
+            for i, x in enumerate(self.containers[1:], 1):
+                # Without an article-like container, one with most of the text holds the article, whatever its name.
+                aside = x.aside and not (everything and 2 * sizes[i] > sizes[0])
+                taken.append(i in wanted or (taken[x.parent] and not x.skipped and not (strict and (aside or x.role in template))))
+            texts = [text for place, text in self.blocks if taken[place]
+                     and not (strict and everything and template and text_role(self.containers[place].role, text) in template)]
+            if texts:
+                break
+        return "\n\n".join(texts)
+
+
+def text_role(container: int, text: str) -> int:
+    """The role of a text in a container with the role given."""
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace"), seed=container + 1) >> 1
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each role of each page; ``page`` tells different pages apart."""
     for batch in batches:
-        rows = []
-        for host, row, html in zip(batch.column("host"), batch.column("row"), batch.column("html")):
-            rows += [(host.as_py(), row.as_py(), slot, n, looks) for slot, (n, looks) in Page(html.as_py() or "").slots.items() if looks]
-        columns = zip(*rows) if rows else [[]] * 5
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()])],
-            ["host", "row", "slot", "n", "looks"])
+        for at in range(0, len(batch), 256):
+            rows = []
+            some = batch.slice(at, 256)
+            for host, html in zip(some.column("host").to_pylist(), some.column("html")):
+                html = html.as_py() or ""
+                page = xxhash.xxh3_64_intdigest(html.encode("utf-8", "replace")) >> 1
+                rows += [(host, page, role, *entry) for role, entry in Page(html).tokens().items()]
+            columns = zip(*rows) if rows else [[]] * 8
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)],
+                                             ["host", "page", "role", "parent", "depth", "rank", "n", "size"])
+
+
+def _deduce(roles: pa.Table) -> pa.Table:
+    """The slot and template of one host from its containers and the texts that all pages with their container have."""
+    rows = roles.to_pylist()
+    varying = {r["role"]: r["size"] for r in rows if r["rank"] >= 0}
+    template = [r["role"] for r in rows if r["rank"] < 0]
+    fixed = set()
+    for r in rows:
+        if r["rank"] < 0:
+            varying[r["parent"]] -= r["size"]
+            fixed.add(r["parent"])
+    containers = sorted((r for r in rows if r["rank"] >= 0), key=lambda r: -r["depth"])
+    for r in containers:
+        if r["depth"]:
+            varying[r["parent"]] += varying[r["role"]]
+            if r["role"] in fixed:
+                fixed.add(r["parent"])
+    template += [r["role"] for r in containers if r["depth"] and not r["rank"] and r["role"] in fixed and not varying[r["role"]]]
+    held = [(r["rank"], varying[r["role"]], -r["depth"], r["role"]) for r in containers
+            if r["rank"] and r["most"] == 1 and 2 * varying[r["role"]] >= varying[0] > 0]
+    return pa.table({"host": pa.array([rows[0]["host"]], pa.string()), "slot": pa.array([max(held)[-1] if held else None], pa.int64()),
+                     "template": pa.array([template], pa.list_(pa.int64()))})
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """The slot that holds the article in each host's template: ``host`` and ``slot``.
+    """Each host's template: ``host``, ``slot`` (the role that holds the article, or null) and ``template`` (roles of what repeats).
 
-    ``pages`` has ``host`` and ``html``.  Hosts without an article-like role that occurs once a page have no row.
+    ``pages`` has ``host`` and ``html``.
     """
-    pages = pages.select("host", F.monotonically_increasing_id().alias("row"), "html")
-    found = pages.mapInArrow(_slots, "host string, row long, slot long, n long, looks long")
-    roles = found.groupBy("host", "slot").agg(
-        F.bit_xor(F.xxhash64("row", "n")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"), F.max("looks").alias("looks"))
-    classes = roles.where("most = 1").groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"), F.count(F.lit(1)).alias("roles"), F.max(F.struct("looks", "slot")).alias("best"))
-    order = F.struct(F.col("best.looks"), F.col("pages"), F.col("roles"), F.col("best.slot"))
-    return classes.groupBy("host").agg(F.max(order)["slot"].alias("slot"))
+    found = pages.select("host", "html").mapInArrow(
+        _tokens, "host string, page long, role long, parent long, depth long, rank long, n long, size long")
+    roles = found.groupBy("host", "role").agg(
+        F.min("parent").alias("parent"), F.min("depth").alias("depth"), F.max("rank").alias("rank"), F.max("n").alias("most"),
+        F.sum("size").alias("size"), F.count(F.lit(1)).alias("pages"), (F.min("page") != F.max("page")).alias("differ"))
+    roles = materialize(roles.where((F.col("rank") >= 0) | (F.col("differ") & (F.col("pages") >= _REPEATS))))
+    containers = roles.where("rank >= 0")
+    holders = containers.select("host", F.col("role").alias("parent"), "pages")
+    fixed = roles.where("rank < 0").join(holders, ["host", "parent", "pages"], "left_semi")
+    return (containers.unionByName(fixed).groupBy("host")
+            .applyInArrow(_deduce, "host string, slot long, template array<long>"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -147,10 +235,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Page(html.as_py() or "").text(slot.as_py()) for html, slot in zip(batch.column("html"), batch.column("slot"))]
+            texts = [Page(html.as_py() or "").text(slot.as_py(), frozenset(template.as_py() or ()))
+                     for html, slot, template in zip(batch.column("html"), batch.column("slot"), batch.column("template"))]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    joined = pages.join(templates, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "slot")
+    joined = pages.join(templates, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "slot", "template")
     kind = pages.schema["page_id"].dataType.simpleString()
     return joined.mapInArrow(run, f"page_id {kind}, url string, text string")

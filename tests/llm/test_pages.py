@@ -52,6 +52,21 @@ def test_main_text(pages):
     assert main_text.extract_main_text(pages).count() == pages.count()
 
 
+def texts_of(spark, bodies):
+    """The main texts of made-up pages of one host, in order."""
+    rows = [(i, f"http://a.example/{i}", f"<html>{body}</html>") for i, body in enumerate(bodies)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<body class='single has-sidebar'><article>", "</article>"), ("<body><div class='content no-sidebar'>", "</div>"),
+    ("<body><article class='post comments-open'>", "</article>"), ("<body><div class='sidebar-right'><div class='post'>", "</div></div>"),
+    ("<body><div class='menu-layout'>", "</div>")])
+def test_class_words_do_not_hide_the_article(spark, start, end):
+    assert texts_of(spark, [f"{start}<p>Text {i}{end}<div class='sidebar'>S</div>" for i in range(4)]) == [f"Text {i}" for i in range(4)]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("example.com", "/de/", "allow")],
                                   "host string, path string, verdict string")
