@@ -67,6 +67,12 @@ def test_class_words_do_not_hide_the_article(spark, start, end):
     assert texts_of(spark, [f"{start}<p>Text {i}{end}<div class='sidebar'>S</div>" for i in range(4)]) == [f"Text {i}" for i in range(4)]
 
 
+def test_outer_container_of_an_article_is_taken(spark):
+    for names in [("title", "body"), ("head", "text"), ("a", "b"), ("x", "y")]:
+        bodies = [f"<body><div class='post'><div class='post-{names[0]}'>T{i}</div><div class='post-{names[1]}'>Body {i}</div></div>" for i in range(3)]
+        assert texts_of(spark, bodies) == [f"T{i}\n\nBody {i}" for i in range(3)]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("example.com", "/de/", "allow")],
                                   "host string, path string, verdict string")
