@@ -73,6 +73,13 @@ def test_outer_container_of_an_article_is_taken(spark):
         assert texts_of(spark, bodies) == [f"T{i}\n\nBody {i}" for i in range(3)]
 
 
+@pytest.mark.parametrize("names", [(" class='c1'", " class='c2'", " class='c3'"), ("", "", "")])
+def test_repeated_parts_with_neutral_names_are_removed(spark, names):
+    menu, text, foot = names
+    bodies = [f"<body><div{menu}>Home<p>About</div><div{text}><h1>T{i}</h1><p>Body {i}</div><div{foot}>All rights reserved</div>" for i in range(4)]
+    assert texts_of(spark, bodies) == [f"T{i}\n\nBody {i}" for i in range(4)]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("example.com", "/de/", "allow")],
                                   "host string, path string, verdict string")
