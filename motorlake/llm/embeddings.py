@@ -4,13 +4,15 @@
    projections, and neighbours in windows of each order start the lists of
    nearest neighbours.
 2. Each round compares the neighbours of every node with each other and keeps
-   what improves their lists.  A sample of nodes is compared with all vectors,
-   and rounds go on until the lists hold enough of the links found that way.
+   what improves their lists, until a round adds no link.
 3. Links at or above the threshold join nodes into components.  A list that is
    full of links may lack others, also to other components, so its node is
    compared with all vectors.  Of these links only those that join components
    are given out, so a group of any size stays small.
-4. Links are counted by comparing the members of each component in blocks.
+4. Others are compared with all vectors in random order until enough of them
+   had links and the lists held these.  Otherwise, all are compared, so the
+   result is exact.
+5. Links are counted by comparing the members of each component in blocks.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ ORDERS = 8
 WINDOW = 512
 LIST_SIZE = 12
 BLOCK = 256
-AUDITED = 256
+AUDITED = 500
 ASKED = 4096
 
 _LISTS = "node long, near array<struct<cosine:double,node:long>>"
@@ -169,8 +171,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, recall: floa
     vec_id reachable) and ``kept`` (vec_id = component_id).  Vectors that are
     null, empty or zero or hold null or non-finite parts are linked with
     nothing, and vectors of different lengths aren't linked.  Rows with equal
-    vectors are linked.  Rounds end when the lists hold ``recall`` of the links
-    of a sample of ``AUDITED`` vectors, or after ``most_rounds``.
+    vectors are linked.  Of at least ``AUDITED`` vectors with links that are
+    compared with all others, a share of ``recall`` has no link that the search
+    in up to ``most_rounds`` missed; without that evidence every vector is
+    compared with all, which takes time by the square of their number.
     """
     value = F.col("embedding")
     sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
@@ -180,30 +184,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, recall: floa
                         .withColumn("node", F.monotonically_increasing_id()))
     vector_type = nodes.schema["vector"].dataType.simpleString()
 
-    # A fixed number of vectors, chosen by hash, is compared with all: the truth that the lists are held against.
-    sample = nodes.orderBy(F.xxhash64("vector")).limit(AUDITED).select("node", "vector").toArrow().to_batches()
-
-    def compare(batches: Batches) -> Batches:
-        for batch in batches:
-            for asked in sample:
-                for size in set(np.diff(asked.column("vector").offsets.to_numpy()).tolist()):
-                    mine = asked.filter(pa.array(np.diff(asked.column("vector").offsets.to_numpy()) == size))
-                    rows = batch.filter(pa.array(np.diff(batch.column("vector").offsets.to_numpy()) == size))
-                    if not len(rows):
-                        continue
-                    x, y = mine.column("node").to_numpy(), rows.column("node").to_numpy()
-                    a, b = np.nonzero((_unit(mine.column("vector")) @ _unit(rows.column("vector")).T >= least) & (x[:, None] != y))
-                    yield pa.RecordBatch.from_arrays([pa.array(x[a]), pa.array(y[b])], ["a", "b"])
-
-    truth = materialize(nodes.select("node", "vector").mapInArrow(compare, "a long, b long"))
-    expected = truth.count()
-
     def start(seed: int) -> DataFrame:
         placed = nodes.select("node", "vector").mapInArrow(_ordered(seed), f"part long, place long, node long, vector {vector_type}")
         placed = placed.repartitionByRange("part", "place", "node").sortWithinPartitions("part", "place", "node")
         return placed.mapInArrow(_windows, _LISTS)
 
-    lists = materialize(_merged(start(0)))
+    lists, known_links = materialize(_merged(start(0))), None
     for turn in range(1, most_rounds + 1):
         worst = F.when(F.size("near") < LIST_SIZE, -2.0).otherwise(F.element_at("near", -1)["cosine"])
         known = nodes.select("node", "vector").join(lists.select("node", worst.alias("worst")), "node")
@@ -213,12 +199,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, recall: floa
         better = better.select("node", F.array(F.struct("cosine", F.col("other").alias("node"))).alias("near"))
         lists = materialize(_merged(lists.unionByName(better)))
         links = lists.select(F.col("node").alias("a"), F.explode("near").alias("x")).where(F.col("x.cosine") >= least).select("a", F.col("x.node").alias("b"))
-        parts = materialize(connected_components(links))
-        held = (truth.join(parts.select(F.col("node").alias("a"), F.col("component").alias("x")), "a")
-                .join(parts.select(F.col("node").alias("b"), F.col("component").alias("y")), "b").where("x = y").count())
-        if held >= recall * expected:
+        n_links = links.count()
+        if n_links == known_links:
             break
+        known_links = n_links
         lists = materialize(_merged(lists.unionByName(start(turn))))
+    parts = materialize(connected_components(links))
 
     def ask(wanted: DataFrame) -> Iterator[DataFrame]:
         """Compare ``wanted`` nodes with all vectors, some at a time in random order; see ``_join_parts``."""
@@ -235,6 +221,16 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, recall: floa
         links = links.unionByName(more)
     parts = materialize(connected_components(links))
 
+    linked = missed = 0
+    for more in ask(nodes.join(full, "node", "left_anti")):
+        links = links.unionByName(more)
+        seen = more.groupBy("a").agg(F.max((F.col("a") != F.col("b")).cast("int")).alias("missed"))
+        some, lost = seen.agg(F.count(F.lit(1)), F.coalesce(F.sum("missed"), F.lit(0))).first()
+        linked, missed = linked + some, missed + lost
+        if linked >= AUDITED and missed <= (1 - recall) * linked:
+            break
+    parts = materialize(connected_components(links))
+
     members = nodes.join(parts, "node")
     blocks = parts.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     member = F.struct("node", "copies", "vector")

@@ -134,3 +134,18 @@ def test_groups_larger_than_a_list_are_joined(spark):
     assert linked[:20, 20:].any() and linked[:20, :20].all() and (unit[:20] @ unit[:20].T).min() > (unit[:20] @ unit[20:].T).max()
     found = embeddings.near_duplicate_vectors(table).collect()
     assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, int(n) - 1, 0) for i, n in enumerate(linked.sum(axis=1))}
+
+
+def test_few_links_among_many_alike_vectors_are_found(spark):
+    """All vectors lie in a narrow cone, so projections hardly tell the few pairs above the threshold from others."""
+    rng = np.random.default_rng(4)
+    sides = rng.standard_normal((6000, 256))
+    sides[-10:] = 0.45 * sides[:10] + 0.89 * sides[-10:]
+    sides /= np.linalg.norm(sides, axis=1, keepdims=True)
+    vectors = np.hstack([np.full((6000, 1), 3.5), sides])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = embeddings.near_duplicate_vectors(table).where("n_links > 0").collect()
+    assert 20 <= (links > 0).sum() < 60
+    assert {r.vec_id: r.n_links for r in found} == {i: n for i, n in enumerate(links.tolist()) if n}
