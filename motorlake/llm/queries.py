@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import archives, embeddings, main_text, mixing, near_duplicates, personal_data, pieces, repetition, url_rules
+from motorlake.llm import (archives, clusters, embeddings, language_id, main_text, mixing, near_duplicates, personal_data, pieces,
+                           ranked_search, repetition, url_rules)
 from motorlake.llm import training_order as training_order_shards
 from motorlake.operators.ids import materialize
 from motorlake.session import scratch_path
@@ -100,3 +101,22 @@ def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     sequences = training_order_shards.pack_sequences(read_table(spark, tables_dir, "documents"), ranks)
     training_order_shards.write_training_order(sequences, path)
     return training_order_shards.read_training_order(spark, path)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document; a fifth of them is held out from learning, to measure accuracy on."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False)))
+    filters = language_id.learn_languages(docs.where("doc_id is not null and not held_out"))
+    return language_id.identify_languages(docs, filters, ("doc_id", "held_out"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding, with the spread of its cluster; starts are drawn by a hash of ``vec_id``."""
+    start_order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"), start_order)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
