@@ -31,6 +31,7 @@ REPORTS = {
         "country_rank_per_model", "models_sold_in_not_in", "sales_catalogue_join",
         "avg_price_by_country_engine", "avg_review_by_engine", "sales_by_year_engine",
         "sales_year_engine_series", "engine_share_by_country", "engine_mix_by_model",
+        "electric_lead_by_country",
         "check_primary_key", "repeated_load_rows", "sales_without_catalogue_match",
         "join_fanout_by_model", "late_sales_rows", "country_name_variants", "make_name_variants",
         "profile_table_columns", "describe_numeric_columns", "describe_numeric_approx",

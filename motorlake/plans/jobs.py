@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.operators import checks, profiling
-from motorlake.plans import reports, sql_runner
+from motorlake.plans import clean, reports, sql_runner
 from motorlake.schemas import CAR_DATA, CONSUMER_DATA, NUMERIC_COLUMNS
+from motorlake.session import scratch_path
 from motorlake.sources.tables import read_cars, read_sales
 
 
@@ -75,6 +76,11 @@ def engine_mix_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.engine_mix_by_model(read_sales(spark, tables_dir), read_cars(spark, tables_dir))
 
 
+def electric_lead_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first year electric cars outsold thermal ones per country, and since when without a break."""
+    return reports.electric_lead_by_country(read_sales(spark, tables_dir), read_cars(spark, tables_dir))
+
+
 def sales_year_engine_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly Electric / Thermal chart series."""
     return reports.sales_year_engine_series(
@@ -121,6 +127,15 @@ def make_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.make_variants(read_sales(spark, tables_dir), read_cars(spark, tables_dir))
 
 
+def unify_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales table with one spelling for each country and make.
+
+    Both cleaned tables are written to a new folder below the checkpoint folder.
+    """
+    sales, cars = read_sales(spark, tables_dir), read_cars(spark, tables_dir)
+    return clean.unify_spellings(spark, sales, cars, scratch_path(spark, "cleaned"))[CONSUMER_DATA]
+
+
 def profile_table_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and per-column type and non-NULL count of both tables."""
     return profiling.profile_tables(_project_tables(spark, tables_dir))

@@ -240,3 +240,24 @@ def engine_mix_by_model(sales: DataFrame, cars: DataFrame) -> DataFrame:
         F.try_divide(F.col("joined_volume").cast("double"),
                      F.nullif(model_total, F.lit(0)).cast("double")).alias("share"),
     )
+
+
+def electric_lead_by_country(sales: DataFrame, cars: DataFrame) -> DataFrame:
+    """When electric cars outsold thermal ones in each country, over the joined pairs.
+
+    ``first_lead_year`` is the first year in which they did.  ``lead_since`` is
+    the year from which they did in each of the country's years up to its last,
+    NULL if they didn't in the last.  A tie is no lead and a missing volume is 0.
+    Pairs without a sales Year are left out.
+    """
+    per_year = with_match_keys(sales).where("Year is not null").groupBy("Make", "Model", "Country", "Year").agg(
+        F.coalesce(F.sum(F.col("Sales_Volume").cast("bigint")), F.lit(0)).alias("volume"))
+    joined = eager_join(per_year, _catalogue_per_engine(cars))
+    total = lambda engine: F.sum(F.when(F.col("Engine_Type") == engine, F.col("volume") * F.col("n")).otherwise(0))
+    years = joined.groupBy("Country", "Year").agg((total("Electric") > total("Thermal")).alias("leads"))
+    countries = years.groupBy("Country").agg(
+        F.min(F.when(F.col("leads"), F.col("Year"))).alias("first_lead_year"),
+        F.max(F.when(~F.col("leads"), F.col("Year"))).alias("last_break"),
+        F.collect_list(F.when(F.col("leads"), F.col("Year"))).alias("lead_years"))
+    unbroken = F.filter("lead_years", lambda year: F.col("last_break").isNull() | (year > F.col("last_break")))
+    return countries.select("Country", "first_lead_year", F.array_min(unbroken).alias("lead_since"))

@@ -189,3 +189,54 @@ v AS (
 SELECT variant_key, "Make", catalogue_rows, sales_rows FROM v
 WHERE variant_key IN (SELECT variant_key FROM v GROUP BY variant_key HAVING COUNT(*) > 1)
 """
+
+UNIFIED_SALES_SQL = """
+WITH v AS (
+  SELECT kind, value, COUNT(*) AS n, REGEXP_REPLACE(NFC_NORMALIZE(LOWER(value)), '[^\\p{L}\\p{M}\\p{N}]', '', 'g') AS name
+  FROM (SELECT 'Country' AS kind, "Country" AS value FROM consumer_data
+        UNION ALL SELECT 'Make', "Make" FROM consumer_data
+        UNION ALL SELECT 'Make', "Make" FROM car_data)
+  WHERE value IS NOT NULL GROUP BY ALL
+),
+best AS (
+  SELECT kind, value, FIRST_VALUE(value) OVER (PARTITION BY kind, name ORDER BY n DESC, value) AS preferred
+  FROM v WHERE name <> ''
+)
+SELECT s."Id", COALESCE(c.preferred, s."Country") AS "Country", COALESCE(m.preferred, s."Make") AS "Make",
+       s."Model", s."Year", s."Review_Score", s."Sales_Volume"
+FROM consumer_data AS s
+LEFT JOIN best AS c ON c.kind = 'Country' AND c.value = s."Country"
+LEFT JOIN best AS m ON m.kind = 'Make' AND m.value = s."Make"
+"""
+
+REPEATED_UPLOADS_SQL = """
+WITH content AS (
+  SELECT file_id, LIST(REGEXP_REPLACE(line, '\\r$', '') ORDER BY line_no) AS lines FROM csv_lines GROUP BY file_id
+),
+f AS (
+  SELECT f.file_id, target_table, column_list, lines, uploaded_at,
+         CAST(LEN(LIST_FILTER(lines[2:], lambda x: x <> '')) AS BIGINT) AS data_rows
+  FROM csv_files AS f JOIN content AS c ON f.file_id = c.file_id
+),
+ranked AS (
+  SELECT file_id, data_rows, FIRST_VALUE(file_id) OVER (
+           PARTITION BY target_table, column_list, lines ORDER BY uploaded_at, file_id) AS first_file_id
+  FROM f WHERE data_rows > 0
+)
+SELECT file_id, first_file_id, data_rows FROM ranked WHERE file_id <> first_file_id
+"""
+
+ELECTRIC_LEAD_SQL = """
+WITH y AS (
+  SELECT s."Country", s."Year",
+         COALESCE(SUM(s."Sales_Volume") FILTER (WHERE c."Engine_Type" = 'Electric'), 0)
+           > COALESCE(SUM(s."Sales_Volume") FILTER (WHERE c."Engine_Type" = 'Thermal'), 0) AS leads
+  FROM consumer_data AS s JOIN car_data AS c ON c."Make" = s."Make" AND c."Model" = s."Model"
+  WHERE s."Year" IS NOT NULL GROUP BY s."Country", s."Year"
+),
+later AS (
+  SELECT *, BOOL_AND(leads) OVER (PARTITION BY "Country" ORDER BY "Year" DESC) AS leads_on FROM y
+)
+SELECT "Country", MIN("Year") FILTER (WHERE leads) AS first_lead_year, MIN("Year") FILTER (WHERE leads_on) AS lead_since
+FROM later GROUP BY "Country"
+"""

@@ -22,6 +22,8 @@ CASES = [
     ("engine_mix_by_model", sql.ENGINE_MIX_BY_MODEL_SQL),
     ("country_name_variants", sql.COUNTRY_NAME_VARIANTS_SQL),
     ("make_name_variants", sql.MAKE_NAME_VARIANTS_SQL),
+    ("unify_spellings", sql.UNIFIED_SALES_SQL),
+    ("electric_lead_by_country", sql.ELECTRIC_LEAD_SQL),
 ]
 
 
