@@ -46,7 +46,7 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("--tables", required=True, help="folder holding car_data and consumer_data")
     r.add_argument("--out", required=True, help="folder to write the result under")
-    pc = sub.add_parser("profile-csv", help="show the columns of a CSV file with types and statistics")
+    pc = sub.add_parser("profile-csv", help="show the columns of a CSV file, or of all files in a folder, with types and statistics")
     pc.add_argument("path")
     lc = sub.add_parser("load-csv", help="load CSV file(s) into a warehouse table")
     lc.add_argument("path")
@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
                                 f"cli-{uuid.uuid4().hex}")
         print(path)
     elif args.command == "profile-csv":
-        columns = explore.explore_csv_file(spark, args.path).orderBy("position")
+        columns = explore.profile_csv_files(spark, args.path).orderBy("file_name", "position")
         print("\t".join(columns.columns))
         for row in columns.collect():
             print("\t".join("" if v is None else str(v) for v in row))

@@ -30,16 +30,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def assign_consecutive_ids(df: DataFrame, order: list[Column], id_col: str = "Id",
+def assign_consecutive_ids(df: DataFrame, order: list[Column | str], id_col: str = "Id",
                            group_col: str | None = None, base: Column | None = None) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` (per ``group_col`` if given), plus ``base``.
 
     ``order`` must be total (no ties) for the numbering to be repeatable.
-    ``base`` is a column of ``df`` holding the value to add, e.g. the previous
-    maximum id of the row's target table; it must be constant per group.
+    ``base`` is a column of ``df`` holding the value to add to the row's number,
+    e.g. the previous maximum id of its target table.
     """
     base = base if base is not None else F.lit(0).cast("bigint")
-    sort_keys = ([F.col(group_col)] if group_col else []) + order
+    sort_keys = ([group_col] if group_col else []) + order
     staged = materialize(
         df.withColumn("_base", base).repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
         .withColumn("_pid", F.spark_partition_id())

@@ -2,7 +2,7 @@
 
 Each profile is one aggregation over the input (a partial aggregate per
 task and one small final merge) whose single wide result row is reshaped
-into one row per column with ``stack``.
+into one row per column.  Exact quartiles come from a distributed selection.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.operators.quantiles import exact_quantiles
 from motorlake.schemas import sql_type_name
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -50,53 +51,31 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [profile_columns(df, n) for n, df in tables.items()])
 
 
-def _describe_aggs(column: str, i: int, approx: bool, accuracy: int) -> list:
-    c = F.col(f"`{column}`").cast("double")
-    if approx:
-        quart = F.percentile_approx(c, QUARTILES, accuracy)
-    else:
-        quart = F.percentile(c, F.array(*[F.lit(q) for q in QUARTILES]))
-    return [
-        F.count(c).alias(f"_n{i}"),
-        F.avg(c).alias(f"_mean{i}"),
-        F.stddev_samp(c).alias(f"_std{i}"),
-        F.min(c).alias(f"_min{i}"),
-        quart.alias(f"_q{i}"),
-        F.max(c).alias(f"_max{i}"),
-    ]
-
-
 def describe_numeric(df: DataFrame, table_name: str, columns: list[str], approx: bool = False,
                      accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of numeric columns.
 
     Exact quartiles interpolate linearly at position q*(n-1) of the sorted
-    non-NULL values; their memory grows with the number of distinct values.
-    With ``approx`` the quartiles come from a bounded-size quantile sketch
-    whose rank error is at most n/accuracy and are values of the column.
-    ``std`` is NULL below two values; everything but ``count`` is NULL
-    without values.
+    non-NULL values.  With ``approx`` the quartiles come from a bounded-size
+    quantile sketch, in the same pass as the rest; their rank error is at most
+    n/accuracy and they are values of the column.  ``std`` is NULL below two
+    values; everything but ``count`` is NULL without values.
     """
-    aggs = [a for i, c in enumerate(columns) for a in _describe_aggs(c, i, approx, accuracy)]
-    wide = df.agg(*aggs)
-    entries = F.array(*[
+    number = lambda c: F.col(f"`{c}`").cast("double")
+    wide = df.agg(*[
         F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_n{i}").cast("bigint").alias("count"),
-            F.col(f"_mean{i}").alias("mean"),
-            F.col(f"_std{i}").alias("std"),
-            F.col(f"_min{i}").alias("min"),
-            F.col(f"_q{i}")[0].cast("double").alias("p25"),
-            F.col(f"_q{i}")[1].cast("double").alias("p50"),
-            F.col(f"_q{i}")[2].cast("double").alias("p75"),
-            F.col(f"_max{i}").alias("max"),
-        )
-        for i, c in enumerate(columns)
+            F.lit(i).alias("i"), F.lit(c).alias("column_name"), F.count(number(c)).alias("count"), F.avg(number(c)).alias("mean"),
+            F.stddev_samp(number(c)).alias("std"), F.min(number(c)).alias("min"), F.max(number(c)).alias("max"),
+            *([F.percentile_approx(number(c), QUARTILES, accuracy).alias("quantiles")] if approx else []),
+        ).alias(f"_c{i}") for i, c in enumerate(columns)
     ])
-    return wide.select(F.inline(entries)).select(
-        F.lit(table_name).alias("table_name"), "column_name", "count", "mean", "std", "min",
-        "p25", "p50", "p75", "max",
-    )
+    described = wide.select(F.inline(F.array(*[f"_c{i}" for i in range(len(columns))])))
+    if not approx:
+        cells = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), number(c).alias("value")) for i, c in enumerate(columns)])))
+        described = described.join(exact_quantiles(cells, ["i"], "value", QUARTILES), "i", "left")
+    quartile = [F.col("quantiles")[i].cast("double").alias(name) for i, name in enumerate(("p25", "p50", "p75"))]
+    return described.select(F.lit(table_name).alias("table_name"), "column_name", F.col("count").cast("bigint").alias("count"),
+                            "mean", "std", "min", *quartile, "max")
 
 
 def describe_tables(tables: dict[str, tuple[DataFrame, list[str]]], approx: bool = False,

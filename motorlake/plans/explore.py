@@ -13,15 +13,15 @@ per column reaches the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.functions import csv_fields as C
+from motorlake.operators.ids import materialize
+from motorlake.operators.profiling import QUARTILES
+from motorlake.operators.quantiles import exact_quantiles
 from motorlake.sources import csv_files, uploads
 
-EXPLORE_COLUMNS = ["position", "column_name", "data_type", "rows", "non_null", "mean", "std",
-                   "min", "p25", "p50", "p75", "max"]
-
 
 def header_names(file: DataFrame, lines: DataFrame) -> list[str]:
     """Header names of one file with spaces replaced by underscores, case kept."""
@@ -36,24 +36,57 @@ def explore_upload(file: DataFrame, lines: DataFrame, names: list[str]) -> DataF
     return _describe_fields(uploads.data_lines(lines.join(file.select("file_id"), "file_id")), names)
 
 
-def explore_csv_file(spark: SparkSession, path: str) -> DataFrame:
-    """Describe a CSV file in storage, with column names from its header (spaces become ``_``).
+def profile_csv_files(spark: SparkSession, path: str, names: DataFrame | None = None) -> DataFrame:
+    """Describe every column of every CSV file at ``path``, a single file or a folder.
+
+    Columns take their names from a file's first line that isn't blank, with
+    spaces turned into ``_``.  Files listed in ``names`` (``file_name,
+    column_list``, file names as :func:`motorlake.sources.csv_files.list_files`
+    gives them) take those names by position instead, and their line 1 is
+    skipped, even if blank.
 
-    Fields beyond the header's are ignored; a file without a header raises ``ValueError``.
+    One row per file and column: ``file_name`` and the columns of
+    :func:`explore_upload`.  A file without a header, or with more fields in a
+    row than names, can't be read; it gives one row with only its name and
+    doesn't stop the others.
     """
-    names, _ = csv_files.inferred_types(spark, path)
-    if not names:
-        raise ValueError(f"'{path}' has no header")
-    values = [C.missing_to_null(F.col(f"`{name}`")) for name in names]
-    return _describe_fields(csv_files.read_csv_fields(spark, path, names).select(F.array(*values).alias("fields")), names)
+    given = names if names is not None else spark.createDataFrame([], "file_name string, column_list array<string>")
+    files = csv_files.list_files(spark, path).join(given.select("file_name", "column_list"), "file_name", "left")
+    lines = csv_files.file_lines(spark, path)
+    named = lines.join(given.select("file_name"), "file_name", "left_semi")
+    header, own_rows = csv_files.split_header(lines.join(given.select("file_name"), "file_name", "left_anti"), own_names=True)
+    rows = own_rows.unionByName(csv_files.split_header(named)[1]).select("file_name", "_fields")
+    own_names = F.transform("header", lambda name: F.replace(name, F.lit(" "), F.lit("_")))
+    widest = rows.groupBy("file_name").agg(F.max(F.size("_fields")).alias("widest"))
+    files = files.join(header, "file_name", "left").join(widest, "file_name", "left") \
+        .select("file_name", "widest", F.coalesce("column_list", own_names).alias("names"))
+    readable = F.col("names").isNotNull() & (F.coalesce("widest", F.lit(0)) <= F.size("names"))
+    files = materialize(files.withColumn("readable", readable))
+    columns = files.where("readable").select("file_name", F.posexplode("names").alias("pos", "column_name"))
+    sizes = files.where("readable").select("file_name", F.size("names").alias("width"))
+    cells = rows.join(sizes, "file_name").select("file_name", F.posexplode(_padded(F.col("_fields"), F.col("width"))).alias("pos", "value")) \
+        .withColumn("value", C.missing_to_null(F.col("value")))
+    described = _describe(cells, columns, ["file_name"])
+    return described.unionByName(files.where("not readable").select("file_name"), allowMissingColumns=True)
+
+
+def _padded(fields: Column, width: Column) -> Column:
+    """The first ``width`` fields, with NULLs where a row is too short."""
+    return F.transform(F.sequence(F.lit(1), width), lambda i: F.try_element_at(fields, i))
 
 
 def _describe_fields(data: DataFrame, names: list[str]) -> DataFrame:
     """One row per name; ``data`` has the rows' values by position in the array ``fields``."""
-    padded = F.transform(F.sequence(F.lit(1), F.lit(len(names))), lambda i: F.try_element_at("fields", i))
-    cells = data.select(F.posexplode(padded).alias("pos", "value"))
+    cells = data.select(F.posexplode(_padded(F.col("fields"), F.lit(len(names)))).alias("pos", "value"))
+    columns = data.sparkSession.createDataFrame([(i, n) for i, n in enumerate(names)], "pos int, column_name string")
+    return _describe(cells, columns, [])
+
+
+def _describe(cells: DataFrame, columns: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each of ``columns``, from all cells with its ``keys`` and ``pos``."""
     number = C.to_double(F.col("value"))
-    per_column = cells.groupBy("pos").agg(
+    at = [*keys, "pos"]
+    per_column = cells.groupBy(*at).agg(
         F.count("value").alias("non_null"),
         F.count(F.lit(1)).alias("rows"),
         F.bool_and(F.coalesce(C.is_integer_literal(F.col("value")), F.lit(True))).alias("ints"),
@@ -61,36 +94,30 @@ def _describe_fields(data: DataFrame, names: list[str]) -> DataFrame:
         F.avg(number).alias("mean"),
         F.stddev_samp(number).alias("std"),
         F.min(number).alias("min"),
-        F.percentile(number, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max(number).alias("max"),
     )
-    columns = data.sparkSession.createDataFrame(
-        [(i, n) for i, n in enumerate(names)], "pos int, column_name string"
-    )
-    joined = columns.join(per_column, "pos", "left")
+    quartiles = exact_quantiles(cells.select(*at, number.alias("number")), at, "number", QUARTILES)
+    joined = columns.join(per_column, at, "left").join(quartiles, at, "left")
     rows = F.coalesce(F.col("rows"), F.lit(0))
     non_null = F.coalesce(F.col("non_null"), F.lit(0))
     dtype = (
-        F.when((non_null == rows) & F.coalesce(F.col("ints"), F.lit(True)), F.lit("BIGINT"))
-        .when(F.coalesce(F.col("nums"), F.lit(True)), F.lit("DOUBLE"))
+        F.when(rows == 0, F.lit("STRING"))
+        .when((non_null == rows) & F.col("ints"), F.lit("BIGINT"))
+        .when(F.col("nums"), F.lit("DOUBLE"))
         .otherwise(F.lit("STRING"))
     )
-    numeric = dtype != F.lit("STRING")
 
-    def stat(c):
-        return F.when(numeric, c).cast("double")
+    def stat(name, value):
+        return F.when(dtype != "STRING", value).cast("double").alias(name)
 
     return joined.select(
+        *keys,
         (F.col("pos") + 1).cast("int").alias("position"),
         "column_name",
         dtype.alias("data_type"),
         rows.cast("bigint").alias("rows"),
         non_null.cast("bigint").alias("non_null"),
-        stat(F.col("mean")).alias("mean"),
-        stat(F.col("std")).alias("std"),
-        stat(F.col("min")).alias("min"),
-        stat(F.col("q")[0]).alias("p25"),
-        stat(F.col("q")[1]).alias("p50"),
-        stat(F.col("q")[2]).alias("p75"),
-        stat(F.col("max")).alias("max"),
+        *[stat(name, F.col(name)) for name in ("mean", "std", "min")],
+        *[stat(name, F.col("quantiles")[i]) for i, name in enumerate(("p25", "p50", "p75"))],
+        stat("max", F.col("max")),
     )

@@ -21,11 +21,10 @@ import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motorlake.functions import csv_fields as C
 from motorlake.operators.checks import key_violations
 from motorlake.operators.ids import assign_consecutive_ids, materialize
 from motorlake.plans.reports import sales_year_engine_series
@@ -35,6 +34,8 @@ from motorlake.sources import csv_files, uploads, warehouse as wh
 
 LOG_TABLE = "_load_log"
 
+ARRIVAL = ["uploaded_at", "file_id", "line_no"]
+
 OUTCOME_COLUMNS = ["file_id", "target_table", "status", "rows_loaded", "first_id", "last_id"]
 
 LOG_SCHEMA = T.StructType([
@@ -91,7 +92,7 @@ def _schema_from_first_upload(spark: SparkSession, pending: DataFrame, lines: Da
     rows = uploads.data_lines(lines.where(F.col("file_id") == F.lit(first["file_id"])))
     raw = rows.select(*[F.try_element_at("fields", F.lit(i + 1)).alias(n)
                         for i, n in enumerate(names)])
-    return _infer_schema(spark, raw, names)
+    return csv_files.infer_schema(raw, names)
 
 
 def _value_schema(schema: T.StructType) -> T.StructType:
@@ -228,6 +229,30 @@ def supplied_key_violations(spark: SparkSession, warehouse: str, target: str,
     return bad
 
 
+def _number_beside_supplied(rows: DataFrame, base: int) -> tuple[DataFrame, list[int]]:
+    """Number rows where some files supply their Ids; also the files whose Ids were taken by then.
+
+    In order of arrival, a file without Ids goes on after the largest one in the
+    table and in the files before it.  A file whose own Ids were given to rows
+    of earlier files is left out.
+    """
+    clashing = []
+    while True:
+        left = rows.where(~F.col("file_id").isin(clashing))
+        # One row for each file.  Past its own rows, a file's base is the largest Id supplied before it.
+        earlier = Window.orderBy("uploaded_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+        bases = left.groupBy("uploaded_at", "file_id", "_supplied").agg(F.count(F.lit(1)).alias("_n"), F.max(ID).alias("_top")) \
+            .withColumn("_numbered", F.coalesce(F.sum(F.when(~F.col("_supplied"), F.col("_n"))).over(earlier), F.lit(0))) \
+            .withColumn("_file_base", F.greatest(F.lit(base), F.max(F.when(F.col("_supplied"), F.col("_top") - F.col("_numbered"))).over(earlier)))
+        numbered = left.where(~F.col("_supplied")).drop(ID).join(bases.select("file_id", "_file_base"), "file_id")
+        generated = assign_consecutive_ids(numbered, ARRIVAL, ID, base=F.col("_file_base").cast("bigint")).drop("_file_base")
+        supplied = left.where("_supplied")
+        taken = supplied.join(generated.select(ID), ID, "left_semi").orderBy("uploaded_at", "file_id").select("file_id").first()
+        if taken is None:
+            return generated.unionByName(supplied).drop("_supplied"), clashing
+        clashing.append(taken["file_id"])
+
+
 def _plan_target(spark: SparkSession, warehouse: str, target: str, schema: T.StructType | None,
                  screened: DataFrame, parsed: DataFrame, log: DataFrame, run_id: str,
                  supplies_ids: bool = False) -> dict:
@@ -248,15 +273,12 @@ def _plan_target(spark: SparkSession, warehouse: str, target: str, schema: T.Str
     if reopened is not None:
         plan["run_id"], rows_before, base, _ = reopened
     else:
-        rows_before, base = before, None
-        if has_id:
-            supplied_max = rows.where("_supplied").agg(F.max(ID)).first()[0] if supplies_ids else 0
-            base = max(wh.max_id(spark, warehouse, target), supplied_max or 0)
-    order = [F.col("uploaded_at"), F.col("file_id"), F.col("line_no")]
-    if has_id:
-        generated = assign_consecutive_ids(rows.where(~F.col("_supplied")).drop(ID), order, ID,
-                                           base=F.lit(base).cast("bigint"))
-        staged = generated.unionByName(rows.where(F.col("_supplied"))).drop("_supplied")
+        rows_before, base = before, wh.max_id(spark, warehouse, target) if has_id else None
+    if has_id and supplies_ids:
+        staged, clashing = _number_beside_supplied(rows, base)
+        plan["mine"] = mine.withColumn("rejected", F.col("rejected") | F.col("file_id").isin(clashing))
+    elif has_id:
+        staged = assign_consecutive_ids(rows.drop(ID, "_supplied"), ARRIVAL, ID, base=F.lit(base).cast("bigint"))
     else:
         staged = rows.drop("_supplied").checkpoint(eager=True)
     planned = staged.count()
@@ -315,70 +337,58 @@ def _log_outcomes(spark: SparkSession, warehouse: str, entries: DataFrame) -> No
     _write_log(spark, warehouse, entries)
 
 
-def load_upload(spark: SparkSession, file: DataFrame, lines: DataFrame, warehouse: str
-                ) -> DataFrame:
-    """Load one upload (a one-row manifest ``file``); return the rows appended.
+def _rejected_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, warehouse: str, target: str) -> DataFrame:
+    """``file_id`` and ``problem`` for everything that keeps one of ``files`` from being loaded."""
+    schema = target_schema(spark, warehouse, target)
+    problems = uploads.line_problems(files, lines, {target: schema} if schema else {}) \
+        .where(F.col("problem").isin(uploads.REJECTING)).select("file_id", "problem")
+    if schema and ID in schema.names and not files.where(F.array_contains("column_list", ID)).isEmpty():
+        bad = supplied_key_violations(spark, warehouse, target, files.withColumn("rejected", F.lit(False)),
+                                      uploads.parse_uploads(files, lines))
+        problems = problems.unionByName(bad.select("file_id", F.lit("Id values that are NULL, repeated or already used").alias("problem")))
+    return problems.distinct()
 
-    Raises :class:`UploadRejected`, naming the file and its problems, when
-    any check fails; the target table is then unchanged.
+
+def load_upload(spark: SparkSession, files: DataFrame, lines: DataFrame, warehouse: str) -> DataFrame:
+    """Load one or more uploads for one table, all or none; return the rows appended.
+
+    Raises :class:`UploadRejected`, naming files and their problems, when any
+    check fails; the target table is then unchanged.
     """
-    info = file.select("file_id", "file_name", "target_table").first()
-    if info is None:
-        raise ValueError("no upload given")
-    outcome = load_uploads(spark, file, lines, warehouse).first()
-    if outcome is None or outcome["status"] != LOADED:
-        schema = target_schema(spark, warehouse, info["target_table"])
-        problems = uploads.line_problems(
-            file, lines, {info["target_table"]: schema} if schema else {}
-        ).where(F.col("problem").isin(uploads.REJECTING))
-        found = sorted(r["problem"] for r in problems.select("problem").distinct().collect()) or [
-            "Id values that are NULL, repeated or already used"]
-        raise UploadRejected(f"upload '{info['file_name']}' was not loaded: {', '.join(found)}")
-    table = wh.read(spark, warehouse, info["target_table"])
-    if outcome["first_id"] is not None:
-        return table.where(F.col(ID).between(outcome["first_id"], outcome["last_id"]))
-    schema = target_schema(spark, warehouse, info["target_table"])
-    rows = uploads.typed_rows(file, lines, info["target_table"], _value_schema(schema))
-    return rows.select(*data_columns(schema))
-
-
-def upload_of(files: DataFrame, file_id: int) -> DataFrame:
-    """The one-row manifest of upload ``file_id``."""
-    return files.where(F.col("file_id") == F.lit(file_id))
-
-
-
-
-def load_and_chart(spark: SparkSession, catalogue_file: DataFrame, sales_file: DataFrame,
+    targets = [r["target_table"] for r in files.select("target_table").distinct().limit(2).collect()]
+    if len(targets) != 1:
+        raise ValueError("uploads for one table are needed, found " + (", ".join(sorted(targets)) or "none"))
+    target = targets[0]
+    found = _rejected_uploads(spark, files, lines, warehouse, target).join(files.select("file_id", "file_name"), "file_id") \
+        .orderBy("file_name", "file_id", "problem").limit(10).collect()
+    if found:
+        listed = "; ".join(f"'{r['file_name']}': {r['problem']}" for r in found)
+        raise UploadRejected(f"nothing was loaded into {target}, because of {listed}")
+    outcome = load_uploads(spark, files, lines, warehouse).agg(
+        F.min("first_id").alias("first"), F.max("last_id").alias("last"), F.min(F.col("status") == LOADED).alias("loaded")).first()
+    if not outcome["loaded"]:
+        raise UploadRejected(f"some files for {target} supply Id values that others took")
+    if outcome["first"] is not None:
+        return wh.read(spark, warehouse, target).where(F.col(ID).between(outcome["first"], outcome["last"]))
+    schema = target_schema(spark, warehouse, target)
+    return uploads.typed_rows(files, lines, target, _value_schema(schema)).select(*data_columns(schema))
+
+
+def load_and_chart(spark: SparkSession, catalogue_files: DataFrame, sales_files: DataFrame,
                    lines: DataFrame, warehouse: str) -> DataFrame:
-    """The end-to-end run: create tables, load a catalogue and a sales upload, chart.
+    """The end-to-end run: create tables, load catalogue and sales uploads, chart.
 
     Either load failing fails the job.  Returns the yearly Electric /
     Thermal series over the tables as loaded.
     """
     wh.create_tables(spark, warehouse)
-    load_upload(spark, catalogue_file, lines, warehouse)
-    load_upload(spark, sales_file, lines, warehouse)
+    load_upload(spark, catalogue_files, lines, warehouse)
+    load_upload(spark, sales_files, lines, warehouse)
     return sales_year_engine_series(
         wh.read(spark, warehouse, CONSUMER_DATA), wh.read(spark, warehouse, CAR_DATA)
     )
 
 
-def _infer_schema(spark: SparkSession, raw: DataFrame, columns: list[str]) -> T.StructType:
-    """Types of a new table from its first file: BIGINT, DOUBLE or STRING per column."""
-    aggs = []
-    for i, n in enumerate(columns):
-        v = C.missing_to_null(F.col(f"`{n}`"))
-        aggs += [F.bool_and(F.coalesce(C.is_integer_literal(v), F.lit(False))).alias(f"i{i}"),
-                 F.bool_and(F.coalesce(C.is_number(v), F.lit(True))).alias(f"d{i}")]
-    row = raw.agg(*aggs).first()
-    fields = []
-    for i, n in enumerate(columns):
-        kind = T.LongType() if row[f"i{i}"] else T.DoubleType() if row[f"d{i}"] else T.StringType()
-        fields.append(T.StructField(n, kind, True))
-    return T.StructType(fields)
-
-
 def load_csv_file(spark: SparkSession, path: str, warehouse: str, table: str,
                   columns: list[str]) -> DataFrame:
     """Load the CSV file(s) at ``path`` into ``table``; return the rows appended.
@@ -402,14 +412,14 @@ def load_csv_file(spark: SparkSession, path: str, warehouse: str, table: str,
         raise
     schema = target_schema(spark, warehouse, table)
     if schema is None:
-        schema = _infer_schema(spark, raw, columns)
+        schema = csv_files.infer_schema(raw, columns)
     unknown = [c for c in columns if c not in schema.names]
     if unknown:
         raise UploadRejected(f"'{path}' names columns {unknown} that {table} does not have")
     has_id = ID in schema.names
     supplies_id = ID in columns
     values = schema if supplies_id or not has_id else _value_schema(schema)
-    checked = csv_files.checked_rows(raw, columns, values).checkpoint(eager=True)
+    checked = csv_files.checked_rows(raw, columns, values)
     summary = checked.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("too_many"), 1)).alias("too_many"),

@@ -1,12 +1,9 @@
-"""CSV files in storage, read with Spark's CSV source.
-
-Spark's reader splits large files across tasks, skips each file's first
-line when ``header`` is set, honours quoted fields with doubled quotes and
-skips blank lines.  Fields are read as text and named by position; the
-missing-value tokens and number rules of :mod:`motorlake.functions.csv_fields`
-are then applied as column expressions.  ``_malformed`` keeps the raw line
-of a row whose field count differs from the names, so short rows can be
-padded and long rows rejected.
+"""CSV files in storage.
+
+Files are read as lines, so large ones are split across tasks, and parsed with
+the column expressions of :mod:`motorlake.functions.csv_fields`, like uploads.
+A header is found by its place in the file: Spark's own CSV reader would take
+the first line that isn't blank, and so lose a row where line 1 is.
 """
 
 from __future__ import annotations
@@ -16,48 +13,71 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motorlake.functions import csv_fields as C
+from motorlake.operators.ids import materialize
 from motorlake.sources.uploads import convert
 
-MALFORMED = "_malformed"
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` of every file at ``path`` (a file, a folder or a pattern), also of empty ones.
 
-def _text_schema(names: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n in names]
-                        + [T.StructField(MALFORMED, T.StringType())])
+    Spark's readers leave out empty files, so the file system is asked.  Names
+    that start with ``_`` or ``.`` are hidden, as they are for Spark.
+    """
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(path)
+    system = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
+    names = []
+    for root in system.globStatus(pattern) or []:
+        top = root.getPath().toString()
+        found = system.listFiles(root.getPath(), True)
+        while found.hasNext():
+            name = found.next().getPath().toString()
+            if not any(part.startswith(("_", ".")) for part in name[len(top):].split("/")):
+                names.append((name,))
+    return spark.createDataFrame(names, "file_name string")
+
+
+def _file_name() -> Column:
+    """The path of a row's file, with spaces and other characters as they are."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def file_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Parsed lines of the CSV file(s) at ``path``: ``file_name``, ``_position``, ``_fields`` and ``_blank``.
+
+    ``_position`` follows the order of lines within each file.  The result is
+    stored, so positions stay the same whenever it is used.
+    """
+    text = C.line_text(F.col("value"))
+    return materialize(spark.read.option("lineSep", "\n").text(path).select(
+        _file_name().alias("file_name"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("_position"),
+        F.transform(C.raw_fields(text), C.unquote).alias("_fields"), (text == "").alias("_blank")))
 
 
-def csv_reader(spark: SparkSession, names: list[str], stream: bool = False,
-               max_files_per_trigger: int | None = None):
-    """A batch or streaming CSV reader yielding text fields named ``names`` by position."""
-    reader = (spark.readStream if stream else spark.read).schema(_text_schema(names))
-    reader = (
-        reader.option("header", True)
-        .option("enforceSchema", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", MALFORMED)
-    )
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader
+def split_header(lines: DataFrame, own_names: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The header of each file (``file_name, header``) and the lines after it that aren't blank.
 
+    The header is line 1, blank or not, or with ``own_names`` the first line
+    that isn't blank.
+    """
+    found = lines.where(~F.col("_blank")) if own_names else lines
+    firsts = found.groupBy("file_name", F.col("_position.block").alias("block")).agg(F.min("_position.row").alias("row")) \
+        .groupBy("file_name").agg(F.min(F.struct("block", "row")).alias("_first"))
+    placed = lines.join(firsts, "file_name")
+    header = placed.where(F.col("_position") == F.col("_first")).select("file_name", F.col("_fields").alias("header"))
+    return header, placed.where((F.col("_position") > F.col("_first")) & ~F.col("_blank")).drop("_first", "_blank")
 
-def read_csv_fields(spark: SparkSession, path: str | list[str], names: list[str]) -> DataFrame:
-    """Data rows of the CSV file(s) at ``path`` as text, with ``file_name`` and row position.
 
-    ``_position`` follows the order of rows within each file.
-    """
-    raw = csv_reader(spark, names).csv(path)
-    return raw.withColumn("file_name", F.col("_metadata.file_path")).withColumn(
-        "_position", F.monotonically_increasing_id()
-    )
+def named_fields(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Text fields of parsed rows as columns ``names`` by position; missing values are NULL."""
+    return rows.select("file_name", "_position", F.size("_fields").alias("_n_fields"),
+                       *[C.missing_to_null(F.try_element_at("_fields", F.lit(i))).alias(n) for i, n in enumerate(names, start=1)])
 
 
-def field_count(names: list[str]) -> Column:
-    """Fields in a row: the name count, or the count in the raw line of a malformed row."""
-    return F.when(F.col(MALFORMED).isNull(), F.lit(len(names))).otherwise(
-        F.size(C.raw_fields(F.col(MALFORMED)))
-    )
+def read_csv_fields(spark: SparkSession, path: str | list[str], names: list[str]) -> DataFrame:
+    """Data rows of the CSV file(s) at ``path`` as text, without line 1 and blank lines (see :func:`named_fields`)."""
+    return named_fields(split_header(file_lines(spark, path))[1], names)
 
 
 def checked_rows(raw: DataFrame, names: list[str], schema: T.StructType) -> DataFrame:
@@ -68,7 +88,7 @@ def checked_rows(raw: DataFrame, names: list[str], schema: T.StructType) -> Data
     """
     typed, bad = [], []
     for f in schema.fields:
-        value = C.missing_to_null(F.col(f"`{f.name}`")) if f.name in names else F.lit(None).cast("string")
+        value = F.col(f"`{f.name}`") if f.name in names else F.lit(None).cast("string")
         converted = convert(value, f.dataType)
         typed.append(converted.alias(f.name))
         if not isinstance(f.dataType, T.StringType):
@@ -76,32 +96,24 @@ def checked_rows(raw: DataFrame, names: list[str], schema: T.StructType) -> Data
     not_number = F.lit(False)
     for b in bad:
         not_number = not_number | b
-    keep = [c for c in ("file_name", "_position") if c in raw.columns]
-    return raw.select(
-        *keep, *typed,
-        (field_count(names) > len(names)).alias("too_many"),
-        F.coalesce(not_number, F.lit(False)).alias("not_number"),
-    )
+    return raw.select("file_name", "_position", *typed, (F.col("_n_fields") > len(names)).alias("too_many"),
+                      F.coalesce(not_number, F.lit(False)).alias("not_number"))
 
 
-def inferred_types(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """Header names of a CSV file (spaces become ``_``) and their inferred types.
+def infer_schema(raw: DataFrame, names: list[str]) -> T.StructType:
+    """Column types of text rows, decided in one pass.
 
     A column is BIGINT when no value is missing and each is an integer
     literal, DOUBLE when every non-missing value is a number, else STRING.
-    One aggregation over the file decides all columns.
     """
-    header = spark.read.option("header", False).csv(path).limit(1).first()
-    names = [str(v).replace(" ", "_") for v in header] if header else []
-    raw = read_csv_fields(spark, path, names)
     aggs = []
     for i, n in enumerate(names):
         v = C.missing_to_null(F.col(f"`{n}`"))
-        aggs += [
-            F.bool_and(F.coalesce(C.is_integer_literal(v), F.lit(False))).alias(f"i{i}"),
-            F.bool_and(F.coalesce(C.is_number(v), F.lit(True))).alias(f"d{i}"),
-        ]
-    return names, raw.agg(*aggs) if aggs else spark.range(1)
+        aggs += [F.bool_and(F.coalesce(C.is_integer_literal(v), F.lit(False))).alias(f"i{i}"),
+                 F.bool_and(F.coalesce(C.is_number(v), F.lit(True))).alias(f"d{i}")]
+    row = raw.agg(*aggs).first()
+    kinds = [T.LongType() if row[f"i{i}"] else T.DoubleType() if row[f"d{i}"] else T.StringType() for i in range(len(names))]
+    return T.StructType([T.StructField(n, kind, True) for n, kind in zip(names, kinds)])
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -109,19 +121,15 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     Names come from the header with spaces replaced by underscores; values
     follow the missing-value and number rules of the loads.  Raises ``ValueError``
-    for rows with surplus fields and integers beyond 64 bits.
+    for a file without a header, rows with surplus fields and integers beyond 64 bits.
     """
-    names, decided = inferred_types(spark, path)
-    row = decided.first()
-    schema = []
-    for i, n in enumerate(names):
-        if row[f"i{i}"]:
-            schema.append(T.StructField(n, T.LongType()))
-        elif row[f"d{i}"]:
-            schema.append(T.StructField(n, T.DoubleType()))
-        else:
-            schema.append(T.StructField(n, T.StringType()))
-    typed = checked_rows(read_csv_fields(spark, path, names), names, T.StructType(schema))
+    header, rows = split_header(file_lines(spark, path), own_names=True)
+    first = header.first()
+    if first is None:
+        raise ValueError(f"'{path}' has no header")
+    names = [name.replace(" ", "_") for name in first["header"]]
+    raw = named_fields(rows, names)
+    typed = checked_rows(raw, names, infer_schema(raw, names))
     lost = typed.agg(F.count(F.when(F.col("too_many"), 1)), F.count(F.when(F.col("not_number"), 1))).first()
     if any(lost):
         raise ValueError(f"'{path}' has {lost[0]} rows with too many fields and {lost[1]} with numbers out of range")

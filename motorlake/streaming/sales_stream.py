@@ -170,7 +170,7 @@ def _ingest_batch(warehouse: str, source: str):
                                 lambda _base: spark.createDataFrame([], CONSUMER_DATA_SCHEMA))
             return
         raw = csv_files.read_csv_fields(spark, paths, SALES_FIELDS)
-        checked = _checked_sales(raw).checkpoint(eager=True)
+        checked = _checked_sales(raw)
         arrived = spark.createDataFrame([(p,) for p in paths], "file_name string")
         per_file = checked.groupBy("file_name").agg(
             F.max(F.col("too_many").cast("int")).alias("too_many"),

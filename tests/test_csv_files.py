@@ -47,6 +47,8 @@ def test_sales_file_with_short_header(spark, scratch_dir):
     ("h\r\n A ,B,2020,NA,Gas\r\n\r\n", (" A ", "B", 2020, None, "Gas")),
     ("h\nA,B,2020\n", ("A", "B", 2020, None, None)),
     ('h\n"A, Inc",B,-2.5,1,None\n', ("A, Inc", "B", -3, 1, None)),
+    ("\nA,B,2020,0.49999999999,Gas\n", ("A", "B", 2020, 0, "Gas")),
+    ("\r\n\r\nA,B,2020,1,Gas\r\n", ("A", "B", 2020, 1, "Gas")),
 ])
 def test_parsing_rules(spark, scratch_dir, text, expected):
     path = write(scratch_dir, "f.csv", text)
