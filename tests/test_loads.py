@@ -242,3 +242,27 @@ def test_unknown_target_created_from_first_upload(spark, scratch_dir):
     assert [f.dataType.simpleString() for f in table.schema.fields] == ["string", "string", "bigint",
                                                                         "double"]
     assert table.count() == 3
+
+
+def test_files_number_their_rows_before_later_files_supply_ids(spark, scratch_dir):
+    """Made-up uploads: 2 takes Ids that 1 was given by then, 4 goes on after those of 3."""
+    own = ["Id", *CATALOGUE]
+    files, lines = uploads(spark, [
+        (1, CAR_DATA, CATALOGUE, "h\nA,x,1,1,G\nB,x,1,1,G\n", 1), (2, CAR_DATA, own, "h\n2,C,x,1,1,G\n", 2),
+        (3, CAR_DATA, own, "h\n500,D,x,1,1,G\n7,D,x,1,1,G\n", 3), (4, CAR_DATA, CATALOGUE, "h\nE,x,1,1,G\n", 4),
+        (5, CAR_DATA, own, "h\n501,F,x,1,1,G\n", 5), (6, CAR_DATA, own, "h\n502,F,x,1,1,G\n", 6)])
+    out = {r.file_id: (r.status, r.first_id, r.last_id) for r in loads.load_uploads(spark, files, lines, scratch_dir).collect()}
+    assert out == {1: ("loaded", 1, 2), 2: ("rejected", None, None), 3: ("loaded", 7, 500), 4: ("loaded", 501, 501),
+                   5: ("rejected", None, None), 6: ("loaded", 502, 502)}
+    assert sorted(r.Id for r in wh.read(spark, scratch_dir, CAR_DATA).collect()) == [1, 2, 7, 500, 501, 502]
+
+
+def test_several_files_load_together_or_not_at_all(spark, scratch_dir):
+    # Made-up uploads; the second one is broken.
+    files, lines = uploads(spark, [(1, CAR_DATA, CATALOGUE, "h\nA,x,1,1,G\n", 1), (2, CAR_DATA, CATALOGUE, "h\nB,x,one,1,G\n", 2),
+                                   (3, CAR_DATA, CATALOGUE, "\nC,x,1,35.49999999999,G\n", 3)])
+    with pytest.raises(loads.UploadRejected, match=r"f2\.csv"):
+        loads.load_upload(spark, files, lines, scratch_dir)
+    assert wh.row_count(spark, scratch_dir, CAR_DATA) == 0
+    rows = loads.load_upload(spark, files.where("file_id <> 2"), lines, scratch_dir).orderBy("Id").collect()
+    assert [(r.Id, r.Make, r.Price) for r in rows] == [(1, "A", 1), (2, "C", 35)]
