@@ -10,7 +10,7 @@ holds so many block tickets of each source and sends a random, exactly sized
 part of them to its left half, which is a multivariate hypergeometric draw.
 Each shard then takes as many of a source's permuted blocks as it has tickets
 for, so no block is drawn twice in a pass, and shuffles its documents locally.
-The number of blocks depends on the number of shards, not on the data.
+Shards and blocks grow with the data, so each stays one task's work.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from motorlake.operators.ids import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCKS_PER_SHARD = 64
+#: There are 16 output shards, or as many as it takes for each to hold about so many words.
+WORDS_PER_SHARD = 50_000_000
+#: Documents are dealt to at least so many blocks, and to 8 for each shard.
+LEAST_BLOCKS = 1024
 
 
 def word_count(text: str = "text") -> Column:
@@ -75,7 +78,7 @@ def _deal(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def draw_documents(measured: DataFrame, weights: Sequence[int] = (5, 2, 1), most: float = 3.0,
-                   shards: int = 16, seed: int = 17) -> DataFrame:
+                   shards: int | None = None, seed: int = 17) -> DataFrame:
     """Every row with its source's ``source_size`` and ``target`` and what the mix draws of it.
 
     ``measured`` has ``doc_id``, ``source`` and ``size`` (words); other columns
@@ -89,8 +92,9 @@ def draw_documents(measured: DataFrame, weights: Sequence[int] = (5, 2, 1), most
     measured = measured.drop("source_size", "target", "draws", "_block")
     targets = materialize(source_targets(measured, weights, most))
     every = Window.partitionBy()
+    shards = shards or max(16, (targets.agg(F.sum("source_size")).first()[0] or 0) // WORDS_PER_SHARD)
     share = F.col("source_size") / F.greatest(F.sum("source_size").over(every), F.lit(1))
-    targets = targets.withColumn("_blocks", F.greatest(F.ceil(share * shards * BLOCKS_PER_SHARD), F.lit(1)))
+    targets = targets.withColumn("_blocks", F.greatest(F.ceil(share * max(LEAST_BLOCKS, 8 * shards)), F.lit(1)))
 
     def of_source(x: DataFrame, y: DataFrame, *same: str) -> DataFrame:
         """``x`` with the columns of ``y`` for its source and the columns named."""
@@ -133,22 +137,18 @@ def draw_documents(measured: DataFrame, weights: Sequence[int] = (5, 2, 1), most
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), most: float = 3.0,
-                  shards: int = 16, seed: int = 17) -> DataFrame:
+                  shards: int | None = None, seed: int = 17) -> DataFrame:
     """The mixed documents: a row for each time one is drawn, dealt to ``mix_shard`` and shuffled in it.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are kept, and
-    one named ``mix_shard`` is replaced.  Texts are whole but for at most one per source,
-    which ends after the last word its source's target has room for.
+    one named ``mix_shard`` is replaced.  Texts stay whole: the document in
+    which a source's target is reached is taken if at least half of its words
+    have room, so a source misses its target by half a document at most.
     """
     names = [c for c in docs.columns if c != "mix_shard"]
     packed = docs.select("doc_id", "source", word_count().alias("size"), F.struct(*names).alias("_row"))
-    drawn = draw_documents(packed, weights, most, shards, seed).withColumn("_draw", F.explode("draws"))
-    text, words = F.col("_row.text"), F.col("_draw.words").cast("int")
-    # split() puts all that follows the last word taken into the last piece.
-    pieces = F.split(text, r"[\x20\x09-\x0D]+", words + 1 + F.when(text.rlike(r"\A[\x20\x09-\x0D]"), 1).otherwise(0))
-    first_words = F.rtrim(F.substring(text, F.lit(1), F.length(text) - F.length(F.element_at(pieces, -1))))
-    text = F.when(F.col("_draw.words") < F.col("size"), first_words).otherwise(text)
-    mixed = drawn.select(F.col("_row").withField("text", text).alias("_row"), F.col("_draw.shard").alias("mix_shard"),
-                         F.xxhash64(F.lit(seed), "doc_id", "_draw.pass").alias("_order"))
+    drawn = draw_documents(packed, weights, most, shards, seed).withColumn("_draw", F.explode("draws")) \
+        .where(2 * F.col("_draw.words") >= F.col("size"))
+    mixed = drawn.select("_row", F.col("_draw.shard").alias("mix_shard"), F.xxhash64(F.lit(seed), "doc_id", "_draw.pass").alias("_order"))
     return (mixed.repartition("mix_shard").sortWithinPartitions("mix_shard", "_order")
             .select("_row.*", "mix_shard"))

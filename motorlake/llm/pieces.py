@@ -34,6 +34,10 @@ _NORMAL, _BYTE = 1, 6
 #: Stretches of up to so many letters are encoded together, longer ones by themselves.
 _SHORT = 48
 _WINDOW = 4096
+#: Letters of stretches that are searched together.
+_CELLS = 1 << 19
+#: Pairs of pieces whose answer is kept.
+_REMEMBERED = 1 << 18
 
 
 class Pieces:
@@ -142,6 +146,8 @@ class Pieces:
     def encode(self, text: str) -> list[int]:
         """Ids of a stretch of text in which spaces are written as U+2581."""
         out: list[int] = []
+        if len(self.may_follow) > _REMEMBERED:
+            self.may_follow.clear()
         for spaces, rest in _PARTS.findall(text):
             found = self._search(spaces[:1] + rest) if rest else []
             alone = len(spaces) - bool(rest and spaces)
@@ -242,18 +248,34 @@ class PieceTables:
         return fits
 
     def encode(self, points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of stretches of letters (code points one after the other), and the number of ids of each."""
+        """Ids of stretches of letters (code points one after the other), and the number of ids of each.
+
+        Stretches of similar length are searched together, so that the tables
+        hold ``_CELLS`` letters at most.
+        """
         by_size = np.argsort(-sizes, kind="stable")
-        first = (np.cumsum(sizes) - sizes)[by_size]
-        longest = int(sizes.max(initial=0))
+        begin = np.cumsum(sizes) - sizes
+        totals, found, start = np.zeros(len(sizes), np.int64), [], 0
+        while start < len(sizes):
+            group = by_size[start:start + _CELLS // (int(sizes[by_size[start]]) + 1)]
+            ids, totals[group] = self._encode_group(points, begin[group], sizes[group])
+            found.append(ids)
+            start += len(group)
+        if not found:
+            return np.zeros(0, np.int32), totals
+        in_order = (np.cumsum(totals[by_size]) - totals[by_size])[np.argsort(by_size)]
+        return np.concatenate(found)[_spread(in_order, totals)], totals
+
+    def _encode_group(self, points: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`encode` for stretches that begin at ``first``, the longest one first."""
+        longest = int(sizes[0])
         # How many stretches have a letter number k; sorted by size, those are the first ones.
-        alive = np.searchsorted(-sizes[by_size], -np.arange(longest + 2), "right")
-        values = mix(points.astype(np.uint64) + np.uint64(1))
+        alive = np.searchsorted(-sizes, -np.arange(longest + 2), "right")
         sums = np.zeros((longest + 1, len(sizes)), np.uint64)
         chosen, back, count = (np.zeros((longest + 1, len(sizes)), np.int32) for _ in range(3))
         for k in range(1, longest + 1):  # all stretches move on by one letter
             m = alive[k]
-            sums[k, :m] = sums[k - 1, :m] + values[first[:m] + (k - 1)] * self.power[k - 1]
+            sums[k, :m] = sums[k - 1, :m] + mix(points[first[:m] + (k - 1)] + np.uint64(1)) * self.power[k - 1]
             found = [self.find((sums[k, :m] - sums[k - n, :m]) * self.inverse[k - n])
                      for n in range(1, min(k, self.pieces.longest) + 1)]
             start = k - np.repeat(np.arange(1, len(found) + 1), [len(at) for at, _ in found])
@@ -263,11 +285,10 @@ class PieceTables:
             fits[inner] = self.compatible(chosen[start[inner], at[inner]], piece[inner])
             at, piece, start = at[fits], piece[fits], start[fits]
             chosen[k, at], back[k, at], count[k, at] = piece, start, count[start, at] + 1
-        totals = np.zeros(len(sizes), np.int64)
-        totals[by_size] = count[sizes[by_size], np.arange(len(sizes))]
+        totals = count[sizes, np.arange(len(sizes))].astype(np.int64)
         out = np.zeros(int(totals.sum()), np.int32)
-        begin = (np.cumsum(totals) - totals)[by_size]
-        at, k = np.arange(len(sizes)), sizes[by_size]
+        begin = np.cumsum(totals) - totals
+        at, k = np.arange(len(sizes)), sizes
         while len(at):
             out[begin[at] + count[k, at] - 1] = chosen[k, at]
             k = back[k, at]
@@ -338,8 +359,10 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = PieceTables(shared.value)
         for batch in batches:
-            for part in slices(pc.replace_substring(batch.column("text"), SPACE, " "), SLICE_BYTES // 2):
-                ids, sizes = _encode_slice(part, tables)
+            for part in slices(batch.column("text"), SLICE_BYTES):
+                texts = pc.replace_substring(batch.column("text").slice(part.first, len(part)), SPACE, " ")
+                (written,) = slices(texts, 1 << 62)
+                ids, sizes = _encode_slice(written, tables)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
                 rows = batch.slice(part.first, len(part))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(offsets, pa.array(ids))],

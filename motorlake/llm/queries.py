@@ -62,10 +62,13 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to the text again."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = pieces.encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    # Digests stand for the texts, which so needn't be kept beside their ids.
+    text = F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")
+    encoded = pieces.encode_texts(docs.withColumn("digest", F.sha2(text, 256)), model).drop("text")
     decoded = pieces.decode_ids(encoded, model)
-    same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("decodes"))
+    return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
+                          (F.sha2("decoded", 256) == F.col("digest")).alias("decodes"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from motorlake.llm.words import mix
 from motorlake.operators.ids import materialize
+from motorlake.session import scratch_path
 
 #: How the vocabulary's texts were split before their bytes were merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,7 +57,8 @@ def pack_sequences(docs: DataFrame, ranks_path: str, length: int = 1024) -> Data
     Each document's whole ``text`` is followed by an end id, the first one after
     the vocabulary.  Documents of a partition follow each other without gaps,
     and its last sequence is filled up with end ids, which ``n_tokens`` leaves
-    out.  Null and empty texts add nothing.
+    out.  Null and empty texts add nothing.  Partitions depend on how Spark splits
+    the input, so other files or split sizes give other sequences.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_ranks(ranks_path))  # bounded by the vocabulary
 
@@ -104,7 +106,10 @@ def write_training_order(sequences: DataFrame, path: str, key: int = 1, per_shar
     at byte ``s % per_shard * (2 * length + 2)``.  Another ``key`` gives another
     order; the same one over the same sequences gives the same.
     """
-    sequences = materialize(sequences)
+    spark = sequences.sparkSession
+    stored = scratch_path(spark, "sequences")  # ids repeat enough for this to take about half their size
+    sequences.write.option("compression", "zstd").parquet(stored)
+    sequences = spark.read.schema("part long, at long, n_tokens long, ids binary").parquet(stored)
     counts = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     starts = materialize(counts.select("part", F.coalesce(before, F.lit(0)).alias("start"), "n"))  # a row per partition

@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than space and the control characters 9 to 13
 (tab, line feed, vertical tab, form feed, carriage return).  All functions work
-on slices of whole texts that are a few megabytes large, so memory stays
+on slices of whole texts that are about a megabyte large, so memory stays
 bounded by the slice or by the single longest text.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 GAP_BYTES = b" \t\n\v\f\r"
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 IS_GAP = np.zeros(256, bool)
 IS_GAP[list(GAP_BYTES)] = True
