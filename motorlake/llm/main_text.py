@@ -7,7 +7,8 @@ every page with its container is part of the host's template, and so is a
 container without any other text.  What varies is content.  Of the containers
 that hold at least half of it, tags and telling classes choose the slot of the
 article, then size, then the outer one.  Its text is taken without the template
-and the menus, forms, adverts and comments in it.  A page that lacks the slot is
+and the menus, forms, adverts and comments in it.  Reader comments never count
+as content, however long they are.  A page that lacks the slot is
 judged by its own tags, and one without any gives all that isn't template.
 """
 
@@ -36,14 +37,19 @@ HOLDERS = frozenset("html body main article".split())
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner sponsored promo promotion cookie cookies consent notice notices "
                         "sidebar menu nav navigation breadcrumb breadcrumbs footer comment comments disqus reply replies share "
                         "sharing social related recommended newsletter subscribe popup modal login search".split())
+#: Those of them that mark reader comments, also on an article tag.
+COMMENT_WORDS = frozenset("comment comments disqus reply replies".split())
+#: Those of them that mark an advert, also on a single paragraph.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement banner sponsored promo promotion".split())
 ARTICLE_WORDS = frozenset("article articlebody main content maincontent post entry story".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|object)\b(?:[^>]*/>|.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>"
     r"|<[!?][^>]*>", re.S | re.I)
-_MARKS = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_OPEN_END = re.compile(r"<[a-zA-Z/!?]")
+_MARKS = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 _NAME = re.compile(r"[a-z]+[0-9]{0,3}")
 #: Classes like has-sidebar or comments-open tell what is elsewhere in the page.
@@ -52,8 +58,16 @@ _STATE = re.compile(r"(?:^|[-_])(?:has|no|with|without|open|closed|enabled|disab
 _REPEATS = 3
 
 
+def _any_word(marks: str, words: frozenset[str]) -> bool:
+    """Whether a class, id or role names one of ``words`` as what the tag holds."""
+    return any(not words.isdisjoint(_WORD.findall(x)) for x in marks.split() if not _STATE.search(x))
+
+
 class Container(NamedTuple):
-    """A container of a page; ``rank`` is how much it looks like the article, 0 for not at all."""
+    """A container of a page; ``rank`` is how much it looks like the article, 0 for not at all.
+
+    ``comment`` is true for reader comments and all containers in them.
+    """
 
     role: int
     parent: int
@@ -61,22 +75,24 @@ class Container(NamedTuple):
     rank: int
     skipped: bool
     aside: bool
+    comment: bool
 
 
 class Page:
     """A page's containers, outer ones first, and its blocks of text with the place of their container."""
 
     def __init__(self, html: str):
-        self.containers = [Container(0, 0, 0, 0, False, False)]
+        self.containers = [Container(0, 0, 0, 0, False, False, False)]
         self.blocks: list[tuple[int, str]] = []
         # Of each open container: tag, place, and whether it is in a skipped, aside or article-like one.
         around: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
         open_tags: dict[str, int] = {}
         texts: list[str] = []
         at = 0
+        advert = False  # the current paragraph is one
 
         def end_block() -> None:
-            if texts and (text := " ".join(unescape("".join(texts)).split())):
+            if texts and not advert and (text := " ".join(unescape("".join(texts)).split())):
                 self.blocks.append((around[-1][1], text))
             texts.clear()
 
@@ -85,27 +101,33 @@ class Page:
                 texts.append(html[at:token.start()])
             at = token.end()
             tag = (token[3] or "").lower()
-            if tag == "br":
+            if tag in ("br", "td", "th"):
                 texts.append("\n")
             if tag not in BLOCKS:
                 continue
             end_block()
+            named = [(name.lower(), "".join(values).lower()) for name, *values in _MARKS.findall(token[4])] if token[4] and not token[2] else []
+            marks = " ".join(value for _, value in named)
+            # The id of a section or paragraph is its heading's, not what it is for.
+            telling = " ".join(value for name, value in named if name != "id")
+            advert = tag not in CONTAINERS and _any_word(telling, ADVERT_WORDS)
             if tag not in CONTAINERS:
                 continue
             if not token[2]:
-                marks = " ".join("".join(x) for x in _MARKS.findall(token[4])).lower() if token[4] else ""
                 words = set(_WORD.findall(marks))
                 _, parent, in_skipped, in_aside, inside = around[-1]
                 outer = self.containers[parent]
                 role = xxhash.xxh3_64_intdigest(f"{tag} {' '.join(sorted(set(_NAME.findall(marks))))}", seed=outer.role) >> 1
                 # A heading group inside an article is part of it; the page's own header is not.
                 skipped = tag in SKIPPED or (tag == "header" and not inside)
-                aside = tag not in HOLDERS and any(not ASIDE_WORDS.isdisjoint(_WORD.findall(x)) for x in marks.split() if not _STATE.search(x))
+                comment = tag in ("article", *(CONTAINERS - HOLDERS)) and _any_word(marks, COMMENT_WORDS)
+                aside = comment or (tag not in HOLDERS and _any_word(telling if tag == "section" and inside else marks, ASIDE_WORDS))
+                comment = comment or outer.comment
                 in_skipped, in_aside = in_skipped or skipped, in_aside or aside
                 looks = 2 if tag == "article" else int(tag == "main" or bool(words & ARTICLE_WORDS))
-                rank = 0 if in_skipped or not looks else looks if in_aside else looks + 2
+                rank = 0 if in_skipped or comment or not looks else looks if in_aside else looks + 2
                 around.append((tag, len(self.containers), in_skipped, in_aside, inside or rank > 0))
-                self.containers.append(Container(role, parent, outer.depth + 1, rank, skipped, aside))
+                self.containers.append(Container(role, parent, outer.depth + 1, rank, skipped, aside, comment))
                 open_tags[tag] = open_tags.get(tag, 0) + 1
             elif open_tags.get(tag):
                 while True:
@@ -113,9 +135,12 @@ class Page:
                     open_tags[closed] -= 1
                     if closed == tag:
                         break
-        if at < len(html) and not html.startswith("<", at):
+        if at < len(html) and not _OPEN_END.match(html, at):
             texts.append(html[at:])
         end_block()
+        if all(self.containers[place].comment for place, _ in self.blocks):
+            # Something else than comments has that name here.
+            self.containers = [x._replace(comment=False) for x in self.containers]
 
     def tokens(self) -> dict[int, list[int]]:
         """``[parent's role, depth, rank, occurrences, characters]`` by role; a text's rank is -1. Skipped parts are left out."""
@@ -127,8 +152,8 @@ class Page:
                 entry = found.setdefault(x.role, [self.containers[x.parent].role, x.depth, 0, 0, 0])
                 entry[2], entry[3] = max(entry[2], x.rank), entry[3] + 1
         for place, text in self.blocks:
-            if not skipped[place]:
-                x = self.containers[place]
+            x = self.containers[place]
+            if not skipped[place] and not x.comment:
                 found[x.role][4] += len(text)
                 entry = found.setdefault(text_role(x.role, text), [x.role, x.depth + 1, -1, 0, 0])
                 entry[3], entry[4] = entry[3] + 1, entry[4] + len(text)
@@ -138,7 +163,7 @@ class Page:
         """The blocks in ``slot``, or else in the page's most article-like containers, or else all, without asides and template."""
         sizes = [0] * len(self.containers)
         for place, text in self.blocks:
-            sizes[place] += len(text)
+            sizes[place] += 0 if self.containers[place].comment else len(text)
         for i in range(len(sizes) - 1, 0, -1):
             if not self.containers[i].skipped:
                 sizes[self.containers[i].parent] += sizes[i]

@@ -195,7 +195,11 @@ def test_mix_meets_targets(docs):
         assert target[source] == pytest.approx(expected[source])
         assert abs(taken[source] - target[source]) <= 1
     mixed = mixing.mix_documents(docs).collect()
-    assert sum(len(WORD.findall(r.text)) for r in mixed) == sum(taken.values())
+    # Texts stay whole, so a source misses its target by half a document at most.
+    assert {(r.doc_id, r.text) for r in mixed} <= {(r.doc_id, r.text) for r in drawn}
+    for source in sizes:
+        words = sum(len(WORD.findall(r.text)) for r in mixed if r.source == source)
+        assert abs(words - target[source]) <= 1 + max(r.size for r in drawn if r.source == source) / 2
     again = mixing.mix_documents(docs.repartition(7)).collect()
     assert sorted(map(str, mixed)) == sorted(map(str, again))
 

@@ -80,6 +80,29 @@ def test_repeated_parts_with_neutral_names_are_removed(spark, names):
     assert texts_of(spark, bodies) == [f"T{i}\n\nBody {i}" for i in range(4)]
 
 
+COMMENTS = "<div id='comments'>" + "<article class='comment'><p>{0} is what I think of this, and at length, as always, dear writer.</p></article>" * 3 + "</div>"
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article class='post'><p>Story {0}.</p></article>" + COMMENTS, "Story {0}."),
+    ("<article class='post'><p>Story {0}.</p>" + COMMENTS + "</article>", "Story {0}."),
+    ("<div class='c1'><p>Story {0}.</p></div>" + COMMENTS, "Story {0}."),
+    ("<article><section id='search'><p>How to search {0}.</p></section><section id='login'><p>And log in, {0}.</p></section></article>",
+     "How to search {0}.\n\nAnd log in, {0}."),
+    ("<article><p>Story {0}.</p><p class='advert'>Buy {0}!</p><p>More.</p></article>", "Story {0}.\n\nMore."),
+    ("<article><p title=don't>It's {0}.</p><p>It's 'more'.</p></article>", "It's {0}.\n\nIt's 'more'."),
+    ("<article><table><tr><td>One</td><td>{0}</td></tr></table></article>", "One {0}"),
+    ("I have {0} and <3 cats", "I have {0} and <3 cats"),
+    ("<div id='comments'><p>All {0} is in here.</p></div>", "All {0} is in here."),
+])
+def test_articles_stay_whole_and_comments_go(spark, page, text):
+    """Made-up pages of one host, and one page alone."""
+    for names in (["Ann"], ["Ann", "Bob", "Cid", "Dan"]):
+        pages = spark.createDataFrame([(i, "http://a.example/", page.format(n)) for i, n in enumerate(names)], "page_id long, url string, html string")
+        found = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+        assert found == {i: text.format(n) for i, n in enumerate(names)}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("example.com", "/de/", "allow")],
                                   "host string, path string, verdict string")
