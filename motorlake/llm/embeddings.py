@@ -4,19 +4,20 @@
    projections, and neighbours in windows of each order start the lists of
    nearest neighbours.
 2. Each round compares the neighbours of every node with each other and keeps
-   what improves their lists, until a round adds no link.
+   what improves their lists, until a round adds hardly any link.
 3. Links at or above the threshold join nodes into components.  A list that is
-   full of links may lack others, also to other components, so its node is
-   compared with all vectors.  Of these links only those that join components
-   are given out, so a group of any size stays small.
-4. Others are compared with all vectors in random order until enough of them
-   had links and the lists held these.  Otherwise, all are compared, so the
-   result is exact.
+   full of links may lack others.  It is enlarged by places for nodes of other
+   components only, and the search goes on for these nodes.  So a list stays
+   short in a group of any size, yet no group hides a link to another one.
+4. The search is repeated for all nodes with other projections until it finds no
+   link between components.  Then a random sample of nodes is compared with all
+   vectors.  If more of them than allowed have such a link, the search goes on.
 5. Links are counted by comparing the members of each component in blocks.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 
@@ -33,8 +34,9 @@ ORDERS = 8
 WINDOW = 512
 LIST_SIZE = 12
 BLOCK = 256
-AUDITED = 500
-ASKED = 4096
+TILE = 16
+LEAST_GAIN = 0.01
+AUDITED = 4096
 
 _LISTS = "node long, near array<struct<cosine:double,node:long>>"
 _NEAR = pa.list_(pa.struct([("cosine", pa.float64()), ("node", pa.int64())]))
@@ -61,21 +63,31 @@ def _ordered(seed: int) -> Callable[[Batches], Batches]:
                     signs = unit @ rng.standard_normal((int(size), 32)) > 0
                     place = signs @ (1 << np.arange(31, -1, -1, dtype=np.int64))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), int(size) * ORDERS + order)), pa.array(place), rows.column("node"), rows.column("vector")],
-                        ["part", "place", "node", "vector"])
+                        [pa.array(np.full(len(rows), int(size) * ORDERS + order)), pa.array(place), *(rows.column(c) for c in ("node", "home", "vector"))],
+                        ["part", "place", "node", "home", "vector"])
     return run
 
 
-def _nearest(nodes: np.ndarray, cosines: np.ndarray, size: int) -> pa.Array:
-    """The ``size`` best of each row of cosines as lists."""
-    size = min(size, cosines.shape[1])
+def _nearest(nodes: np.ndarray, cosines: np.ndarray) -> pa.Array:
+    """Up to ``LIST_SIZE`` best of each row of cosines as lists; -2 marks pairs that don't count."""
+    size = min(LIST_SIZE, cosines.shape[1])
     best = np.argpartition(-cosines, size - 1, axis=1)[:, :size]
-    pairs = pa.StructArray.from_arrays([pa.array(np.take_along_axis(cosines, best, 1).ravel()), pa.array(nodes[best].ravel())], ["cosine", "node"])
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(cosines) + 1) * size, pa.int32()), pairs).cast(_NEAR)
+    values = np.take_along_axis(cosines, best, 1)
+    counts = values > -2
+    pairs = pa.StructArray.from_arrays([pa.array(values[counts]), pa.array(nodes[best][counts])], ["cosine", "node"])
+    ends = np.concatenate([[0], counts.sum(axis=1).cumsum()])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs).cast(_NEAR)
+
+
+def _cosines(unit: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """Cosines of all rows with each other, -2 within a component."""
+    cosines = unit @ unit.T
+    cosines[homes[:, None] == homes] = -2
+    return cosines
 
 
 def _windows(batches: Batches) -> Batches:
-    """Neighbours within windows of rows that are sorted by order and place."""
+    """Neighbours from other components within windows of rows that are sorted by order and place."""
     for batch in batches:
         part = batch.column("part").to_numpy()
         cuts = np.flatnonzero(np.diff(part)) + 1
@@ -84,17 +96,17 @@ def _windows(batches: Batches) -> Batches:
                 rows = batch.slice(at, min(WINDOW, b - at))
                 if len(rows) < 2:
                     continue
-                nodes, unit = rows.column("node").to_numpy(), _unit(rows.column("vector"))
-                cosines = unit @ unit.T
-                np.fill_diagonal(cosines, -2)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), _nearest(nodes, cosines, min(LIST_SIZE, len(nodes) - 1))], ["node", "near"])
+                nodes, homes = rows.column("node").to_numpy(), rows.column("home").to_numpy()
+                if (homes == homes[0]).all():
+                    continue
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), _nearest(nodes, _cosines(_unit(rows.column("vector")), homes))], ["node", "near"])
 
 
 def _introduce(batches: Batches) -> Batches:
     """Compare the neighbours of each node with each other; give out pairs that improve a list."""
     for batch in batches:
         via = batch.column("via").to_numpy()
-        nodes, worst = batch.column("node").to_numpy(), batch.column("worst").to_numpy()
+        nodes, homes, worst = (batch.column(c).to_numpy() for c in ("node", "home", "worst"))
         cuts = [0, *(np.flatnonzero(np.diff(via)) + 1).tolist(), len(via)]
         unit = _unit(batch.column("vector")) if len(batch) and len(set(np.diff(batch.column("vector").offsets.to_numpy()))) == 1 else None
         found = []
@@ -105,8 +117,7 @@ def _introduce(batches: Batches) -> Batches:
                 if len(set(lengths)) != 1:
                     continue
                 some = _unit(batch.column("vector").slice(a, b - a))
-            cosines = some @ some.T
-            np.fill_diagonal(cosines, -2)
+            cosines = _cosines(some, homes[a:b])
             x, y = np.nonzero(cosines > worst[a:b, None])
             found.append((nodes[a + x], nodes[a + y], cosines[x, y]))
         if found:
@@ -171,10 +182,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, recall: floa
     vec_id reachable) and ``kept`` (vec_id = component_id).  Vectors that are
     null, empty or zero or hold null or non-finite parts are linked with
     nothing, and vectors of different lengths aren't linked.  Rows with equal
-    vectors are linked.  Of at least ``AUDITED`` vectors with links that are
-    compared with all others, a share of ``recall`` has no link that the search
-    in up to ``most_rounds`` missed; without that evidence every vector is
-    compared with all, which takes time by the square of their number.
+    vectors are linked.  The search goes on until, of about ``AUDITED`` random
+    vectors that are compared with all others, a share of ``recall`` of those
+    with links has none to another component that it missed; links that this
+    comparison finds count too.  One search takes up to ``most_rounds`` rounds.
     """
     value = F.col("embedding")
     sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
@@ -184,60 +195,79 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, recall: floa
                         .withColumn("node", F.monotonically_increasing_id()))
     vector_type = nodes.schema["vector"].dataType.simpleString()
 
-    def start(seed: int) -> DataFrame:
-        placed = nodes.select("node", "vector").mapInArrow(_ordered(seed), f"part long, place long, node long, vector {vector_type}")
+    def start(wanted: DataFrame, seed: int) -> DataFrame:
+        placed = wanted.mapInArrow(_ordered(seed), f"part long, place long, node long, home long, vector {vector_type}")
         placed = placed.repartitionByRange("part", "place", "node").sortWithinPartitions("part", "place", "node")
         return placed.mapInArrow(_windows, _LISTS)
 
-    lists, known_links = materialize(_merged(start(0))), None
-    for turn in range(1, most_rounds + 1):
-        worst = F.when(F.size("near") < LIST_SIZE, -2.0).otherwise(F.element_at("near", -1)["cosine"])
-        known = nodes.select("node", "vector").join(lists.select("node", worst.alias("worst")), "node")
-        met = lists.select(F.col("node").alias("via"), F.explode("near.node").alias("node")).join(known, "node")
-        met = met.repartition("via").sortWithinPartitions("via")
-        better = met.select("via", "node", "worst", "vector").mapInArrow(_introduce, "node long, other long, cosine double")
-        better = better.select("node", F.array(F.struct("cosine", F.col("other").alias("node"))).alias("near"))
-        lists = materialize(_merged(lists.unionByName(better)))
-        links = lists.select(F.col("node").alias("a"), F.explode("near").alias("x")).where(F.col("x.cosine") >= least).select("a", F.col("x.node").alias("b"))
-        n_links = links.count()
-        if n_links == known_links:
-            break
-        known_links = n_links
-        lists = materialize(_merged(lists.unionByName(start(turn))))
-    parts = materialize(connected_components(links))
-
-    def ask(wanted: DataFrame) -> Iterator[DataFrame]:
-        """Compare ``wanted`` nodes with all vectors, some at a time in random order; see ``_join_parts``."""
+    def search(wanted: DataFrame, own: DataFrame | None, seed: int) -> DataFrame:
+        """Lists of the nearest neighbours that ``wanted`` nodes have in other components; ``own`` lists help to find them."""
+        lists, known_links = materialize(_merged(start(wanted, seed))), None
+        for turn in range(1, most_rounds + 1):
+            worst = F.when(F.size("near") < LIST_SIZE, -2.0).otherwise(F.element_at("near", -1)["cosine"])
+            known = wanted.join(lists.select("node", worst.alias("worst")), "node", "left").fillna(-2.0, "worst")
+            met = (lists if own is None else lists.unionByName(own)).select(
+                F.col("node").alias("via"), F.explode(F.concat(F.array("node"), "near.node")).alias("node")).join(known, "node")
+            met = met.repartition("via").sortWithinPartitions("via")
+            better = met.select("via", "node", "home", "worst", "vector").mapInArrow(_introduce, "node long, other long, cosine double")
+            better = better.select("node", F.array(F.struct("cosine", F.col("other").alias("node"))).alias("near"))
+            lists = materialize(_merged(lists.unionByName(better)))
+            n_links = lists.select(F.sum(F.size(F.filter("near", lambda x: x["cosine"] >= least)))).first()[0] or 0
+            if known_links is not None and n_links <= (1 + LEAST_GAIN) * known_links:
+                break
+            known_links = n_links
+            lists = materialize(_merged(lists.unionByName(start(wanted, seed + turn))))
+        return lists
+
+    def audit(placed: DataFrame, turn: int) -> DataFrame:
+        """Compare about ``AUDITED`` random nodes with all vectors; see ``_join_parts``."""
+        share = max(1, math.ceil(n_nodes / AUDITED))
+        asked = placed.where(F.pmod(F.xxhash64("node"), F.lit(share)) == turn % share)
+        asked = asked.select("node", "vector", F.col("home").alias("part")).toArrow()
+        return materialize(placed.select("node", "vector", F.col("home").alias("part")).mapInArrow(_join_parts(asked, least), "a long, b long"))
+
+    n_nodes = nodes.count()
+    placed = nodes.select("node", F.col("node").alias("home"), "vector")
+    wanted, of_all, own, links, audits = placed, True, None, None, 0
+    for turn in itertools.count():
+        lists = search(wanted, own, turn * (most_rounds + 1))
+        found = lists.select(F.col("node").alias("a"), F.explode("near").alias("x")).where(F.col("x.cosine") >= least).select("a", F.col("x.node").alias("b"))
+        links = found if links is None else links.unionByName(found)
+        parts = materialize(connected_components(links))
         placed = materialize(nodes.select("node", "vector").join(parts, "node", "left")
-                             .select("node", "vector", F.coalesce("component", "node").alias("part")))
-        wanted = materialize(placed.join(wanted.select("node"), "node"))
-        turns = math.ceil(wanted.count() / ASKED)
-        for turn in range(turns):
-            asked = wanted.where(F.pmod(F.xxhash64("node"), F.lit(turns)) == turn).toArrow()
-            yield materialize(placed.mapInArrow(_join_parts(asked, least), "a long, b long"))
-
-    full = lists.where((F.size("near") == LIST_SIZE) & (F.element_at("near", -1)["cosine"] >= least))
-    for more in ask(full):
-        links = links.unionByName(more)
-    parts = materialize(connected_components(links))
-
-    linked = missed = 0
-    for more in ask(nodes.join(full, "node", "left_anti")):
-        links = links.unionByName(more)
-        seen = more.groupBy("a").agg(F.max((F.col("a") != F.col("b")).cast("int")).alias("missed"))
-        some, lost = seen.agg(F.count(F.lit(1)), F.coalesce(F.sum("missed"), F.lit(0))).first()
-        linked, missed = linked + some, missed + lost
-        if linked >= AUDITED and missed <= (1 - recall) * linked:
+                             .select("node", F.coalesce("component", "node").alias("home"), "vector"))
+        own = lists if own is None else own.unionByName(lists)
+        full = lists.where((F.size("near") == LIST_SIZE) & (F.element_at("near", -1)["cosine"] >= least)).select("node")
+        wanted = materialize(placed.join(full, "node"))
+        if not wanted.isEmpty():
+            of_all = False
+            continue
+        # A sample that holds all nodes needs no second search.
+        if n_nodes > AUDITED and not (of_all and found.isEmpty()):
+            wanted, of_all = placed, True
+            continue
+        checked = audit(placed, audits)
+        audits += 1
+        links = links.unionByName(checked)
+        seen = checked.groupBy("a").agg(F.max((F.col("a") != F.col("b")).cast("int")).alias("missed"))
+        linked, missed = seen.agg(F.count(F.lit(1)), F.coalesce(F.sum("missed"), F.lit(0))).first()
+        if missed:
+            parts = materialize(connected_components(links))
+        if missed <= (1 - recall) * linked or n_nodes <= AUDITED:
             break
-    parts = materialize(connected_components(links))
+        wanted = placed = materialize(nodes.select("node", "vector").join(parts, "node", "left")
+                                      .select("node", F.coalesce("component", "node").alias("home"), "vector"))
 
     members = nodes.join(parts, "node")
     blocks = parts.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     member = F.struct("node", "copies", "vector")
     blocked = materialize(members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-                          .groupBy("component", "block").agg(F.collect_list(member).alias("members")))
-    pairs = blocked.select("component", F.col("block").alias("i"), F.col("members").alias("x")).join(
-        blocked.select("component", F.col("block").alias("j"), F.col("members").alias("y")), "component")
+                          .groupBy("component", "blocks", "block").agg(F.collect_list(member).alias("members")))
+    # Blocks meet in tiles of a grid, so that no key holds all pairs of a large component.
+    tile, tiles = F.floor(F.col("block") / TILE), F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / TILE))
+    pairs = blocked.select("component", F.col("block").alias("i"), F.col("members").alias("x"), tile.alias("row"), F.explode(tiles).alias("column")).join(
+        blocked.select("component", F.col("block").alias("j"), F.col("members").alias("y"), tile.alias("column"), F.explode(tiles).alias("row")),
+        ["component", "row", "column"])
     counts = (pairs.select("x", "y", (F.col("i") == F.col("j")).alias("own")).mapInArrow(_count_links(least), "node long, links long")
               .groupBy("node").agg(F.sum("links").alias("links")))
 
