@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorlake.plans import jobs, refresh, upsert
-from motorlake.sources import jdbc
-from motorlake.sources.tables import read_cars, read_sales
+from motorlake.sources import jdbc, versions
+from motorlake.sources.tables import read_cars, read_sales, table_location
 from tests.helpers import normalize
 
 
@@ -39,6 +39,22 @@ def test_merge_null_rules(spark, scratch_dir):
         [("USA", "A", None, 4), ("USA", "B", "X", 5)])
 
 
+def test_a_merge_rewrites_only_buckets_it_touches(spark, scratch_dir):
+    schema = "Id long, Country string, Make string, Model string, Year int, Review_Score double, Sales_Volume int"
+    many = spark.createDataFrame([(i, f"C{i}", "A", "X", 2020, 1.0, i) for i in range(2000)], schema)
+    upsert.merge_batch(spark, scratch_dir, many, "all")
+    assert upsert.merge_batch(spark, scratch_dir, many.where("Id = 7"), "one")
+    assert upsert.merge_batch(spark, scratch_dir, many.where("Id < 0"), "none")
+    assert not upsert.merge_batch(spark, scratch_dir, many.where("Id < 0"), "none")
+    log = spark.read.parquet(f"{table_location(scratch_dir, upsert.TOTALS)}/{versions.VERSIONS}")
+    assert [len(r.buckets) for r in log.orderBy("seq").collect()] == [upsert.BUCKETS, 1, 0]
+    found = {r.Country: r.total_cars for r in upsert.stored_totals(spark, scratch_dir).collect()}
+    assert found == {f"C{i}": i * (2 if i == 7 else 1) for i in range(2000)}
+    versions.publish(spark, many, f"{scratch_dir}/whole", "a")
+    with pytest.raises(ValueError, match="whole versions"):
+        versions.read_buckets(spark, f"{scratch_dir}/whole", many.schema)
+
+
 def test_refresh_matches_direct_reports(spark, data_dir, scratch_dir):
     folder = f"{data_dir}/odd"
     summary = refresh.refresh_reports(spark, read_sales(spark, folder), read_cars(spark, folder),
