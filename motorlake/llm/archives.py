@@ -53,7 +53,8 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0, chunk_by
     rows = (pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
             .withColumn("digest", payload_digest("payload")))
     repeated = (rows.where(F.length("payload") >= least_revisit).groupBy(F.col("digest").alias("_digest"))
-                .agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+                .agg(F.max("page_id").alias("stored"), F.max_by("url", "page_id").alias("stored_url"), F.count(F.lit(1)).alias("n"))
+                .where("n > 1").drop("n"))
     rows = rows.join(repeated, (F.col("digest") == F.col("_digest")) & (F.length("payload") >= least_revisit), "left")
     revisit = F.col("stored").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("stored"))
 
@@ -63,11 +64,12 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0, chunk_by
     name = F.regexp_replace(hexes, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "<urn:uuid:$1-$2-$3-$4-$5>")
     parts = F.transform(F.sequence(F.lit(0), F.floor((F.length("block") - 1) / segment_bytes).cast("int")),
                         lambda at: F.substring(F.col("block"), at * segment_bytes + 1, F.lit(segment_bytes)))
-    rows = (rows.select("page_id", "url", "digest", F.when(revisit, F.col("stored")).alias("stored"), block.alias("block"))
+    rows = (rows.select("page_id", "url", "digest", F.when(revisit, F.col("stored")).alias("stored"), "stored_url", block.alias("block"))
             .withColumn("part", F.lit(0)).withColumn("origin", name)
             .select("*", F.length("block").alias("total"), F.size(parts).alias("parts"), F.posexplode(parts).alias("at", "body")))
 
     line = lambda key, value, when=F.lit(True): F.when(when, F.concat(F.lit(f"{key}: "), value.cast("string"), F.lit(END)))
+    uri = lambda name: F.regexp_replace(name, r"[\x00-\x20\x7F]", "%20")
     first, split = F.col("at") == 0, F.col("parts") > 1
     own_name = F.when(first, F.col("origin")).otherwise(
         F.concat(F.substring("origin", 1, 37), F.lpad(F.hex(F.col("at").cast("long")), 8, "0"), F.lit(">")))
@@ -75,9 +77,10 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0, chunk_by
     fields = F.concat_ws("", F.array_compact(F.array(
         F.lit(f"WARC/1.1{END}"), line("WARC-Type", kind), line("WARC-Record-ID", own_name),
         line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), F.col("url").isNotNull()),
+        line("WARC-Target-URI", uri("url"), F.col("url").isNotNull()),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"), first),
         line("WARC-Profile", F.lit(REVISIT), first & F.col("stored").isNotNull()),
+        line("WARC-Refers-To-Target-URI", uri("stored_url"), first & F.col("stored").isNotNull() & F.col("stored_url").isNotNull()),
         line("Page-ID", F.col("page_id"), F.col("page_id").isNotNull()),
         line("Stored-Page-ID", F.col("stored"), first & F.col("stored").isNotNull()),
         line("WARC-Segment-Number", F.col("at") + 1, split),

@@ -33,6 +33,10 @@ def test_archives_give_every_page_back(spark, pages, scratch_dir):
         revisit = largest[payload] >= 0 and page != largest[payload]
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((page, "revisit" if revisit else "response", largest[payload] if revisit else None, digest, None if revisit else payload))
+    lines = [r.value for r in spark.read.text(f"{scratch_dir}/warc").where("value like 'WARC-Refers-To-Target-URI: %'").collect()]
+    urls = {r.page_id: r.url for r in pages.collect()}
+    named = [urls[stored] for _, _, stored, _, _ in expected if stored is not None and urls[stored]]
+    assert sorted(lines) == sorted(f"WARC-Refers-To-Target-URI: {url}" for url in named) and named
     assert sorted(map(str, expected)) == sorted(str((*r[:4], r.payload and bytes(r.payload) if r.payload is not None else None)) for r in found)
 
 
