@@ -53,20 +53,22 @@ def profile_csv_files(spark: SparkSession, path: str, names: DataFrame | None =
     given = names if names is not None else spark.createDataFrame([], "file_name string, column_list array<string>")
     files = csv_files.list_files(spark, path).join(given.select("file_name", "column_list"), "file_name", "left")
     lines = csv_files.file_lines(spark, path)
-    named = lines.join(given.select("file_name"), "file_name", "left_semi")
-    header, own_rows = csv_files.split_header(lines.join(given.select("file_name"), "file_name", "left_anti"), own_names=True)
+    listed = F.broadcast(given.select("file_name"))  # like every table here with a row per file
+    named = lines.join(listed, "file_name", "left_semi")
+    header, own_rows = csv_files.split_header(lines.join(listed, "file_name", "left_anti"), own_names=True)
     rows = own_rows.unionByName(csv_files.split_header(named)[1]).select("file_name", "_fields")
     own_names = F.transform("header", lambda name: F.replace(name, F.lit(" "), F.lit("_")))
     widest = rows.groupBy("file_name").agg(F.max(F.size("_fields")).alias("widest"))
     files = files.join(header, "file_name", "left").join(widest, "file_name", "left") \
         .select("file_name", "widest", F.coalesce("column_list", own_names).alias("names"))
     readable = F.col("names").isNotNull() & (F.coalesce("widest", F.lit(0)) <= F.size("names"))
-    files = materialize(files.withColumn("readable", readable))
-    columns = files.where("readable").select("file_name", F.posexplode("names").alias("pos", "column_name"))
-    sizes = files.where("readable").select("file_name", F.size("names").alias("width"))
-    cells = rows.join(sizes, "file_name").select("file_name", F.posexplode(_padded(F.col("_fields"), F.col("width"))).alias("pos", "value")) \
+    # Cells are grouped and sorted by a file's number, as paths are long and begin alike.
+    files = materialize(files.select("*", readable.alias("readable"), F.monotonically_increasing_id().alias("file")))
+    columns = files.where("readable").select("file", F.posexplode("names").alias("pos", "column_name"))
+    sizes = files.where("readable").select("file_name", "file", F.size("names").alias("width"))
+    cells = rows.join(F.broadcast(sizes), "file_name").select("file", F.posexplode(_padded(F.col("_fields"), F.col("width"))).alias("pos", "value")) \
         .withColumn("value", C.missing_to_null(F.col("value")))
-    described = _describe(cells, columns, ["file_name"])
+    described = files.select("file", "file_name").join(_describe(cells, columns, ["file"]), "file").drop("file")
     return described.unionByName(files.where("not readable").select("file_name"), allowMissingColumns=True)
 
 
@@ -84,19 +86,20 @@ def _describe_fields(data: DataFrame, names: list[str]) -> DataFrame:
 
 def _describe(cells: DataFrame, columns: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each of ``columns``, from all cells with its ``keys`` and ``pos``."""
-    number = C.to_double(F.col("value"))
     at = [*keys, "pos"]
-    per_column = cells.groupBy(*at).agg(
+    # Each value is parsed once, not once for each figure.
+    parsed = cells.select(*at, "value", C.is_number(F.col("value")).alias("is_number"), C.to_double(F.col("value")).alias("number"))
+    per_column = parsed.groupBy(*at).agg(
         F.count("value").alias("non_null"),
         F.count(F.lit(1)).alias("rows"),
-        F.bool_and(F.coalesce(C.is_integer_literal(F.col("value")), F.lit(True))).alias("ints"),
-        F.bool_and(F.coalesce(C.is_number(F.col("value")), F.lit(True))).alias("nums"),
-        F.avg(number).alias("mean"),
-        F.stddev_samp(number).alias("std"),
-        F.min(number).alias("min"),
-        F.max(number).alias("max"),
+        F.bool_and(F.coalesce(F.col("is_number") & C.is_integer_literal(F.col("value")), F.lit(True))).alias("ints"),
+        F.bool_and(F.coalesce("is_number", F.lit(True))).alias("nums"),
+        F.avg("number").alias("mean"),
+        F.stddev_samp("number").alias("std"),
+        F.min("number").alias("min"),
+        F.max("number").alias("max"),
     )
-    quartiles = exact_quantiles(cells.select(*at, number.alias("number")), at, "number", QUARTILES)
+    quartiles = exact_quantiles(parsed.select(*at, "number"), at, "number", QUARTILES)
     joined = columns.join(per_column, at, "left").join(quartiles, at, "left")
     rows = F.coalesce(F.col("rows"), F.lit(0))
     non_null = F.coalesce(F.col("non_null"), F.lit(0))

@@ -64,7 +64,7 @@ def split_header(lines: DataFrame, own_names: bool = False) -> tuple[DataFrame,
     found = lines.where(~F.col("_blank")) if own_names else lines
     firsts = found.groupBy("file_name", F.col("_position.block").alias("block")).agg(F.min("_position.row").alias("row")) \
         .groupBy("file_name").agg(F.min(F.struct("block", "row")).alias("_first"))
-    placed = lines.join(firsts, "file_name")
+    placed = lines.join(F.broadcast(firsts), "file_name")  # a row per file, so that lines needn't be shuffled
     header = placed.where(F.col("_position") == F.col("_first")).select("file_name", F.col("_fields").alias("header"))
     return header, placed.where((F.col("_position") > F.col("_first")) & ~F.col("_blank")).drop("_first", "_blank")
 
