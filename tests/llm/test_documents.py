@@ -227,3 +227,15 @@ def test_empty_tables(spark, docs, piece_model, byte_ranks, scratch_dir):
         assert made.collect() == []
     assert training_order.write_training_order(training_order.pack_sequences(none, byte_ranks), f"{scratch_dir}/none") == 0
     assert training_order.read_training_order(spark, f"{scratch_dir}/none").collect() == []
+
+
+def test_training_order_leaves_no_shuffled_sequences(spark, docs, byte_ranks, scratch_dir):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        found = [files.apply(i) for i in range(files.size())]
+        return {f.getName(): f.length() for f in found if f.getName().startswith("shuffle_") and f.getName().endswith(".data")}
+
+    packed = training_order.pack_sequences(docs, byte_ranks, length=64)
+    earlier = shuffled()
+    total = training_order.write_training_order(packed, f"{scratch_dir}/order", per_shard=100)
+    assert sum(size for name, size in shuffled().items() if name not in earlier) < total * 64 / 4
