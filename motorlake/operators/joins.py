@@ -11,6 +11,9 @@ Two ways keep that join cheap at scale:
   row counts, so the fan-out never materializes and a hot key is reduced by
   the map-side partial aggregate before any shuffle;
 * the full pair join salts hot sales keys, so no single task receives one.
+
+Arriving sales rows can't be reduced first, so :func:`lookup_join` looks their
+keys up in the reduced catalogue without sorting them.
 """
 
 from __future__ import annotations
@@ -20,6 +23,10 @@ from pyspark.sql import functions as F
 
 MATCH_KEYS = ["Make", "Model"]
 
+# Lookup tables up to this size go to every executor, about 10 MB of short rows.
+BROADCAST_ROWS = 100_000
+
+
 def with_match_keys(df: DataFrame) -> DataFrame:
     """Rows whose match keys are both present; NULL keys can never match."""
     return df.where(F.col("Make").isNotNull() & F.col("Model").isNotNull())
@@ -105,3 +112,14 @@ def eager_join(sales_agg: DataFrame, cars_agg: DataFrame) -> DataFrame:
     value; adaptive execution picks the join from their measured sizes.
     """
     return sales_agg.join(cars_agg, MATCH_KEYS, "inner")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner equi-join of many rows, also of a stream, with a smaller fixed table.
+
+    ``lookup`` is copied to every executor, or split by key if it has more than
+    ``BROADCAST_ROWS`` rows.  A task keeps its part of ``lookup`` only and passes
+    ``rows`` through unsorted, so its memory doesn't grow with them.
+    """
+    small = lookup.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return rows.join(lookup.hint("broadcast" if small else "shuffle_hash"), keys)

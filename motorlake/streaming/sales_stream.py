@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from motorlake.operators.ids import assign_consecutive_ids
-from motorlake.operators.joins import with_match_keys
+from motorlake.operators.joins import MATCH_KEYS, lookup_join, with_match_keys
 from motorlake.schemas import CONSUMER_DATA, CONSUMER_DATA_SCHEMA, SALES_FIELDS
 from motorlake.sources import csv_files, journal, versions
 from motorlake.sources import warehouse as wh
@@ -67,8 +67,7 @@ def year_engine_totals(sales: DataFrame, cars: DataFrame) -> DataFrame:
     per_engine = with_match_keys(cars).groupBy("Make", "Model", "Engine_Type").agg(
         F.count(F.lit(1)).alias("n")
     )
-    joined = with_match_keys(sales).join(per_engine,
-                                         ["Make", "Model"])
+    joined = lookup_join(with_match_keys(sales), per_engine, MATCH_KEYS)
     return joined.groupBy("Year", "Engine_Type").agg(
         F.sum(F.col("Sales_Volume").cast("bigint") * F.col("n")).alias("total")
     )
