@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from motorlake.operators.ids import assign_consecutive_ids
+from motorlake.operators.ids import assign_consecutive_ids, materialize
 from motorlake.operators.joins import MATCH_KEYS, lookup_join, with_match_keys
 from motorlake.schemas import CONSUMER_DATA, CONSUMER_DATA_SCHEMA, SALES_FIELDS
 from motorlake.sources import csv_files, journal, versions
@@ -181,8 +181,9 @@ def _ingest_batch(warehouse: str, source: str):
             .when(F.col("too_many") == 1, F.lit("too_many_fields"))
             .when(F.col("not_number") == 1, F.lit("not_a_number")).alias("problem"),
         )
-        bad_files = verdicts.where(F.col("problem").isNotNull())
-        good = checked.join(bad_files.select("file_name"), "file_name", "left_anti")
+        # Stored, as both appends use it several times and each use would check all lines again.
+        bad_files = materialize(verdicts.where(F.col("problem").isNotNull()))
+        good = checked.join(F.broadcast(bad_files.select("file_name")), "file_name", "left_anti")
 
         def build(base: int) -> DataFrame:
             numbered = assign_consecutive_ids(

@@ -86,3 +86,24 @@ def test_csv_ingest_once_and_sets_bad_files_aside(spark, scratch_dir):
     loaded = loads.load_upload(spark, files.where("file_id = 1"), lines, batch_wh)
     once = rows(loaded.drop("Id"))
     assert rows(table.drop("Id")) == normalize(once + once)
+
+
+def test_csv_ingest_judges_files_once_per_trigger(spark, scratch_dir, monkeypatch, capsys):
+    # Made-up sales files, the second with text in a numeric field.
+    for name, year in (("good", "2020"), ("bad", "twelve")):
+        spark.createDataFrame([("header",), (f"USA,A,B,{year},1.0,3",)], "line string").coalesce(1) \
+            .write.text(f"{scratch_dir}/in/{name}")
+    appended, append_once = {}, S.journal.append_once
+
+    def keep(session, warehouse, table, token, build):
+        appended[table] = build(0)
+        append_once(session, warehouse, table, token, build)
+    monkeypatch.setattr(S.journal, "append_once", keep)
+    S.start_csv_ingest(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/wh", f"{scratch_dir}/ckpt",
+                       available_now=True).awaitTermination()
+    rejected = appended[S.REJECTED_UPLOADS]
+    assert [r.problem for r in rejected.collect()] == ["not_a_number"]
+    capsys.readouterr()
+    rejected.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert wh.read(spark, f"{scratch_dir}/wh", CONSUMER_DATA).count() == 1
