@@ -32,6 +32,21 @@ def test_repeated_rows_null_equal_and_exact_text(spark):
     assert got == [("car_data", 5, 3), ("car_data", 9, 3)]
 
 
+def test_repeated_rows_without_a_key_or_with_a_repeated_one(spark):
+    """Rows without a key are neither listed nor first; a repeated smallest key is not listed either."""
+    rows = [(None, "A"), (7, "A"), (None, "B"), (None, "B"), (4, "C"), (4, "C"), (5, "C"), (5, "C"), (None, None), (2, None), (1, None)]
+    found = checks.repeated_rows(spark.createDataFrame(rows, "Id int, Make string"), "t").collect()
+    assert sorted(map(tuple, found)) == [("t", 2, 1), ("t", 5, 4), ("t", 5, 4)]
+
+
+def test_candidates_for_repeated_rows_are_found_once(spark):
+    df = spark.range(100).selectExpr("id AS Id", "id % 90 AS Price")
+    found = checks.repeated_rows(df, "t")
+    assert len(found.collect()) == 10
+    final_plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("LeftSemi") == 1 and "ReusedExchange" in final_plan
+
+
 def test_removing_repeated_rows_leaves_no_copies(spark, data_dir):
     folder = f"{data_dir}/odd"
     listed = jobs.repeated_load_rows(spark, folder)
