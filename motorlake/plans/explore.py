Find the headers of CSV files in one pass over their lines

Symptom: profile_csv_files spent much of its CPU time reading its stored lines again and again.
Evidence: files with and without names of their own were searched apart, so each step read all lines twice, and every later job searched for the headers again: 12 passes where 6 are enough.
Fix: split_header takes the kind of header for each file and stores where it lies, one row per file; CSV loads and the arriving files use it too.
Effect: at 1 GB of input CPU 1421 -> 1238 s, shuffle 0.42 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 28 -> 43 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 5819 -> 4455 s, shuffle 2.62 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 63 -> 53 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1626 -> 1117 s, shuffle 0.42 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -52,11 +52,11 @@ def profile_csv_files(spark: SparkSession, path: str, names: DataFrame | None =
     """
     given = names if names is not None else spark.createDataFrame([], "file_name string, column_list array<string>")
     files = csv_files.list_files(spark, path).join(given.select("file_name", "column_list"), "file_name", "left")
-    lines = csv_files.file_lines(spark, path)
-    listed = F.broadcast(given.select("file_name"))  # like every table here with a row per file
-    named = lines.join(listed, "file_name", "left_semi")
-    header, own_rows = csv_files.split_header(lines.join(listed, "file_name", "left_anti"), own_names=True)
-    rows = own_rows.unionByName(csv_files.split_header(named)[1]).select("file_name", "_fields")
+    # Like every table here with a row per file, it is sent to the lines.
+    listed = F.broadcast(given.select("file_name").distinct().withColumn("listed", F.lit(True)))
+    lines = csv_files.file_lines(spark, path).join(listed, "file_name", "left")
+    header, rows = csv_files.split_header(lines, own_names=F.col("listed").isNull())
+    header = header.join(listed, "file_name", "left_anti")
     own_names = F.transform("header", lambda name: F.replace(name, F.lit(" "), F.lit("_")))
     widest = rows.groupBy("file_name").agg(F.max(F.size("_fields")).alias("widest"))
     files = files.join(header, "file_name", "left").join(widest, "file_name", "left") \

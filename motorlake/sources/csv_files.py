@@ -55,16 +55,17 @@ def file_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.transform(C.raw_fields(text), C.unquote).alias("_fields"), (text == "").alias("_blank")))
 
 
-def split_header(lines: DataFrame, own_names: bool = False) -> tuple[DataFrame, DataFrame]:
+def split_header(lines: DataFrame, own_names: bool | Column = False) -> tuple[DataFrame, DataFrame]:
     """The header of each file (``file_name, header``) and the lines after it that aren't blank.
 
     The header is line 1, blank or not, or with ``own_names`` the first line
-    that isn't blank.
+    that isn't blank.  A column can tell this for each file.
     """
-    found = lines.where(~F.col("_blank")) if own_names else lines
-    firsts = found.groupBy("file_name", F.col("_position.block").alias("block")).agg(F.min("_position.row").alias("row")) \
+    own = own_names if isinstance(own_names, Column) else F.lit(own_names)
+    firsts = lines.where(~F.col("_blank") | ~own).groupBy("file_name", F.col("_position.block").alias("block")).agg(F.min("_position.row").alias("row")) \
         .groupBy("file_name").agg(F.min(F.struct("block", "row")).alias("_first"))
-    placed = lines.join(F.broadcast(firsts), "file_name")  # a row per file, so that lines needn't be shuffled
+    # A row per file, so that lines needn't be shuffled; stored, as all that use the header or the rows need it.
+    placed = lines.join(F.broadcast(materialize(firsts)), "file_name")
     header = placed.where(F.col("_position") == F.col("_first")).select("file_name", F.col("_fields").alias("header"))
     return header, placed.where((F.col("_position") > F.col("_first")) & ~F.col("_blank")).drop("_first", "_blank")
 

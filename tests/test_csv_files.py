@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from motorlake.plans import loads
 from motorlake.schemas import CAR_DATA, CONSUMER_DATA
@@ -95,3 +96,15 @@ def test_scan_with_own_header_and_inferred_types(spark, scratch_dir):
     assert [f.dataType.simpleString() for f in df.schema.fields] == [
         "string", "string", "bigint", "bigint", "string"]
     assert df.count() == 6
+
+
+def test_headers_of_both_kinds_are_found_in_one_pass(spark, scratch_dir):
+    """Files with and without names of their own; reading the rows doesn't search for headers again."""
+    for name, text in {"own": "\nA,B\n1,2\n", "named": "\n1,2\n\n3,4\n", "blank": "\n\n", "empty": ""}.items():
+        write(scratch_dir, name, text)
+    lines = csv_files.file_lines(spark, scratch_dir)
+    header, rows = csv_files.split_header(lines, own_names=~F.col("file_name").endswith("named"))
+    short = lambda df, column: sorted((os.path.basename(r.file_name), r[column]) for r in df.collect())
+    assert short(header, "header") == [("named", [""]), ("own", ["A", "B"])]
+    assert short(rows, "_fields") == [("named", ["1", "2"]), ("named", ["3", "4"]), ("own", ["1", "2"])]
+    assert "Aggregate" not in rows._jdf.queryExecution().executedPlan().toString()
