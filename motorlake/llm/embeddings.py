@@ -127,8 +127,10 @@ def _introduce(batches: Batches) -> Batches:
 
 def _merged(lists: DataFrame) -> DataFrame:
     """One list per node with the best of all its lists."""
-    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))), asc=False), 1, LIST_SIZE)
-    return lists.groupBy("node").agg(best.alias("near"))
+    merged = lists.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("near")), asc=False).alias("near"))
+    # Copies lie side by side once sorted; array_distinct would compare all structs with each other.
+    distinct = F.filter("near", lambda x, i: (i == 0) | (x != F.get("near", i - 1)))
+    return merged.select("node", F.slice(distinct, 1, LIST_SIZE).alias("near"))
 
 
 def _join_parts(asked: pa.Table, least: float) -> Callable[[Batches], Batches]:

@@ -176,3 +176,13 @@ def test_few_links_among_many_alike_vectors_are_found(spark):
     found = embeddings.near_duplicate_vectors(table).where("n_links > 0").collect()
     assert 20 <= (links > 0).sum() < 60
     assert {r.vec_id: r.n_links for r in found} == {i: n for i, n in enumerate(links.tolist()) if n}
+
+
+def test_neighbour_lists_are_merged_without_comparing_all_entries(spark):
+    """The best of several lists: copies count once, equal cosines of other nodes don't; no list stays empty."""
+    lists = [(1, [(0.9, 2), (0.5, 3)]), (1, [(0.9, 2), (0.9, 4)]), (1, [(0.9, 2), (-1.0, 5)]), (2, []), (3, [(0.1 * i, i) for i in range(9)] * 2), (3, [(-0.1 * i, i) for i in range(9)])]
+    merged = embeddings._merged(spark.createDataFrame(lists, embeddings._LISTS).repartition(3))
+    found = {row.node: [tuple(x) for x in row.near] for row in merged.collect()}
+    best = lambda node: sorted({x for n, near in lists if n == node for x in near}, reverse=True)[:embeddings.LIST_SIZE]
+    assert found == {node: best(node) for node in (1, 2, 3)} and len(found[3]) == embeddings.LIST_SIZE
+    assert "array_distinct" not in merged._jdf.queryExecution().executedPlan().toString()
